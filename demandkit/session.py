@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution re-plans joins and
 #: coalesces partitions from runtime sizes, splits skewed join partitions, and
@@ -51,4 +51,16 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    spark.sparkContext.setCheckpointDir(scratch_dir(spark))
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_dir(spark))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used for intermediate tables that are both measured (counted to decide a
+    join strategy) and reused: the work runs once, and a lost executor costs
+    a re-read of the checkpoint instead of recomputing the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
