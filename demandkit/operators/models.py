@@ -15,6 +15,7 @@ over all trees equals the ensemble's own prediction).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -64,6 +65,20 @@ def fit_gbt(train: DataFrame, cfg: TreeConfig, seed: int, label: str = "label")
     return gbt.fit(train)
 
 
+def fit_ensemble(train: DataFrame, configs=SPEND_MODELS, seed: int = 42,
+                 parallelism: int = 3) -> dict[int, GBTRegressionModel]:
+    """Fit every member of the ensemble on the same persisted training table.
+
+    Members are independent, so they are fitted from parallel driver
+    threads: each tree level of a small model is a short Spark job, and
+    running the members side by side keeps the executors busy instead of
+    waiting on one job at a time.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {cfg.model: pool.submit(fit_gbt, train, cfg, seed) for cfg in configs}
+        return {model: f.result() for model, f in futures.items()}
+
+
 def persist(df: DataFrame) -> DataFrame:
     """Keep a table that several fits and evaluations reread."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

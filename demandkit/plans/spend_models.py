@@ -68,12 +68,9 @@ def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     means = TargetMeans.fit(train_rows)
     train = mdl.persist(features_for(train_rows, levels, means))
     holdout = mdl.persist(features_for(holdout_rows, levels, means))
-    models, curves = {}, {}
-    for cfg in mdl.SPEND_MODELS:
-        model = mdl.fit_gbt(train, cfg, seed)
-        models[cfg.model] = model
-        curves[cfg.model] = {"train": mdl.rmse_curve(model, train),
-                             "holdout": mdl.rmse_curve(model, holdout)}
+    models = mdl.fit_ensemble(train, mdl.SPEND_MODELS, seed)
+    curves = {m: {"train": mdl.rmse_curve(model, train), "holdout": mdl.rmse_curve(model, holdout)}
+              for m, model in models.items()}
     curve = mdl.learning_curves(spark, curves)
     stopping = mdl.early_stopping(curve)
     best = {r["model"]: r["best_round"] for r in stopping.collect()}
@@ -171,9 +168,8 @@ def score_purchases(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     means = TargetMeans.fit(labelled)
     train = mdl.persist(features_for(labelled, levels, means))
     scored = features_for(to_score, levels, means)
-    for cfg in mdl.SPEND_MODELS:
-        model = mdl.fit_gbt(train, cfg, seed)
-        scored = mdl.predict_rounds(model, scored, None, PREDICTION_COLUMNS[cfg.model])
+    for m, model in mdl.fit_ensemble(train, mdl.SPEND_MODELS, seed).items():
+        scored = mdl.predict_rounds(model, scored, None, PREDICTION_COLUMNS[m])
     scored = ensemble_mean(scored, list(PREDICTION_COLUMNS.values()), "purchase")
     return scored.select("user_id", "product_id", "purchase")
 
