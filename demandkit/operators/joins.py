@@ -55,8 +55,8 @@ def hot_keys(fact: DataFrame, on: Sequence[str], hot_share: float = HOT_SHARE) -
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str],
-                how: str = "left", *, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                hot_share: float = HOT_SHARE, lookup_rows: int | None = None) -> DataFrame:
+                how: str = "left", *, max_broadcast_rows: int | None = None,
+                hot_share: float | None = None, lookup_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to ``lookup`` on equal keys without a skewed shuffle.
 
     ``how`` is ``"left"`` (every fact row kept) or ``"inner"``. Null keys
@@ -66,6 +66,8 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str],
     columns.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    max_broadcast_rows = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    hot_share = HOT_SHARE if hot_share is None else hot_share
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     order = fact.columns + [c for c in lookup.columns if c not in keys]
