@@ -34,9 +34,11 @@ def _raw_schema(width: int) -> T.StructType:
 
 
 def _header_key(names: list[str], width: int) -> F.Column:
-    is_name = [F.lower(F.trim(F.col(f"_c{i}"))).isin([n.lower() for n in names])
-               for i in range(width)]
-    return reduce(lambda a, b: a & b, is_name)
+    """True for a line whose every value is a declared column name."""
+    lowered = [n.lower() for n in names]
+    cells = [F.col(f"_c{i}") for i in range(width)]
+    is_name = [c.isNull() | F.lower(F.trim(c)).isin(lowered) for c in cells]
+    return reduce(lambda a, b: a & b, is_name) & cells[0].isNotNull()
 
 
 def align_by_header(raw: DataFrame, schema: T.StructType, file_col: str = "_file") -> DataFrame:
