@@ -44,19 +44,23 @@ def _bucket_bits(df: DataFrame) -> int:
 
 
 def seeded_positions(df: DataFrame, seed: int, by: Sequence[str] = (),
-                     keep_start_below: int | None = None) -> DataFrame:
+                     keep_start_below: int | None = None,
+                     hash_cols: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows of ``df`` with ``_copies``, ``_start`` and ``_group_rows``.
 
     ``_start`` is the number of rows (copies included) that precede the row
     within its ``by`` group in the seeded order; ``_group_rows`` is the
     group's row count. ``keep_start_below`` drops, before the in-bucket
     window runs, every bucket whose rows all start at or after that value.
+    ``hash_cols`` limits the columns that decide the order (ties are broken
+    by the full row), so that, say, changing a label never moves its row.
     """
     cols = df.columns
+    hashed = list(hash_cols) if hash_cols is not None else cols
     by = list(by)
     bits = _bucket_bits(df)
     distinct = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+                .withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in hashed]))
                 .withColumn("_b", F.shiftright("_h", 64 - bits)))
     buckets = distinct.groupBy(*by, "_b").agg(F.sum("_copies").alias("_bn"))
     group = Window.partitionBy(*by)
@@ -102,10 +106,11 @@ def shuffle_rows(df: DataFrame, seed: int, index_col: str = "row_idx") -> DataFr
 
 
 def split_rows(df: DataFrame, seed: int, fraction: float = 0.8,
-               part_col: str = "part", names: tuple[str, str] = ("train", "holdout")) -> DataFrame:
+               part_col: str = "part", names: tuple[str, str] = ("train", "holdout"),
+               hash_cols: Sequence[str] | None = None) -> DataFrame:
     """Label exactly floor(fraction * N) rows ``train`` and the rest ``holdout``."""
     cols = df.columns
-    pos = seeded_positions(df, seed)
+    pos = seeded_positions(df, seed, hash_cols=hash_cols)
     cut = F.floor(F.lit(Decimal(str(fraction))) * F.col("_group_rows"))
     n_first = F.greatest(F.lit(0), F.least(F.col("_copies"), cut - F.col("_start")))
     parts = F.array(F.struct(F.lit(names[0]).alias("p"), n_first.alias("n")),

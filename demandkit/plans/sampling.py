@@ -21,8 +21,12 @@ def shuffle_purchase_rows(spark: SparkSession, data_dir: str, seed: int = DEFAUL
 
 def split_purchases_holdout(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                             fraction: float = 0.8) -> DataFrame:
-    """The labelled purchases split into exactly floor(0.8 N) training rows and the rest."""
-    return split_rows(read_table(spark, data_dir, "purchase_train"), seed, fraction)
+    """The labelled purchases split into exactly floor(0.8 N) training rows and the rest.
+
+    The order ignores the label, so the split is the one the spend models use.
+    """
+    df = read_table(spark, data_dir, "purchase_train")
+    return split_rows(df, seed, fraction, hash_cols=[c for c in df.columns if c != "purchase"])
 
 
 def sample_feed_files(spark: SparkSession, data_dir: str, feed: str, n: int | None = None,

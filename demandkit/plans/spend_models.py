@@ -61,7 +61,9 @@ def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     if key in _RUNS:
         return _RUNS[key]
     labelled = read_table(spark, data_dir, "purchase_train")
-    parts = split_rows(labelled, seed, fraction)
+    # The label does not take part in the order, so a changed label never moves a row.
+    parts = split_rows(labelled, seed, fraction,
+                       hash_cols=[c for c in labelled.columns if c != "purchase"])
     train_rows = parts.where(F.col("part") == "train").drop("part")
     holdout_rows = parts.where(F.col("part") == "holdout").drop("part")
     levels = learn_levels(train_rows, "city_category")
