@@ -4,7 +4,9 @@ Each query takes the Spark session and a data folder, scans ``trip_coord``
 with only the columns it needs, parses ``date_time`` with native column
 expressions and aggregates with partial (map-side) aggregation, so a hot
 pickup point or date costs one small record per map task. Only aggregated
-rows are shuffled. ``*_SQL`` constants state the same results in DuckDB SQL
+rows are shuffled. Rows with an unparsed date are dropped after the
+aggregation (as their own group), so the parse runs once per row instead of
+once in a filter and again in the grouping. ``*_SQL`` constants state the same results in DuckDB SQL
 over tables registered under their own names; the tests compare the two.
 """
 
@@ -47,15 +49,33 @@ WITH c AS (
 """
 
 
+def hourly_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup hour slot (a timestamp truncated to the hour).
+
+    Every row's pickup is parsed exactly once, into one grouping key; all
+    calendar breakdowns are then derived from this small table, whose size is
+    bounded by the hours of the calendar, not by the number of trips.
+    """
+    df = with_pickup(coord_trips(spark, data_dir).select("date_time"))
+    return (df.groupBy(F.date_trunc("hour", "pickup_ts").alias("slot"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("slot").isNotNull()))
+
+
+def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date: rows with a time part (``n``), parsed once per row."""
+    df = with_pickup(coord_trips(spark, data_dir).select("date_time"))
+    return (df.groupBy("pickup_date")
+            .agg(F.count_if("has_time").alias("n"))
+            .where(F.col("pickup_date").isNotNull()))
+
+
 def trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup date; rows without a time part are not counted.
 
     A date whose rows all lack a time still appears, with 0.
     """
-    df = with_pickup(coord_trips(spark, data_dir).select("date_time"))
-    return (df.where(F.col("pickup_date").isNotNull())
-            .groupBy("pickup_date")
-            .agg(F.count_if("has_time").alias("trip_count")))
+    return daily_rows(spark, data_dir).withColumnRenamed("n", "trip_count")
 
 
 TRIPS_PER_DAY_SQL = COORD_PARSED_SQL + """
@@ -81,10 +101,9 @@ SELECT max(n) AS highest_trips, min(n) AS minimum_trips, avg(n) AS average_trips
 
 def trips_by_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup date and hour of day."""
-    df = with_pickup(coord_trips(spark, data_dir).select("date_time"))
-    return (df.where(F.col("pickup_ts").isNotNull())
-            .groupBy(F.to_date("pickup_ts").alias("pickup_date"), "hour")
-            .agg(F.count(F.lit(1)).alias("trip_count")))
+    return hourly_slots(spark, data_dir).select(
+        F.to_date("slot").alias("pickup_date"), F.hour("slot").alias("hour"),
+        F.col("n").alias("trip_count"))
 
 
 TRIPS_BY_DATE_HOUR_SQL = COORD_PARSED_SQL + """
@@ -95,10 +114,9 @@ FROM c WHERE pickup_ts IS NOT NULL GROUP BY ALL
 
 def trips_by_month_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per calendar month and hour, ordered by hour then month numerically."""
-    df = with_pickup(coord_trips(spark, data_dir).select("date_time"))
-    return (df.where(F.col("pickup_ts").isNotNull())
-            .groupBy(F.month("pickup_ts").alias("month"), "hour")
-            .agg(F.count(F.lit(1)).alias("trip_count"))
+    return (hourly_slots(spark, data_dir)
+            .groupBy(F.month("slot").alias("month"), F.hour("slot").alias("hour"))
+            .agg(F.sum("n").alias("trip_count"))
             .orderBy("hour", "month"))
 
 
@@ -110,11 +128,10 @@ FROM c WHERE pickup_ts IS NOT NULL GROUP BY ALL ORDER BY hour, month
 
 def trips_by_month_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per calendar month and weekday name; rows without a time are not counted."""
-    df = with_pickup(coord_trips(spark, data_dir).select("date_time"))
-    return (df.where(F.col("pickup_date").isNotNull())
+    return (daily_rows(spark, data_dir)
             .groupBy(F.month("pickup_date").alias("month"),
                      tm.weekday_name(F.col("pickup_date")).alias("day_of_week"))
-            .agg(F.count_if("has_time").alias("trip_count")))
+            .agg(F.sum("n").alias("trip_count")))
 
 
 TRIPS_BY_MONTH_WEEKDAY_SQL = COORD_PARSED_SQL + """
@@ -131,11 +148,9 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar, from which both the trip counts and the number of dates per
     weekday are derived.
     """
-    df = with_pickup(coord_trips(spark, data_dir).select("date_time"))
-    per_date_hour = (df.where(F.col("pickup_ts").isNotNull())
-                     .groupBy(F.to_date("pickup_ts").alias("d"), "hour")
-                     .agg(F.count(F.lit(1)).alias("n"))
-                     .withColumn("day_of_week", tm.weekday_name(F.col("d"))))
+    per_date_hour = hourly_slots(spark, data_dir).select(
+        F.to_date("slot").alias("d"), F.hour("slot").alias("hour"), "n",
+        tm.weekday_name(F.to_date("slot")).alias("day_of_week"))
     days = per_date_hour.groupBy("day_of_week").agg(F.countDistinct("d").alias("days"))
     counts = per_date_hour.groupBy("day_of_week", "hour").agg(F.sum("n").alias("trip_count"))
     return (counts.join(F.broadcast(days), "day_of_week")
@@ -155,10 +170,10 @@ FROM k JOIN days ON dayname(k.d) = days.day_of_week GROUP BY dayname(d), hour, d
 def base_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per normalised dispatching base and pickup month, with the month share."""
     df = with_pickup(coord_trips(spark, data_dir).select("date_time", "base"))
-    counts = (df.where(F.col("pickup_date").isNotNull())
-              .groupBy(tx.normalize_base("base").alias("base"),
-                       F.month("pickup_date").alias("month"))
-              .agg(F.count(F.lit(1)).alias("trip_count")))
+    counts = (df.groupBy(tx.normalize_base("base").alias("base"),
+                         F.month("pickup_date").alias("month"))
+              .agg(F.count(F.lit(1)).alias("trip_count"))
+              .where(F.col("month").isNotNull()))
     month_total = F.sum("trip_count").over(Window.partitionBy("month"))
     return counts.withColumn("share", F.col("trip_count") / month_total)
 

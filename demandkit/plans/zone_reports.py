@@ -87,10 +87,10 @@ FROM trip_zone t LEFT JOIN zone_lookup z ON t.location_id = z.location_id
 
 def busiest_zones_by_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` listed zones with most trips in each month, ranked by count then id."""
-    df = load_zone_feed(spark, data_dir).where(
-        F.col("pickup_ts").isNotNull() & F.col("location_id").isNotNull())
+    df = load_zone_feed(spark, data_dir).where(F.col("location_id").isNotNull())
     counts = (df.groupBy(F.month("pickup_ts").alias("month"), "location_id")
-              .agg(F.count(F.lit(1)).alias("trip_count")))
+              .agg(F.count(F.lit(1)).alias("trip_count"))
+              .where(F.col("month").isNotNull()))
     listed = lookup_join(counts, zones(spark, data_dir).select("location_id", "borough", "zone"),
                          "location_id", "inner")
     rank = F.row_number().over(Window.partitionBy("month")
@@ -133,9 +133,10 @@ GROUP BY location_id
 
 def trips_by_borough_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone trips per borough and pickup hour; unknown ids form a null borough."""
-    df = load_zone_feed(spark, data_dir).where(F.col("pickup_ts").isNotNull())
+    df = load_zone_feed(spark, data_dir)
     per_zone = (df.groupBy("location_id", F.hour("pickup_ts").alias("hour"))
-                .agg(F.count(F.lit(1)).alias("n")))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("hour").isNotNull()))
     named = lookup_join(per_zone, zones(spark, data_dir).select("location_id", "borough"),
                         "location_id", "left")
     return named.groupBy("borough", "hour").agg(F.sum("n").alias("trip_count"))
@@ -150,9 +151,10 @@ WHERE pickup_ts IS NOT NULL GROUP BY ALL
 
 def trips_by_zone_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone trips per zone id and pickup date, with the zone's borough and name."""
-    df = load_zone_feed(spark, data_dir).where(F.col("pickup_ts").isNotNull())
+    df = load_zone_feed(spark, data_dir)
     counts = (df.groupBy("location_id", F.to_date("pickup_ts").alias("pickup_date"))
-              .agg(F.count(F.lit(1)).alias("trip_count")))
+              .agg(F.count(F.lit(1)).alias("trip_count"))
+              .where(F.col("pickup_date").isNotNull()))
     named = lookup_join(counts, zones(spark, data_dir).select("location_id", "borough", "zone"),
                         "location_id", "left")
     return named.select("location_id", "pickup_date", "borough", "zone", "trip_count")
