@@ -76,31 +76,44 @@ class Grid:
         return out.drop("_n", "_c")
 
 
+#: Place ids below this bound let (distance, place_id) be ranked as one long.
+PLACE_ID_BOUND = 10 ** 10
+
+
 def reverse_geocode(points: DataFrame, gazetteer: DataFrame, max_km: float = 3.0) -> DataFrame:
     """Nearest gazetteer place within ``max_km`` of each distinct (lat, lon) point.
 
     Output: lat, lon, place_id, name, admin1, address, distance_km; the place
     columns are null when no place is close enough. ``address`` joins name,
     admin2, admin1 and cc with ', ', skipping nulls.
+
+    The distinct points are left-joined to the broadcast cell copies of the
+    places, which keeps the points' hash partitioning, so picking the nearest
+    place per point needs no further shuffle. Candidates are ranked by one
+    long key (distance in whole millionths of a km, then place id), which the
+    hash aggregation handles natively.
     """
     grid = Grid(max_km)
+    ids = gazetteer.agg(F.min("place_id"), F.max("place_id")).first()
+    if ids[0] is not None and (ids[0] < 0 or ids[1] >= PLACE_ID_BOUND):
+        raise ValueError(f"place_id must lie in [0, {PLACE_ID_BOUND})")
     pts = points.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
     keyed = pts.withColumns({"_band": grid.band(F.col("lat"))}).withColumn(
         "_cell", grid.cell(F.col("lon"), F.col("_band")))
-    places = grid.neighbourhood(gazetteer.select(
-        F.col("place_id"), F.col("lat").alias("_glat"), F.col("lon").alias("_glon"),
-        "name", "admin1",
-        F.concat_ws(", ", "name", "admin2", "admin1", "cc").alias("address")), "_glat", "_glon")
-    cand = lookup_join(keyed, places, ["_band", "_cell"], "inner")
-    cand = cand.withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"),
-                                                       F.col("_glat"), F.col("_glon")))
-    cand = cand.where(F.col("distance_km") <= F.lit(max_km))
-    nearest = cand.groupBy("lat", "lon").agg(F.min_by(
-        F.struct("place_id", "name", "admin1", "address", "distance_km"),
-        F.struct(F.round("distance_km", TIE_DECIMALS), F.col("place_id"))).alias("_p"))
-    return (pts.join(nearest, ["lat", "lon"], "left")
-            .select("lat", "lon", "_p.place_id", "_p.name", "_p.admin1", "_p.address",
-                    "_p.distance_km"))
+    cells = grid.neighbourhood(gazetteer.select(
+        "place_id", F.col("lat").alias("_glat"), F.col("lon").alias("_glon")), "_glat", "_glon")
+    cand = lookup_join(keyed, cells, ["_band", "_cell"], "left")
+    dist = haversine_km(F.col("lat"), F.col("lon"), F.col("_glat"), F.col("_glon"))
+    cand = cand.select("lat", "lon", "place_id", dist.alias("_d"))
+    rank = F.when(F.col("_d") <= F.lit(max_km),
+                  F.round(F.round("_d", TIE_DECIMALS) * F.lit(10.0 ** TIE_DECIMALS)).cast("long")
+                  * F.lit(PLACE_ID_BOUND) + F.col("place_id"))
+    nearest = cand.groupBy("lat", "lon").agg(F.min_by("place_id", rank).alias("place_id"),
+                                              F.min_by("_d", rank).alias("distance_km"))
+    names = gazetteer.select("place_id", "name", "admin1",
+                             F.concat_ws(", ", "name", "admin2", "admin1", "cc").alias("address"))
+    out = lookup_join(nearest, names, "place_id", "left")
+    return out.select("lat", "lon", "place_id", "name", "admin1", "address", "distance_km")
 
 
 def forward_geocode(places: DataFrame, col: str, gazetteer: DataFrame,
