@@ -30,6 +30,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .joins import lookup_join
 
 #: Copies expanded by one generator call before the work is spread out.
@@ -69,6 +70,9 @@ def seeded_positions(df: DataFrame, seed: int, by: Sequence[str] = (),
                              F.sum("_bn").over(group).alias("_group_rows"))
     if keep_start_below is not None:
         buckets = buckets.where(F.col("_boff") < keep_start_below)
+    # The bucket table is small (groups x buckets); writing it once lets the
+    # join measure it without recomputing the deduplication.
+    buckets = materialize(buckets)
     placed = lookup_join(distinct, buckets, [*by, "_b"], "inner")
     inside = (Window.partitionBy(*by, "_b").orderBy("_h", *cols)
               .rowsBetween(Window.unboundedPreceding, -1))

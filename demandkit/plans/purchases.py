@@ -15,6 +15,7 @@ from ..operators import profiling as prof
 from ..operators.features import (FEATURE_COLUMNS, TargetMeans, encode_purchases,
                                   feature_columns, learn_levels, one_hot)
 from ..operators.joins import lookup_join
+from ..session import materialize
 from ..sources.tables import read_table
 
 INTEGER_COLUMNS = ["user_id", "occupation", "marital_status", "product_category_1",
@@ -313,8 +314,9 @@ def unseen_key_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     to score with ``lookup_join``; everything else is one aggregation.
     """
     train = train_table(spark, data_dir)
-    users = train.select("user_id").distinct().withColumn("_seen_user", F.lit(True))
-    products = train.select("product_id").distinct().withColumn("_seen_product", F.lit(True))
+    users = materialize(train.select("user_id").distinct().withColumn("_seen_user", F.lit(True)))
+    products = materialize(train.select("product_id").distinct()
+                           .withColumn("_seen_product", F.lit(True)))
     test = test_table(spark, data_dir).select("user_id", "product_id")
     flagged = lookup_join(lookup_join(test, users, "user_id"), products, "product_id")
     uu = F.col("_seen_user").isNull()
