@@ -149,10 +149,17 @@ def prediction_histogram(spark: SparkSession, data_dir: str, bins: int = 10) ->
 
 def run_validation(spark: SparkSession, data_dir: str, out_dir: str,
                    seed: int = DEFAULT_SEED) -> DataFrame:
-    """Validate the ensemble, write the scored hold-out rows and the RMSE report.
+    """Profile the labelled rows, validate the ensemble, write the scored hold-out
+    rows and the RMSE report.
 
     Returns the RMSE report (per model and for the ensemble).
     """
+    labelled = read_table(spark, data_dir, "purchase_train")
+    prof.describe(labelled, [f.name for f in labelled.schema.fields
+                             if f.dataType.typeName() in ("integer", "long")]) \
+        .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/profile_describe")
+    prof.column_profile(labelled).write.mode("overwrite").parquet(
+        f"{out_dir.rstrip('/')}/profile_columns")
     scored = ensemble_mean_predictions(spark, data_dir, seed)
     scored.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/scored_holdout")
     cols = {str(m): c for m, c in PREDICTION_COLUMNS.items()}
