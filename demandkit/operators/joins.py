@@ -5,8 +5,8 @@ purchases) to a table with few rows per key (zones, places, mean spend). The
 fact side is heavily skewed: one pickup point, zone or customer may hold a
 large share of all rows. ``lookup_join`` therefore
 
-1. broadcasts the lookup side when a row count proves it small, so the fact
-   side is never shuffled;
+1. broadcasts the lookup side when its measured rows and bytes prove it
+   small, so the fact side is never shuffled;
 2. otherwise splits the fact side: keys holding at least ``hot_share`` of
    the fact rows (there are at most ``1 / hot_share`` of them) are joined
    against a broadcast of just their lookup rows, and only the remaining
@@ -18,12 +18,15 @@ large share of all rows. ``lookup_join`` therefore
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Largest lookup table, in rows, that is broadcast to every executor.
+#: Largest lookup table, in rows and in bytes, that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 #: A key with at least this share of the fact rows is handled as hot.
 HOT_SHARE = 0.005
 
@@ -42,6 +45,25 @@ def _pad_missing(df: DataFrame, like: DataFrame, keys: Sequence[str]) -> DataFra
     return df.select("*", *cols)
 
 
+def measure(df: DataFrame) -> tuple[int, int]:
+    """(rows, approximate bytes) of a table, in one aggregation pass.
+
+    Text and binary columns count their actual length; other columns their
+    fixed width; each row adds a small header.
+    """
+    fixed, texts = 16, []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            texts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        elif isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            fixed += 64
+        else:
+            fixed += 8
+    text_bytes = F.sum(reduce(lambda a, b: a + b, texts)) if texts else F.lit(0)
+    rows, text = df.agg(F.count(F.lit(1)), text_bytes).first()
+    return int(rows), int(rows) * fixed + int(text or 0)
+
+
 def hot_keys(fact: DataFrame, on: Sequence[str], hot_share: float = HOT_SHARE) -> DataFrame:
     """Keys that hold at least ``hot_share`` of the fact rows.
 
@@ -61,8 +83,8 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str],
 
     ``how`` is ``"left"`` (every fact row kept) or ``"inner"``. Null keys
     match nothing. A key repeated in ``lookup`` multiplies its fact rows, as
-    in any equi-join. ``lookup_rows`` may pass a known row count to skip the
-    count. The output has the fact columns followed by the lookup's other
+    in any equi-join. ``lookup_rows`` may pass a proven row bound (of a
+    narrow table) to skip measuring. The output has the fact columns followed by the lookup's other
     columns.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -71,8 +93,11 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str],
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     order = fact.columns + [c for c in lookup.columns if c not in keys]
-    n = lookup.count() if lookup_rows is None else lookup_rows
-    if n <= max_broadcast_rows:
+    if lookup_rows is None:
+        n, size = measure(lookup)
+    else:
+        n, size = lookup_rows, 0
+    if n <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES:
         return fact.join(F.broadcast(lookup), keys, how).select(*order)
 
     null_rows = fact.where(_null_key(keys))
