@@ -30,31 +30,35 @@ def _fail(name: str, c: Column) -> Column:
                                   F.coalesce(c.cast("string"), F.lit("NULL"))))
 
 
-def encode_codes(col: Column | str, codes: dict[str, int], name: str) -> Column:
-    """Map text values to integer codes; any other value fails the job."""
+def encode_codes(col: Column | str, codes: dict[str, int], name: str,
+                 strict: bool = True) -> Column:
+    """Map text values to integer codes; any other value fails the job
+    (or gives null when ``strict`` is False)."""
     c = _c(col)
     expr = None
     for value, code in codes.items():
         expr = (F.when(c == value, F.lit(code)) if expr is None
                 else expr.when(c == value, F.lit(code)))
-    return expr.otherwise(_fail(name, c)).cast("int")
+    return expr.otherwise(_fail(name, c) if strict else F.lit(None)).cast("int")
 
 
-def encode_gender(col: Column | str = "gender") -> Column:
-    return encode_codes(col, GENDER_CODES, "gender")
+def encode_gender(col: Column | str = "gender", strict: bool = True) -> Column:
+    return encode_codes(col, GENDER_CODES, "gender", strict)
 
 
-def encode_age(col: Column | str = "age") -> Column:
-    return encode_codes(col, AGE_CODES, "age")
+def encode_age(col: Column | str = "age", strict: bool = True) -> Column:
+    return encode_codes(col, AGE_CODES, "age", strict)
 
 
-def encode_stay(col: Column | str = "stay_in_current_city_years") -> Column:
-    """'4+' gives 4, digits give that integer, anything else fails the job."""
+def encode_stay(col: Column | str = "stay_in_current_city_years", strict: bool = True) -> Column:
+    """'4+' gives 4, digits give that integer, anything else fails the job
+    (or gives null when ``strict`` is False)."""
     c = _c(col)
     band, code = STAY_OPEN_BAND
+    other = _fail("stay_in_current_city_years", c) if strict else F.lit(None)
     return (F.when(c == band, F.lit(code))
             .when(c.rlike(r"^[0-9]+$"), c.cast("int"))
-            .otherwise(_fail("stay_in_current_city_years", c))).cast("int")
+            .otherwise(other)).cast("int")
 
 
 def indicator(col: Column | str, level: str) -> Column:

@@ -109,6 +109,11 @@ def shuffle_rows(df: DataFrame, seed: int, index_col: str = "row_idx") -> DataFr
     return out.select((F.col("_start") + F.col("_k")).cast("long").alias(index_col), *cols)
 
 
+def slice_rows(df: DataFrame, start: int, stop: int, index_col: str = "row_idx") -> DataFrame:
+    """Rows whose position (from ``shuffle_rows``) lies in [start, stop)."""
+    return df.where((F.col(index_col) >= start) & (F.col(index_col) < stop))
+
+
 def split_rows(df: DataFrame, seed: int, fraction: float = 0.8,
                part_col: str = "part", names: tuple[str, str] = ("train", "holdout"),
                hash_cols: Sequence[str] | None = None) -> DataFrame:

@@ -58,8 +58,7 @@ def forward_geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def cached_points(cache: DataFrame) -> DataFrame:
     """Distinct points the cache holds (rows whose key reads as two decimals)."""
     lat, lon = tx.parse_point_key("lat_lon")
-    return (cache.select(tx.round_coord(lat).alias("lat"), tx.round_coord(lon).alias("lon"))
-            .where(F.col("lat").isNotNull()).distinct())
+    return cache.select(lat.alias("lat"), lon.alias("lon")).where(F.col("lat").isNotNull()).distinct()
 
 
 def cache_rows_to_add(points: DataFrame, cache: DataFrame, gazetteer: DataFrame,

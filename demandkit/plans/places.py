@@ -84,9 +84,9 @@ def clean_address_cache_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (point, place, state) rows of the cleaned cache, keyed by rounded point."""
+    """Distinct (point, place, state) rows of the cleaned cache, keyed by its point."""
     cleaned = clean_address_cache_places(spark, data_dir)
-    return cleaned.select(tx.round_coord("lat").alias("_plat"), tx.round_coord("lon").alias("_plon"),
+    return cleaned.select(F.col("lat").alias("_plat"), F.col("lon").alias("_plon"),
                           "place_name", "state_name").distinct()
 
 

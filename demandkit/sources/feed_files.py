@@ -95,6 +95,30 @@ def read_feed_folder(spark: SparkSession, folder: str, schema: T.StructType,
     return out.withColumnRenamed("_file", file_col) if file_col else out.drop("_file")
 
 
+def read_feed_folder_report(spark: SparkSession, folder: str, schema: T.StructType,
+                            glob: str = "*.csv", exclude: tuple[str, ...] = (),
+                            file_col: str = "source_file") -> tuple[DataFrame, DataFrame]:
+    """(rows, report): rows of every readable file, and one report row per file.
+
+    A file without a recognisable header line cannot be aligned and
+    contributes no rows; the report names it (``has_header`` false) instead
+    of failing the whole read. ``lines`` counts a file's non-header lines and
+    ``rows_loaded`` those that were aligned.
+    """
+    width = len(schema.fields) + 4
+    raw = read_raw_lines(spark, folder, width, glob, exclude)
+    header = F.coalesce(_header_key([f.name for f in schema.fields], width), F.lit(False))
+    rows = align_by_header(raw, schema)
+    lines = raw.groupBy("_file").agg(F.count_if(~header).alias("lines"),
+                                     F.count_if(header).alias("_headers"))
+    loaded = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    report = (lines.join(loaded, "_file", "left")
+              .select(F.col("_file").alias(file_col), "lines",
+                      F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+                      (F.col("_headers") > 0).alias("has_header")))
+    return rows.withColumnRenamed("_file", file_col), report
+
+
 def write_feed_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a table as CSV files with a header, keeping spaces and empty texts."""
     writer = (df.write.mode("overwrite").option("header", "true")

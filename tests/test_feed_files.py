@@ -56,3 +56,16 @@ def test_files_load_once_across_reruns(spark, tmp_path):
     df = load_coord_files(spark, folder, target, ckpt, ("skip-me.csv",))
     assert df.count() == 6
     assert df.where("is_valid").count() == 4
+
+
+def test_unreadable_file_is_reported_not_fatal(spark, tmp_path):
+    folder = _folder(tmp_path)
+    # A file whose first line is data, not a header, cannot be aligned.
+    _write(os.path.join(folder, "coord-raw-2014-07.csv"), ["7/1/2014 0:00:00", "40.1", "-73.1", "B1"],
+           [["7/1/2014 1:00:00", "40.2", "-73.2", "B2"]])
+    from demandkit.sources.feed_files import read_feed_folder_report
+    rows, report = read_feed_folder_report(spark, folder, SCHEMA, exclude=("skip-me.csv",))
+    by_file = {r.source_file: (r.lines, r.rows_loaded, r.has_header) for r in report.collect()}
+    assert by_file["coord-raw-2014-07.csv"] == (2, 0, False)
+    assert by_file["coord-raw-2014-05.csv"] == (2, 2, True)
+    assert rows.count() == 5
