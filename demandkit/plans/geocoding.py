@@ -78,6 +78,26 @@ def refresh_address_cache(spark: SparkSession, data_dir: str, max_km: float = MA
                              read_table(spark, data_dir, "gazetteer"), max_km)
 
 
+REFRESH_ADDRESS_CACHE_SQL = r"""
+WITH p AS (SELECT DISTINCT round(lat, 4) AS lat, round(lon, 4) AS lon FROM trip_coord
+           WHERE lat IS NOT NULL AND lon IS NOT NULL),
+k AS (SELECT DISTINCT split_part(trim(lat_lon), ':', 1)::DOUBLE AS lat,
+                      split_part(trim(lat_lon), ':', 2)::DOUBLE AS lon
+      FROM address_cache WHERE regexp_full_match(trim(lat_lon), '-?\d+(\.\d+)?:-?\d+(\.\d+)?')),
+m AS (SELECT p.* FROM p LEFT JOIN k ON p.lat = k.lat AND p.lon = k.lon WHERE k.lat IS NULL),
+c AS (
+  SELECT m.lat, m.lon, g.place_id, concat_ws(', ', g.name, g.admin2, g.admin1, g.cc) AS address,
+    2 * 6371.0 * asin(sqrt(pow(sin(radians(g.lat - m.lat) / 2), 2)
+      + cos(radians(m.lat)) * cos(radians(g.lat)) * pow(sin(radians(g.lon - m.lon) / 2), 2))) AS d
+  FROM m CROSS JOIN gazetteer g),
+r AS (SELECT *, row_number() OVER (PARTITION BY lat, lon ORDER BY round(d, 6), place_id) AS rn
+      FROM c WHERE d <= 3.0)
+SELECT r.address,
+  rtrim(rtrim(printf('%.4f', m.lat), '0'), '.') || ':' || rtrim(rtrim(printf('%.4f', m.lon), '0'), '.') AS lat_lon
+FROM m LEFT JOIN r ON m.lat = r.lat AND m.lon = r.lon AND r.rn = 1
+"""
+
+
 def append_to_cache(rows: DataFrame, cache_path: str) -> None:
     """Append new cache rows to a Parquet cache folder.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import temporal as tm
+from ..plans.coord_reports import TRIPS_PER_DAY_SQL
 from ..session import new_scratch_path
 from ..sources.tables import TRIP_COORD
 
@@ -75,3 +76,7 @@ def streaming_trips_per_day(spark: SparkSession, data_dir: str,
     query = start_daily_counts(spark, source, out_dir, checkpoint)
     query.awaitTermination()
     return current_counts(spark, out_dir)
+
+
+# Once every file is consumed the running counts equal the batch count per date.
+STREAMING_TRIPS_PER_DAY_SQL = TRIPS_PER_DAY_SQL

@@ -7,12 +7,12 @@ import pytest
 from conftest import assert_same_rows
 
 MODULES = ["coord_reports", "zone_reports", "feed_checks", "purchases", "geocoding", "loading",
-           "places"]
+           "places", "demandkit.streaming.daily_counts"]
 
 
 def _cases():
     for name in MODULES:
-        mod = importlib.import_module(f"demandkit.plans.{name}")
+        mod = importlib.import_module(name if "." in name else f"demandkit.plans.{name}")
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and attr.isupper():
                 query = attr[:-4].lower()
