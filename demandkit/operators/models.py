@@ -93,6 +93,18 @@ def rmse_curve(model: GBTRegressionModel, df: DataFrame) -> list[float]:
     return [float(v) ** 0.5 for v in model.evaluateEachIteration(df, "squared")]
 
 
+def evaluate_curves(models: dict[int, GBTRegressionModel], tables: dict[str, DataFrame],
+                    parallelism: int = 6) -> dict[int, dict[str, list[float]]]:
+    """Per model and table, the RMSE after each round (passes run side by side)."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {(m, name): pool.submit(rmse_curve, model, df)
+                   for m, model in models.items() for name, df in tables.items()}
+        out: dict[int, dict[str, list[float]]] = {}
+        for (m, name), f in futures.items():
+            out.setdefault(m, {})[name] = f.result()
+    return out
+
+
 def learning_curves(spark: SparkSession, curves: dict[int, dict[str, list[float]]]) -> DataFrame:
     """(model, round, train_rmse, holdout_rmse) rows from per-model curves."""
     rows = []

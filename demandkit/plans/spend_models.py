@@ -71,8 +71,7 @@ def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     train = mdl.persist(features_for(train_rows, levels, means))
     holdout = mdl.persist(features_for(holdout_rows, levels, means))
     models = mdl.fit_ensemble(train, mdl.SPEND_MODELS, seed)
-    curves = {m: {"train": mdl.rmse_curve(model, train), "holdout": mdl.rmse_curve(model, holdout)}
-              for m, model in models.items()}
+    curves = mdl.evaluate_curves(models, {"train": train, "holdout": holdout})
     curve = mdl.learning_curves(spark, curves)
     stopping = mdl.early_stopping(curve)
     best = {r["model"]: r["best_round"] for r in stopping.collect()}
@@ -138,6 +137,18 @@ def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.rmse_table(scored, "purchase", cols)
 
 
+def holdout_rmse_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble RMSE on the hold-out rows per city category and encoded age band."""
+    run = validation_run(spark, data_dir)
+    out = run.holdout
+    for m, col in PREDICTION_COLUMNS.items():
+        out = mdl.predict_rounds(run.models[m], out, run.best_rounds[m], col)
+    out = ensemble_mean(out, list(PREDICTION_COLUMNS.values()), "purchase_predicted_avg")
+    err = F.pow(F.col("purchase") - F.col("purchase_predicted_avg"), 2)
+    return (out.groupBy("city_category", F.col("age").cast("int").alias("age"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err)).alias("rmse")))
+
+
 def prediction_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Actual and ensemble-predicted hold-out spend over ten equal-width bins each."""
     scored = ensemble_mean_predictions(spark, data_dir)

@@ -165,3 +165,34 @@ SELECT z.location_id, pickup_ts::DATE AS pickup_date, l.borough, l.zone, count(*
 FROM z LEFT JOIN zone_lookup l ON z.location_id = l.location_id
 WHERE pickup_ts IS NOT NULL GROUP BY ALL
 """
+
+
+def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean zone-feed trips per hour for each borough and weekday, over the dates with trips.
+
+    Trips are reduced to (zone, hour slot) counts before the lookup join; the
+    number of dates per weekday counts the dates with any zone-feed trip.
+    """
+    df = load_zone_feed(spark, data_dir)
+    slots = (df.groupBy("location_id", F.date_trunc("hour", "pickup_ts").alias("slot"))
+             .agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("slot").isNotNull()))
+    named = lookup_join(slots, zones(spark, data_dir).select("location_id", "borough"),
+                        "location_id", "left")
+    named = named.withColumns({"day_of_week": tm.weekday_name(F.to_date("slot")),
+                               "hour": F.hour("slot"), "d": F.to_date("slot")})
+    days = named.groupBy("day_of_week").agg(F.countDistinct("d").alias("days"))
+    counts = named.groupBy("borough", "day_of_week", "hour").agg(F.sum("n").alias("trip_count"))
+    return (counts.join(F.broadcast(days), "day_of_week")
+            .select("borough", "day_of_week", "hour", "days", "trip_count",
+                    (F.col("trip_count") / F.col("days")).alias("avg_trips")))
+
+
+ZONE_HOURLY_PROFILE_SQL = ZONE_PARSED_SQL + """
+, k AS (SELECT l.borough, pickup_ts::DATE AS d, hour(pickup_ts)::INT AS hour
+        FROM z LEFT JOIN zone_lookup l ON z.location_id = l.location_id WHERE pickup_ts IS NOT NULL),
+days AS (SELECT dayname(d) AS day_of_week, count(DISTINCT d) AS days FROM k GROUP BY 1)
+SELECT borough, dayname(d) AS day_of_week, hour, days.days, count(*) AS trip_count,
+       count(*) / days.days AS avg_trips
+FROM k JOIN days ON dayname(k.d) = days.day_of_week GROUP BY borough, dayname(d), hour, days.days
+"""
