@@ -4,9 +4,9 @@ Each query takes the Spark session and a data folder, scans ``trip_coord``
 with only the columns it needs, parses ``date_time`` with native column
 expressions and aggregates with partial (map-side) aggregation, so a hot
 pickup point or date costs one small record per map task. Only aggregated
-rows are shuffled. Rows with an unparsed date are dropped after the
-aggregation (as their own group), so the parse runs once per row instead of
-once in a filter and again in the grouping. ``*_SQL`` constants state the same results in DuckDB SQL
+rows are shuffled. Calendar reports first count rows per raw date and hour
+text (cheap text operations per row) and parse the few distinct texts
+afterwards, so no date formatter runs once per trip. ``*_SQL`` constants state the same results in DuckDB SQL
 over tables registered under their own names; the tests compare the two.
 """
 
@@ -49,25 +49,52 @@ WITH c AS (
 """
 
 
-def hourly_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per pickup hour slot (a timestamp truncated to the hour).
+def text_counts(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Row counts per raw date text, hour text and time validity (plus ``extra`` columns).
 
-    Every row's pickup is parsed exactly once, into one grouping key; all
-    calendar breakdowns are then derived from this small table, whose size is
-    bounded by the hours of the calendar, not by the number of trips.
+    Only cheap text operations and one pattern check run per row; the texts
+    repeat heavily (a few hundred dates, 24 hours), so the aggregated table is
+    small and all date parsing happens on it.
     """
-    df = with_pickup(coord_trips(spark, data_dir).select("date_time"))
-    return (df.groupBy(F.date_trunc("hour", "pickup_ts").alias("slot"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("slot").isNotNull()))
+    df = coord_trips(spark, data_dir).select("date_time", *extra)
+    t = tm.time_part("date_time")
+    return df.groupBy(*extra, tm.date_part("date_time").alias("date_text"),
+                      F.substring_index(t, ":", 1).alias("hour_text"),
+                      F.coalesce(t.rlike(tm.CLOCK24[0]), F.lit(False)).alias("time_ok"),
+                      t.isNotNull().alias("has_time")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _per_group(expr):
+    """An expression evaluated on aggregated rows only.
+
+    Referring to the row count keeps Catalyst from pushing a filter on it
+    below the aggregation, where it would run once per input row.
+    """
+    return F.when(F.col("n") > 0, expr)
+
+
+def parsed_counts(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """``text_counts`` with pickup_date and hour parsed on the aggregated rows."""
+    counts = text_counts(spark, data_dir, *extra)
+    return counts.select(*extra, "has_time", "time_ok", "n",
+                         _per_group(tm.parse_date("date_text", tm.MDY)).alias("pickup_date"),
+                         _per_group(F.when(F.col("time_ok"), F.col("hour_text").cast("int")))
+                         .alias("hour"))
+
+
+def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup date and hour, for rows with a valid date and time."""
+    p = parsed_counts(spark, data_dir)
+    return (p.where(F.col("pickup_date").isNotNull() & F.col("hour").isNotNull())
+            .groupBy("pickup_date", "hour").agg(F.sum("n").alias("n")))
 
 
 def daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pickup date: rows with a time part (``n``), parsed once per row."""
-    df = with_pickup(coord_trips(spark, data_dir).select("date_time"))
-    return (df.groupBy("pickup_date")
-            .agg(F.count_if("has_time").alias("n"))
-            .where(F.col("pickup_date").isNotNull()))
+    """Per pickup date: rows with a time part (``n``)."""
+    p = parsed_counts(spark, data_dir)
+    return (p.where(F.col("pickup_date").isNotNull())
+            .groupBy("pickup_date")
+            .agg(F.sum(F.when(F.col("has_time"), F.col("n")).otherwise(0)).alias("n")))
 
 
 def trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +128,7 @@ SELECT max(n) AS highest_trips, min(n) AS minimum_trips, avg(n) AS average_trips
 
 def trips_by_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup date and hour of day."""
-    return hourly_slots(spark, data_dir).select(
-        F.to_date("slot").alias("pickup_date"), F.hour("slot").alias("hour"),
-        F.col("n").alias("trip_count"))
+    return hourly_counts(spark, data_dir).withColumnRenamed("n", "trip_count")
 
 
 TRIPS_BY_DATE_HOUR_SQL = COORD_PARSED_SQL + """
@@ -114,8 +139,8 @@ FROM c WHERE pickup_ts IS NOT NULL GROUP BY ALL
 
 def trips_by_month_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per calendar month and hour, ordered by hour then month numerically."""
-    return (hourly_slots(spark, data_dir)
-            .groupBy(F.month("slot").alias("month"), F.hour("slot").alias("hour"))
+    return (hourly_counts(spark, data_dir)
+            .groupBy(F.month("pickup_date").alias("month"), "hour")
             .agg(F.sum("n").alias("trip_count"))
             .orderBy("hour", "month"))
 
@@ -148,9 +173,9 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar, from which both the trip counts and the number of dates per
     weekday are derived.
     """
-    per_date_hour = hourly_slots(spark, data_dir).select(
-        F.to_date("slot").alias("d"), F.hour("slot").alias("hour"), "n",
-        tm.weekday_name(F.to_date("slot")).alias("day_of_week"))
+    per_date_hour = hourly_counts(spark, data_dir).select(
+        F.col("pickup_date").alias("d"), "hour", "n",
+        tm.weekday_name(F.col("pickup_date")).alias("day_of_week"))
     days = per_date_hour.groupBy("day_of_week").agg(F.countDistinct("d").alias("days"))
     counts = per_date_hour.groupBy("day_of_week", "hour").agg(F.sum("n").alias("trip_count"))
     return (counts.join(F.broadcast(days), "day_of_week")
@@ -169,11 +194,11 @@ FROM k JOIN days ON dayname(k.d) = days.day_of_week GROUP BY dayname(d), hour, d
 
 def base_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per normalised dispatching base and pickup month, with the month share."""
-    df = with_pickup(coord_trips(spark, data_dir).select("date_time", "base"))
-    counts = (df.groupBy(tx.normalize_base("base").alias("base"),
-                         F.month("pickup_date").alias("month"))
-              .agg(F.count(F.lit(1)).alias("trip_count"))
-              .where(F.col("month").isNotNull()))
+    p = parsed_counts(spark, data_dir, "base")
+    counts = (p.where(F.col("pickup_date").isNotNull())
+              .groupBy(tx.normalize_base("base").alias("base"),
+                       F.month("pickup_date").alias("month"))
+              .agg(F.sum("n").alias("trip_count")))
     month_total = F.sum("trip_count").over(Window.partitionBy("month"))
     return counts.withColumn("share", F.col("trip_count") / month_total)
 
@@ -243,17 +268,17 @@ def approx_distinct_coordinates(spark: SparkSession, data_dir: str,
 
 def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly file: rows dated before, after, or outside the month it covers."""
-    df = coord_trips(spark, data_dir).select("date_time", "source_file")
-    d = tm.parse_date(tm.date_part("date_time"), tm.MDY)
+    p = parsed_counts(spark, data_dir, "source_file")
     ym = r"(\d{4}-\d{2})\.csv$"
     first = F.try_to_date(F.concat(F.regexp_extract("source_file", ym, 1), F.lit("-01")),
                           "yyyy-MM-dd")
-    x = df.select("source_file", d.alias("d"), first.alias("first"))
+    x = p.select("source_file", "n", F.col("pickup_date").alias("d"), first.alias("first"))
+    n = F.col("n")
     return x.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("d") < F.col("first")).alias("late_rows"),
-        F.count_if(F.col("d") > F.last_day("first")).alias("early_rows"),
-        F.count_if(F.col("d").isNull()).alias("unparsed_rows"))
+        F.sum(n).alias("total_rows"),
+        F.sum(F.when(F.col("d") < F.col("first"), n).otherwise(0)).alias("late_rows"),
+        F.sum(F.when(F.col("d") > F.last_day("first"), n).otherwise(0)).alias("early_rows"),
+        F.sum(F.when(F.col("d").isNull(), n).otherwise(0)).alias("unparsed_rows"))
 
 
 LATE_ROWS_BY_FILE_SQL = COORD_PARSED_SQL + r"""

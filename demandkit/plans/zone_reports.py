@@ -50,6 +50,29 @@ FROM z
 """
 
 
+def zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per zone id, pickup date and hour, for rows whose pickup parses.
+
+    Rows are first counted per zone id and raw date and hour texts (text
+    operations and one pattern check per row); the date is parsed on that
+    small table. The parse refers to the row count so that no filter on it is
+    pushed below the aggregation.
+    """
+    t = tm.time_part("pickup_date")
+    counts = zone_trips(spark, data_dir).groupBy(
+        "location_id", tm.date_part("pickup_date").alias("date_text"),
+        F.substring_index(t, ":", 1).alias("hour_text"),
+        F.coalesce(t.rlike(tm.CLOCK24_PADDED[0]), F.lit(False)).alias("time_ok"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    parsed = counts.select(
+        "location_id", "n",
+        F.when((F.col("n") > 0) & F.col("time_ok"),
+               tm.parse_date("date_text", tm.ISO_DATE)).alias("pickup_date"),
+        F.col("hour_text").cast("int").alias("hour"))
+    return (parsed.where(F.col("pickup_date").isNotNull())
+            .groupBy("location_id", "pickup_date", "hour").agg(F.sum("n").alias("n")))
+
+
 def attach_zones(trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     """Add borough, zone and service_zone by location id; unknown ids get nulls."""
     return lookup_join(trips, zone_lookup.select("location_id", "borough", "zone", "service_zone"),
@@ -87,10 +110,9 @@ FROM trip_zone t LEFT JOIN zone_lookup z ON t.location_id = z.location_id
 
 def busiest_zones_by_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` listed zones with most trips in each month, ranked by count then id."""
-    df = load_zone_feed(spark, data_dir).where(F.col("location_id").isNotNull())
-    counts = (df.groupBy(F.month("pickup_ts").alias("month"), "location_id")
-              .agg(F.count(F.lit(1)).alias("trip_count"))
-              .where(F.col("month").isNotNull()))
+    counts = (zone_counts(spark, data_dir).where(F.col("location_id").isNotNull())
+              .groupBy(F.month("pickup_date").alias("month"), "location_id")
+              .agg(F.sum("n").alias("trip_count")))
     listed = lookup_join(counts, zones(spark, data_dir).select("location_id", "borough", "zone"),
                          "location_id", "inner")
     rank = F.row_number().over(Window.partitionBy("month")
@@ -133,10 +155,8 @@ GROUP BY location_id
 
 def trips_by_borough_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone trips per borough and pickup hour; unknown ids form a null borough."""
-    df = load_zone_feed(spark, data_dir)
-    per_zone = (df.groupBy("location_id", F.hour("pickup_ts").alias("hour"))
-                .agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("hour").isNotNull()))
+    per_zone = (zone_counts(spark, data_dir).groupBy("location_id", "hour")
+                .agg(F.sum("n").alias("n")))
     named = lookup_join(per_zone, zones(spark, data_dir).select("location_id", "borough"),
                         "location_id", "left")
     return named.groupBy("borough", "hour").agg(F.sum("n").alias("trip_count"))
@@ -151,10 +171,8 @@ WHERE pickup_ts IS NOT NULL GROUP BY ALL
 
 def trips_by_zone_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone trips per zone id and pickup date, with the zone's borough and name."""
-    df = load_zone_feed(spark, data_dir)
-    counts = (df.groupBy("location_id", F.to_date("pickup_ts").alias("pickup_date"))
-              .agg(F.count(F.lit(1)).alias("trip_count"))
-              .where(F.col("pickup_date").isNotNull()))
+    counts = (zone_counts(spark, data_dir).groupBy("location_id", "pickup_date")
+              .agg(F.sum("n").alias("trip_count")))
     named = lookup_join(counts, zones(spark, data_dir).select("location_id", "borough", "zone"),
                         "location_id", "left")
     return named.select("location_id", "pickup_date", "borough", "zone", "trip_count")
@@ -173,14 +191,11 @@ def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Trips are reduced to (zone, hour slot) counts before the lookup join; the
     number of dates per weekday counts the dates with any zone-feed trip.
     """
-    df = load_zone_feed(spark, data_dir)
-    slots = (df.groupBy("location_id", F.date_trunc("hour", "pickup_ts").alias("slot"))
-             .agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("slot").isNotNull()))
+    slots = zone_counts(spark, data_dir)
     named = lookup_join(slots, zones(spark, data_dir).select("location_id", "borough"),
                         "location_id", "left")
-    named = named.withColumns({"day_of_week": tm.weekday_name(F.to_date("slot")),
-                               "hour": F.hour("slot"), "d": F.to_date("slot")})
+    named = named.withColumns({"day_of_week": tm.weekday_name(F.col("pickup_date")),
+                               "d": F.col("pickup_date")})
     days = named.groupBy("day_of_week").agg(F.countDistinct("d").alias("days"))
     counts = named.groupBy("borough", "day_of_week", "hour").agg(F.sum("n").alias("trip_count"))
     return (counts.join(F.broadcast(days), "day_of_week")

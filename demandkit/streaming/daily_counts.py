@@ -23,15 +23,15 @@ from ..sources.tables import TRIP_COORD
 
 
 def daily_count_updates(stream: DataFrame) -> DataFrame:
-    """Streaming (pickup_date, trip_count) aggregate of coordinate rows.
+    """Streaming (date_text, trip_count) aggregate of coordinate rows.
 
-    Rows whose date does not parse are left out; rows without a time part
-    are not counted, so a date seen only without times has a count of 0.
+    The state is keyed by the raw date text (a few hundred values), so no
+    date is parsed per row; ``current_counts`` parses the texts. Rows without
+    a time part are not counted, so a date seen only without times has 0.
     """
-    p = tm.coord_pickup("date_time")
-    return (stream.select(p["date"].alias("pickup_date"), p["has_time"].alias("has_time"))
-            .where(F.col("pickup_date").isNotNull())
-            .groupBy("pickup_date")
+    return (stream.select(tm.date_part("date_time").alias("date_text"),
+                          tm.time_part("date_time").isNotNull().alias("has_time"))
+            .groupBy("date_text")
             .agg(F.count_if("has_time").alias("trip_count")))
 
 
@@ -58,10 +58,17 @@ def start_daily_counts(spark: SparkSession, source: str, out_dir: str, checkpoin
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per date, the total written by the latest batch that touched it."""
+    """Per date, the total written by the latest batch that touched it.
+
+    Date texts that do not parse (for example 'NA') are left out; texts
+    naming the same day are added up.
+    """
     updates = spark.read.parquet(out_dir)
-    return (updates.groupBy("pickup_date")
-            .agg(F.max_by("trip_count", "batch").alias("trip_count")))
+    latest = updates.groupBy("date_text").agg(F.max_by("trip_count", "batch").alias("n"))
+    dated = latest.select(F.when(F.col("n") >= 0, tm.parse_date("date_text", tm.MDY))
+                          .alias("pickup_date"), "n")
+    return (dated.where(F.col("pickup_date").isNotNull())
+            .groupBy("pickup_date").agg(F.sum("n").alias("trip_count")))
 
 
 def streaming_trips_per_day(spark: SparkSession, data_dir: str,
