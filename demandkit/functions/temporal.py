@@ -61,12 +61,20 @@ def parse_timestamp(date_text: Column, time_text: Column, date_layout: tuple[str
                   F.to_timestamp_ntz(joined, pattern))
 
 
+def _two_digits(hour: Column) -> Column:
+    return F.lpad(hour.cast("string"), 2, "0")
+
+
 def clock24_hhmm(col: Column | str, clock: tuple[str, str] = CLOCK24) -> Column:
-    """A valid 24-hour clock text as zero-padded HH:mm, seconds dropped; else null."""
+    """A valid 24-hour clock text as zero-padded HH:mm, seconds dropped; else null.
+
+    The pattern check fixes the layout, so the result is assembled from the
+    text's own parts without a datetime formatter.
+    """
     c = _c(col)
-    return F.when(c.rlike(clock[0]), F.date_format(
-        F.to_timestamp_ntz(F.concat(F.lit("1970-01-01 "), c), F.lit(f"yyyy-MM-dd {clock[1]}")),
-        "HH:mm"))
+    parts = F.split(c, ":")
+    return F.when(c.rlike(clock[0]), F.concat(
+        F.lpad(F.get(parts, 0), 2, "0"), F.lit(":"), F.get(parts, 1)))
 
 
 def clock12_hhmm(col: Column | str, check: str = CLOCK12_ANY, trim: bool = True) -> Column:
@@ -76,10 +84,11 @@ def clock12_hhmm(col: Column | str, check: str = CLOCK12_ANY, trim: bool = True)
     dropped, not rounded. Text that does not fit ``check`` gives null.
     """
     c = F.trim(_c(col)) if trim else _c(col)
-    has_seconds = F.length(c) - F.length(F.regexp_replace(c, ":", "")) == 2
-    parsed = F.when(has_seconds, F.to_timestamp_ntz(c, F.lit("h:mm:ss a"))) \
-        .otherwise(F.to_timestamp_ntz(c, F.lit("h:mm a")))
-    return F.when(c.rlike(check), F.date_format(parsed, "HH:mm"))
+    clock = F.substring_index(c, " ", 1)
+    parts = F.split(clock, ":")
+    h12 = F.get(parts, 0).cast("int")
+    hour = h12 % 12 + F.when(F.substring_index(c, " ", -1) == "PM", 12).otherwise(0)
+    return F.when(c.rlike(check), F.concat(_two_digits(hour), F.lit(":"), F.get(parts, 1)))
 
 
 def coord_pickup(col: Column | str) -> dict[str, Column]:
@@ -106,10 +115,12 @@ def zone_pickup(col: Column | str) -> dict[str, Column]:
 
 
 def timestamp_from(date: Column, hhmm_text: Column) -> Column:
-    """A timestamp without time zone from a date and an ``HH:mm`` text."""
-    return F.when(date.isNotNull() & hhmm_text.isNotNull(), F.to_timestamp_ntz(
-        F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), hhmm_text),
-        F.lit("yyyy-MM-dd HH:mm")))
+    """A timestamp without time zone from a date and a valid ``HH:mm`` text."""
+    ok = date.isNotNull() & hhmm_text.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$")
+    return F.when(ok, F.make_timestamp_ntz(
+        F.year(date), F.month(date), F.dayofmonth(date),
+        F.substring(hhmm_text, 1, 2).cast("int"), F.substring(hhmm_text, 4, 2).cast("int"),
+        F.lit(0)))
 
 
 def weekday_name(date: Column) -> Column:
