@@ -26,6 +26,7 @@ from ..operators import profiling as prof
 from ..operators.features import (FEATURE_COLUMNS, TargetMeans, encode_purchases,
                                   feature_columns, learn_levels)
 from ..operators.ordering import split_rows
+from ..session import materialize
 from ..sources.tables import read_table
 from .sampling import DEFAULT_SEED
 
@@ -64,6 +65,8 @@ def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     # The label does not take part in the order, so a changed label never moves a row.
     parts = split_rows(labelled, seed, fraction,
                        hash_cols=[c for c in labelled.columns if c != "purchase"])
+    # Levels, means and both feature tables all read the split; write it once.
+    parts = materialize(parts)
     train_rows = parts.where(F.col("part") == "train").drop("part")
     holdout_rows = parts.where(F.col("part") == "holdout").drop("part")
     levels = learn_levels(train_rows, "city_category")
