@@ -9,19 +9,18 @@ so every mapping job deduplicates first and works on the distinct values.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import temporal as tm
 from ..functions import text as tx
 from ..operators.joins import lookup_join
+from ..operators.sets import union_all
 from ..sources.tables import TRIP_FEEDS, read_table
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return union_all(frames)
 
 
 def parse_trip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,6 @@ FROM trip_dispatch
 
 def dispatch_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch trips per month and status, with the status's share of the month."""
-    from pyspark.sql import Window
     df = read_table(spark, data_dir, "trip_dispatch").select("date", "status")
     d = tm.parse_date("date", tm.MDY_PADDED)
     counts = (df.where(d.isNotNull())

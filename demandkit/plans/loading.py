@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import temporal as tm
 from ..sources.feed_files import load_feed_folder
@@ -51,16 +52,16 @@ FROM trip_coord
 def load_coord_files(spark: SparkSession, folder: str, target: str, checkpoint: str,
                      excluded_files: tuple[str, ...] = ()) -> DataFrame:
     """Load a folder of monthly coordinate CSV files (once each) and type it."""
-    schema = TRIP_COORD.__class__([f for f in TRIP_COORD.fields if f.name != "source_file"])
+    schema = T.StructType([f for f in TRIP_COORD.fields if f.name != "source_file"])
     loaded = load_feed_folder(spark, folder, schema, target, checkpoint, exclude=excluded_files)
     return load_coord_rows(loaded)
 
 
 def load_zone_files(spark: SparkSession, folder: str, target: str, checkpoint: str) -> DataFrame:
     """Load a folder of zone-feed CSV files (once each) and type it."""
-    schema = TRIP_ZONE.__class__([f for f in TRIP_ZONE.fields if f.name != "source_file"])
+    schema = T.StructType([f for f in TRIP_ZONE.fields if f.name != "source_file"])
     loaded = load_feed_folder(spark, folder, schema, target, checkpoint)
-    p = zone_reports.tm.zone_pickup("pickup_date")
+    p = tm.zone_pickup("pickup_date")
     return loaded.withColumn("pickup_ts", p["ts"]).withColumn(
         "is_valid", F.col("pickup_ts").isNotNull() & F.col("location_id").isNotNull())
 
