@@ -27,6 +27,9 @@ from ..operators.joins import lookup_join
 
 #: Text written for a null value; an empty string is written quoted.
 NULL_TEXT = ""
+#: What the reader returns for a quoted empty text, told apart from a missing
+#: value (an unquoted empty field) and turned back into ''.
+EMPTY_MARK = "\u0000"
 
 
 def _raw_schema(width: int) -> T.StructType:
@@ -62,6 +65,7 @@ def align_by_header(raw: DataFrame, schema: T.StructType, file_col: str = "_file
     for f in schema.fields:
         pos = F.col(f"_p_{f.name}")
         text = F.coalesce(*[F.when(pos == i, F.col(f"_c{i}")) for i in range(width)])
+        text = F.when(text == EMPTY_MARK, F.lit("")).otherwise(text)
         if isinstance(f.dataType, T.StringType):
             out.append(text.alias(f.name))
         else:
@@ -75,7 +79,7 @@ def read_raw_lines(spark: SparkSession, folder: str, width: int, glob: str = "*.
     raw = (spark.read.schema(_raw_schema(width))
            .option("header", "false").option("pathGlobFilter", glob)
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("mode", "PERMISSIVE")
+           .option("emptyValue", EMPTY_MARK).option("mode", "PERMISSIVE")
            .csv(folder)
            .withColumn("_file", F.col("_metadata.file_name")))
     if exclude:
@@ -143,6 +147,7 @@ def load_feed_folder(spark: SparkSession, folder: str, schema: T.StructType, tar
     stream = (spark.readStream.schema(_raw_schema(width))
               .option("header", "false").option("pathGlobFilter", glob)
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .option("emptyValue", EMPTY_MARK)
               .option("maxFilesPerTrigger", max_files_per_batch)
               .csv(folder)
               .withColumn("_file", F.col("_metadata.file_name")))

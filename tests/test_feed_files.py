@@ -69,3 +69,15 @@ def test_unreadable_file_is_reported_not_fatal(spark, tmp_path):
     assert by_file["coord-raw-2014-07.csv"] == (2, 0, False)
     assert by_file["coord-raw-2014-05.csv"] == (2, 2, True)
     assert rows.count() == 5
+
+
+def test_csv_round_trip_keeps_spaces_and_empty_text(spark, tmp_path):
+    from demandkit.sources.feed_files import write_feed_csv
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType())])
+    # Leading and trailing spaces, an empty text and a null must all survive.
+    rows = [(" b03144", 1), ("", 2), (None, 3), ("x, y", None)]
+    df = spark.createDataFrame(rows, schema)
+    out = str(tmp_path / "csv")
+    write_feed_csv(df.coalesce(1), out)
+    back = read_feed_folder(spark, out, schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
