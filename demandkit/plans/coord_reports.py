@@ -296,9 +296,11 @@ FROM f GROUP BY source_file
 
 def first_trips_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` earliest coordinate trips, ranked 1 to ``n``."""
-    df = with_pickup(coord_trips(spark, data_dir)).where(F.col("pickup_ts").isNotNull())
+    df = with_pickup(coord_trips(spark, data_dir))
     order = [F.asc_nulls_last(c) for c in ("pickup_ts", "lat", "lon", "base", "source_file")]
-    top = df.orderBy(*order).limit(n)
+    # Rows without a pickup sort last, so dropping them after the limit keeps
+    # the parse to one evaluation per row.
+    top = df.orderBy(*order).limit(n).where(F.col("pickup_ts").isNotNull())
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                       "pickup_ts", "date_time", "lat", "lon", "base", "source_file")
 

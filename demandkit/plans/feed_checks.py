@@ -179,43 +179,52 @@ FROM c GROUP BY feed, source_file
 
 
 def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed file: rows, rows without a usable pickup time, rows without a location."""
-    def summary(feed: str, df: DataFrame, bad_time, bad_location) -> DataFrame:
-        return df.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(bad_time).alias("bad_time"),
-            F.count_if(bad_location).alias("bad_location")).select(
+    """Per feed file: rows, rows without a usable pickup time, rows without a location.
+
+    Each feed is first counted per file, raw date text, clock validity and
+    location flag (text checks only); dates are parsed on those few rows.
+    """
+    def summary(feed: str, df: DataFrame, date_text, layout, time_ok, bad_location) -> DataFrame:
+        counts = df.groupBy("source_file", date_text.alias("_d"),
+                            F.coalesce(time_ok, F.lit(False)).alias("_t"),
+                            bad_location.alias("_l")).agg(F.count(F.lit(1)).alias("n"))
+        usable = tm.parse_date("_d", layout).isNotNull() & F.col("_t")
+        n = F.col("n")
+        return counts.groupBy("source_file").agg(
+            F.sum(n).alias("total_rows"),
+            F.sum(F.when(usable, 0).otherwise(n)).alias("bad_time"),
+            F.sum(F.when(F.col("_l"), n).otherwise(0)).alias("bad_location")).select(
             F.lit(feed).alias("feed"), "source_file", "total_rows", "bad_time", "bad_location")
 
     coord = read_table(spark, data_dir, "trip_coord")
-    cp = tm.coord_pickup("date_time")
-    frames = [summary("trip_coord", coord, cp["ts"].isNull(),
+    frames = [summary("trip_coord", coord, tm.date_part("date_time"), tm.MDY,
+                      tm.time_part("date_time").rlike(tm.CLOCK24[0]),
                       F.col("lat").isNull() | F.col("lon").isNull())]
 
     zone = read_table(spark, data_dir, "trip_zone")
+    listed = read_table(spark, data_dir, "zone_lookup").select(
+        "location_id", F.lit(True).alias("_listed"))
     per_id = (zone.groupBy("source_file", "location_id",
-                           tm.zone_pickup("pickup_date")["ts"].isNull().alias("no_time"))
+                           tm.date_part("pickup_date").alias("_d"),
+                           F.coalesce(tm.time_part("pickup_date").rlike(tm.CLOCK24_PADDED[0]),
+                                      F.lit(False)).alias("_t"))
               .agg(F.count(F.lit(1)).alias("n")))
-    listed = read_table(spark, data_dir, "zone_lookup").select(
-        "location_id", F.lit(True).alias("listed"))
     per_id = lookup_join(per_id, listed, "location_id", "left")
+    usable = tm.parse_date("_d", tm.ISO_DATE).isNotNull() & F.col("_t")
     frames.append(per_id.groupBy("source_file").agg(
         F.sum("n").alias("total_rows"),
-        F.sum(F.when(F.col("no_time"), F.col("n")).otherwise(0)).alias("bad_time"),
-        F.sum(F.when(F.col("listed").isNull(), F.col("n")).otherwise(0)).alias("bad_location"))
+        F.sum(F.when(usable, 0).otherwise(F.col("n"))).alias("bad_time"),
+        F.sum(F.when(F.col("_listed").isNull(), F.col("n")).otherwise(0)).alias("bad_location"))
         .select(F.lit("trip_zone").alias("feed"), "source_file", "total_rows", "bad_time",
                 "bad_location"))
 
     address = read_table(spark, data_dir, "trip_address")
-    a_date = tm.parse_date("date", tm.MDY)
-    a_time = tm.clock12_hhmm("time", tm.CLOCK12_HMS, trim=False)
-    frames.append(summary("trip_address", address, a_date.isNull() | a_time.isNull(),
-                          tx.is_blank("pick_up_address")))
+    frames.append(summary("trip_address", address, F.col("date"), tm.MDY,
+                          F.col("time").rlike(tm.CLOCK12_HMS), tx.is_blank("pick_up_address")))
 
     dispatch = read_table(spark, data_dir, "trip_dispatch")
-    d_date = tm.parse_date("date", tm.MDY_PADDED)
-    d_time = tm.clock12_hhmm("time", tm.CLOCK12_HM, trim=False)
-    frames.append(summary("trip_dispatch", dispatch, d_date.isNull() | d_time.isNull(),
+    frames.append(summary("trip_dispatch", dispatch, F.col("date"), tm.MDY_PADDED,
+                          F.col("time").rlike(tm.CLOCK12_HM),
                           tx.is_blank("pu_address_1") & tx.is_blank("pu_address")))
     return _union(frames)
 
