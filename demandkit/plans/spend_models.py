@@ -129,7 +129,14 @@ def ensemble_mean_predictions(spark: SparkSession, data_dir: str,
                          "purchase_predicted_avg")
 
 
-validate_purchase_model = ensemble_mean_predictions
+def validate_purchase_model(spark: SparkSession, data_dir: str,
+                            seed: int = DEFAULT_SEED) -> DataFrame:
+    """Scored hold-out rows of a full validation: split, featurise, fit, stop early, score.
+
+    ``run_validation`` runs the same job and also writes the table profile,
+    the scored rows and the RMSE report.
+    """
+    return ensemble_mean_predictions(spark, data_dir, seed)
 
 
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
