@@ -78,13 +78,15 @@ def hot_keys(fact: DataFrame, on: Sequence[str], hot_share: float = HOT_SHARE) -
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str],
                 how: str = "left", *, max_broadcast_rows: int | None = None,
-                hot_share: float | None = None, lookup_rows: int | None = None) -> DataFrame:
+                hot_share: float | None = None, lookup_rows: int | None = None,
+                lookup_bytes: int = 0) -> DataFrame:
     """Join ``fact`` to ``lookup`` on equal keys without a skewed shuffle.
 
     ``how`` is ``"left"`` (every fact row kept) or ``"inner"``. Null keys
     match nothing. A key repeated in ``lookup`` multiplies its fact rows, as
-    in any equi-join. ``lookup_rows`` may pass a proven row bound (of a
-    narrow table) to skip measuring. The output has the fact columns followed by the lookup's other
+    in any equi-join. ``lookup_rows`` and ``lookup_bytes`` may pass proven
+    bounds (for example those of the table a lookup was filtered from) to
+    skip measuring. The output has the fact columns followed by the lookup's other
     columns.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -96,7 +98,7 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str],
     if lookup_rows is None:
         n, size = measure(lookup)
     else:
-        n, size = lookup_rows, 0
+        n, size = lookup_rows, lookup_bytes
     if n <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES:
         return fact.join(F.broadcast(lookup), keys, how).select(*order)
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .joins import lookup_join
+from .joins import lookup_join, measure
 
 #: Longest phrase, in tokens, that is matched.
 MAX_PHRASE_TOKENS = 4
@@ -70,8 +70,11 @@ def extract_place_state(addresses: DataFrame, col: str, vocabulary: DataFrame) -
     names = _vocab(vocabulary, ["place", "state"])
     suffixes = _vocab(vocabulary, ["suffix"]).select(
         F.col("_phrase").alias("_next"), F.lit(True).alias("_before_suffix"))
-    matched = lookup_join(grams, names.withColumnRenamed("_phrase", "_upper"), "_upper", "left")
-    matched = lookup_join(matched, suffixes, "_next", "left")
+    # Both lookups are subsets of the vocabulary, so its measure bounds them.
+    rows, size = measure(vocabulary)
+    matched = lookup_join(grams, names.withColumnRenamed("_phrase", "_upper"), "_upper", "left",
+                          lookup_rows=rows, lookup_bytes=size)
+    matched = lookup_join(matched, suffixes, "_next", "left", lookup_rows=rows, lookup_bytes=size)
 
     match = F.when(F.col("_kind").isNotNull() & F.col("_before_suffix").isNull(), F.struct(
         (F.col("_start") + F.col("_len") - 1).alias("end"), F.col("_len").alias("len"),
