@@ -81,3 +81,21 @@ def test_csv_round_trip_keeps_spaces_and_empty_text(spark, tmp_path):
     write_feed_csv(df.coalesce(1), out)
     back = read_feed_folder(spark, out, schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_zone_files_load_once(spark, tmp_path):
+    from demandkit.plans.loading import load_zone_files
+    d = tmp_path / "zone"
+    d.mkdir()
+    _write(d / "zone-raw-2015-q1.csv", ["dispatching_base_num", "pickup_date", "affiliated_base_num",
+                                        "location_id"],
+           [["B1", "2015-01-01 00:24:51", "B1", "83"], ["B2", "2015-01-01 25:00:00", "", "300"]])
+    _write(d / "zone-raw-2015-q2.csv", ["location_id", "pickup_date", "dispatching_base_num",
+                                        "affiliated_base_num"],
+           [["", "2015-04-01 10:00:00", "B3", "B3"]])
+    target, ckpt = str(tmp_path / "loaded"), str(tmp_path / "ckpt")
+    df = load_zone_files(spark, str(d), target, ckpt)
+    rows = {r.dispatching_base_num: (r.location_id, r.is_valid, r.source_file) for r in df.collect()}
+    assert rows == {"B1": (83, True, "zone-raw-2015-q1.csv"), "B2": (300, False, "zone-raw-2015-q1.csv"),
+                    "B3": (None, False, "zone-raw-2015-q2.csv")}
+    assert load_zone_files(spark, str(d), target, ckpt).count() == 3
