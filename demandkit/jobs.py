@@ -7,7 +7,9 @@
     python -m demandkit.jobs score         DATA_DIR OUT_DIR [--seed N]
 
 Outputs are Parquet folders below OUT_DIR, never inside the data folder read
-as input. The session must name a shared ``spark.checkpoint.dir``.
+as input. Existing outputs are never replaced: a job stops if a folder it
+would write already exists, so use a new OUT_DIR for each run. The session
+must name a shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -45,11 +47,11 @@ def write_cleaned_feeds(spark: SparkSession, data_dir: str, out_dir: str) -> Non
         "clean_address_cache": places.clean_address_cache_places(spark, data_dir),
     }
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(_out(out_dir, name))
+        df.write.mode("errorifexists").parquet(_out(out_dir, name))
     cleaned = {n: spark.read.parquet(_out(out_dir, n)) for n in tables}
     unify.unify_feeds(cleaned["clean_coord_feed"], cleaned["clean_zone_feed"],
                       cleaned["clean_address_feed"], cleaned["clean_dispatch_feed"]) \
-        .write.mode("overwrite").parquet(_out(out_dir, "unified_trips"))
+        .write.mode("errorifexists").parquet(_out(out_dir, "unified_trips"))
 
 
 def write_feed_samples(spark: SparkSession, data_dir: str, out_dir: str,
@@ -59,9 +61,9 @@ def write_feed_samples(spark: SparkSession, data_dir: str, out_dir: str,
     _check_apart(data_dir, out_dir)
     for feed in TRIP_FEEDS:
         sample, short = sampling.sample_feed_files(spark, data_dir, feed, seed=seed)
-        sample.write.mode("overwrite").partitionBy("source_file").parquet(
+        sample.write.mode("errorifexists").partitionBy("source_file").parquet(
             _out(out_dir, f"{feed}_sampled"))
-        short.write.mode("overwrite").parquet(_out(out_dir, f"{feed}_short_files"))
+        short.write.mode("errorifexists").parquet(_out(out_dir, f"{feed}_short_files"))
 
 
 def refresh_cache(spark: SparkSession, data_dir: str, cache_dir: str) -> int:

@@ -178,15 +178,15 @@ def run_validation(spark: SparkSession, data_dir: str, out_dir: str,
     labelled = read_table(spark, data_dir, "purchase_train")
     prof.describe(labelled, [f.name for f in labelled.schema.fields
                              if f.dataType.typeName() in ("integer", "long")]) \
-        .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/profile_describe")
-    prof.column_profile(labelled).write.mode("overwrite").parquet(
+        .write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/profile_describe")
+    prof.column_profile(labelled).write.mode("errorifexists").parquet(
         f"{out_dir.rstrip('/')}/profile_columns")
     scored = ensemble_mean_predictions(spark, data_dir, seed)
-    scored.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/scored_holdout")
+    scored.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/scored_holdout")
     cols = {str(m): c for m, c in PREDICTION_COLUMNS.items()}
     cols["avg"] = "purchase_predicted_avg"
     report = mdl.rmse_table(scored, "purchase", cols)
-    report.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/rmse")
+    report.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/rmse")
     return report
 
 
@@ -207,4 +207,4 @@ def score_purchases(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 def write_submission(spark: SparkSession, data_dir: str, out_path: str,
                      seed: int = DEFAULT_SEED) -> None:
     """Write the three-column table of predicted spend for the rows to score."""
-    score_purchases(spark, data_dir, seed).write.mode("overwrite").parquet(out_path)
+    score_purchases(spark, data_dir, seed).write.mode("errorifexists").parquet(out_path)

@@ -125,7 +125,7 @@ def read_feed_folder_report(spark: SparkSession, folder: str, schema: T.StructTy
 
 def write_feed_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a table as CSV files with a header, keeping spaces and empty texts."""
-    writer = (df.write.mode("overwrite").option("header", "true")
+    writer = (df.write.mode("errorifexists").option("header", "true")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .option("nullValue", NULL_TEXT).option("emptyValue", '""'))
     if partition_by:
@@ -155,8 +155,10 @@ def load_feed_folder(spark: SparkSession, folder: str, schema: T.StructType, tar
         stream = stream.where(~F.col("_file").isin(list(exclude)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Only this job writes batch folders; a batch replayed after a stop
+        # replaces the partial output of its own earlier attempt.
         aligned = align_by_header(batch, schema).withColumnRenamed("_file", file_col)
-        aligned.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
+        aligned.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/batch={batch_id}")
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)

@@ -48,6 +48,8 @@ def start_daily_counts(spark: SparkSession, source: str, out_dir: str, checkpoin
     updates = daily_count_updates(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Only this query writes batch folders; a batch replayed after a stop
+        # replaces the partial output of its own earlier attempt.
         batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
