@@ -132,6 +132,7 @@ def early_stopping(curve: DataFrame, patience: int = PATIENCE) -> DataFrame:
     c = c.withColumn("_stops", fails)
     stops = c.groupBy("model").agg(F.coalesce(F.min(F.when(F.col("_stops"), F.col("round"))),
                                               F.max("round")).alias("stop_round"))
+    # ``stops`` has one row per model.
     c = c.join(F.broadcast(stops), "model")
     best = (c.where(F.col("_improves") & (F.col("round") <= F.col("stop_round")))
             .groupBy("model", "stop_round")

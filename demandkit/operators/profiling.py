@@ -58,6 +58,7 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     q = exact_quantiles(df, columns)
+    # ``q`` has one row per profiled column.
     return (stats.join(F.broadcast(q), "column", "left")
             .select("column", "count", "mean", "std", "min", F.col("q0").alias("q25"),
                     F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max"))
@@ -118,6 +119,7 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     hi = F.lit(lo_all) + F.col("bin") * F.lit(width)
     if width == 0:
         lo = hi = F.lit(float(lo_all))
+    # ``counts`` has at most ``bins`` rows.
     return (all_bins.join(F.broadcast(counts), "bin", "left")
             .select("bin", lo.cast("double").alias("lo"), hi.cast("double").alias("hi"),
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))

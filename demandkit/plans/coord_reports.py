@@ -178,6 +178,7 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         tm.weekday_name(F.col("pickup_date")).alias("day_of_week"))
     days = per_date_hour.groupBy("day_of_week").agg(F.countDistinct("d").alias("days"))
     counts = per_date_hour.groupBy("day_of_week", "hour").agg(F.sum("n").alias("trip_count"))
+    # ``days`` has one row per weekday, at most seven.
     return (counts.join(F.broadcast(days), "day_of_week")
             .select("day_of_week", "hour", "days", "trip_count",
                     (F.col("trip_count") / F.col("days")).alias("avg_trips")))

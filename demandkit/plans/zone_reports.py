@@ -139,8 +139,9 @@ def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = zone_trips(spark, data_dir).groupBy("location_id").agg(
         F.count(F.lit(1)).alias("trip_count"))
     with_total = counts.withColumn("total", F.sum("trip_count").over(Window.partitionBy()))
-    known = zones(spark, data_dir).select("location_id")
-    unmatched = with_total.join(F.broadcast(known), "location_id", "left_anti")
+    known = zones(spark, data_dir).select("location_id", F.lit(True).alias("_listed"))
+    unmatched = (lookup_join(with_total, known, "location_id", "left")
+                 .where(F.col("_listed").isNull()))
     return unmatched.select("location_id", "trip_count",
                             (F.col("trip_count") / F.col("total")).alias("share"))
 
@@ -198,6 +199,7 @@ def zone_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                "d": F.col("pickup_date")})
     days = named.groupBy("day_of_week").agg(F.countDistinct("d").alias("days"))
     counts = named.groupBy("borough", "day_of_week", "hour").agg(F.sum("n").alias("trip_count"))
+    # ``days`` has one row per weekday, at most seven.
     return (counts.join(F.broadcast(days), "day_of_week")
             .select("borough", "day_of_week", "hour", "days", "trip_count",
                     (F.col("trip_count") / F.col("days")).alias("avg_trips")))
