@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandkit.llm.storage import saved
-from demandkit.llm.tokenizing import WordEncoder
+from demandkit.llm.tokenizing import WordEncoder, process_wide, slices
 
 SEQUENCE_LENGTH = 2048
 #: Lengths are counted in classes of this many tokens, rounded up.
@@ -45,11 +45,11 @@ def cut_tokens(text: Column, tokenizer: str, end_id: int = END_ID, length: int =
 
     @F.arrow_udf(PIECES)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, end = WordEncoder(tokenizer), end_id.to_bytes(4, "little")
+        encoder, end = process_wide(WordEncoder, tokenizer), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for i in range(0, len(batch), 500):
-                for ids in encoder.encode([t or "" for t in batch.slice(i, 500).to_pylist()]):
+            for some in slices(batch):
+                for ids in encoder.encode(some):
                     ids += end
                     cuts = [(a, ids[4 * a:4 * (a + length)]) for a in range(0, len(ids) // 4, length)]
                     rows.append({"doc_tokens": len(ids) // 4, "pieces": [

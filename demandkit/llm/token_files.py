@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandkit.llm.storage import scratch_path
-from demandkit.llm.tokenizing import WordEncoder
+from demandkit.llm.tokenizing import WordEncoder, process_wide, slices
 
 BLOCK_IDS = 16_384
 #: A chunk is closed after the document with which it reaches this many ids.
@@ -60,7 +61,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer), end_id.to_bytes(4, "little")
+        encoder, end = process_wide(WordEncoder, tokenizer), end_id.to_bytes(4, "little")
         part, chunk, first = TaskContext.get().partitionId(), 0, 0
         names, starts, held, size = [], [], [], 0
 
@@ -69,19 +70,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], list(fields))
 
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                some = batch.slice(i, 500)
-                texts = [t or "" for t in some.column(1).to_pylist()]
-                for name, ids in zip(some.column(0).to_pylist(), encoder.encode(texts)):
-                    names.append(name)
-                    starts.append(size)
-                    held.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= CHUNK_IDS:
-                        yield row()
-                        first += size
-                        chunk += 1
-                        names, starts, held, size = [], [], [], 0
+            ids_of = chain.from_iterable(map(encoder.encode, slices(batch.column(1))))
+            for name, ids in zip(batch.column(0).to_pylist(), ids_of):
+                names.append(name)
+                starts.append(size)
+                held.append(ids + end)
+                size += len(ids) // 4 + 1
+                if size >= CHUNK_IDS:
+                    yield row()
+                    first += size
+                    chunk += 1
+                    names, starts, held, size = [], [], [], 0
         if names:
             yield row()
 

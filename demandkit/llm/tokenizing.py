@@ -8,13 +8,19 @@ words recur, most of them are looked up.
 from __future__ import annotations
 
 import re
+import sys
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from types import ModuleType
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words remembered by one task before it starts afresh, which bounds its memory.
-KNOWN_WORDS = 400_000
+#: When more words than this are remembered, all but those of the current texts are forgotten.
+KNOWN_WORDS = 300_000
 
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 #: Latin letters, then ASCII marks other than the apostrophe. The tokenizers split such a word just there
@@ -44,7 +50,7 @@ class WordEncoder:
     def _model(self, word: str) -> bytes:
         return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
-    def _learn(self, words: set[str]) -> set[str]:
+    def _learn(self, words: list[str]) -> set[str]:
         """Remember the ids of words; returns those that touch further white space and so can't be encoded alone."""
         spaced, others = set(), []
         known, tokenize, prefix, mapped, lower = self.known, self.model.tokenize, self.prefix, self.mapped, self.lower
@@ -64,13 +70,55 @@ class WordEncoder:
         known.update(zip(others, self._whole([" " + w for w in others])))
         return spaced
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text. Texts with runs of white space are encoded in one piece."""
-        split = [t.split(" ") for t in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null counts as empty. Texts with runs of white space are encoded in one piece."""
+        if not len(texts):
+            return []
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, " ")
+        at = split.offsets.to_numpy()
+        coded = split.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        spaced = self._learn(set().union(*(s[1:] for s in split)) - self.known.keys())
-        apart = [not s[0][-1:].isspace() and spaced.isdisjoint(s[1:]) for s in split]
-        firsts = iter(self._whole([s[0] if a else t for s, a, t in zip(split, apart, texts)]))
-        look = self.known.__getitem__
-        return [b"".join([next(firsts), *map(look, s[1:])]) if a else next(firsts) for s, a in zip(split, apart)]
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        spaced = self._learn([w for w in words if w not in self.known])
+
+        firsts = codes[at[:-1]]
+        codes[at[:-1]] = len(words)
+        apart = ~np.logical_or.reduceat(np.array([w in spaced for w in words] + [False])[codes], at[:-1])
+        apart &= ~np.array([w[-1:].isspace() for w in words])[firsts]
+        whole = [words[f] if a else texts[i].as_py() for i, (f, a) in enumerate(zip(firsts.tolist(), apart.tolist()))]
+        # each text's first entry has the ids of its first word or, where words can't be told apart, of all of it
+        codes[np.repeat(~apart, np.diff(at))] = len(words)
+        codes[at[:-1]] = len(words) + 1 + np.arange(len(texts))
+        ids = [self.known.get(w, b"") for w in words] + [b""] + self._whole(whole)
+
+        sizes = np.array([len(i) // 4 for i in ids])
+        starts = np.cumsum(sizes) - sizes
+        size = sizes[codes]
+        ends = np.cumsum(size)
+        found = np.frombuffer(b"".join(ids), "<u4")[np.repeat(starts[codes] - ends + size, size) + np.arange(ends[-1])].tobytes()
+        cuts = [0, *(4 * ends[at[1:] - 1]).tolist()]
+        return [found[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def slices(texts: pa.Array, most_bytes: int = 4_000_000) -> Iterator[pa.Array]:
+    """The texts in runs of about most_bytes, one text at least."""
+    group = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)) // most_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield texts.slice(a, b - a)
+
+
+def process_wide(kind: type, path: str):
+    """kind(path), made once in each worker process and shared by its tasks.
+
+    Functions that travel by value bring their own module variables along, so the
+    object is kept by the interpreter's table of modules.
+    """
+    held = sys.modules.setdefault("demandkit_shared_objects", ModuleType("demandkit_shared_objects")).__dict__
+    key = f"{kind.__name__}:{path}"
+    if key not in held:
+        held[key] = kind(path)
+    return held[key]
