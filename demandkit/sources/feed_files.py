@@ -1,13 +1,13 @@
 """Folders of delimited feed files: read by header name, write, load incrementally.
 
-Feed providers deliver one CSV file per period, and the column order may
-differ from file to file. Spark's CSV reader binds columns by position, so
-``read_feed_folder`` reads every file as plain text columns, recognises each
-file's header line (a row whose values are exactly the declared column
-names), and re-projects that file's rows by name. Header rows repeated inside
-a file (for example after appends) are recognised and dropped the same way.
-The per-file header table has one row per file and is broadcast behind a
-row-count check.
+Feed providers deliver one CSV file per period, and the columns and their order
+may differ from file to file. Spark's CSV reader binds columns by position, so
+every file is read as plain text columns, as many as the widest header has. The
+first line of each file is its header, and the file's rows are re-projected by
+the names there: columns that were not declared are left out, columns that a
+file lacks become null, and no row is lost. Header lines repeated inside a file
+(for example after appends) are dropped. A file whose first line holds none of
+the declared names has no header and stops the load, unless a report is asked for.
 
 ``load_feed_folder`` turns a folder into a table with Structured Streaming's
 file source and ``availableNow``: the checkpoint records which files were
@@ -16,8 +16,6 @@ loaded, so a rerun or a restart after a stop loads each file exactly once.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,41 +34,56 @@ def _raw_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
 
 
-def _header_key(names: list[str], width: int) -> F.Column:
-    """True for a line whose every value is a declared column name."""
-    lowered = [n.lower() for n in names]
-    cells = [F.col(f"_c{i}") for i in range(width)]
-    is_name = [c.isNull() | F.lower(F.trim(c)).isin(lowered) for c in cells]
-    return reduce(lambda a, b: a & b, is_name) & cells[0].isNotNull()
+def _cells(raw: DataFrame) -> list[str]:
+    return [c for c in raw.columns if c.startswith("_c")]
 
 
-def align_by_header(raw: DataFrame, schema: T.StructType, file_col: str = "_file") -> DataFrame:
-    """Re-project raw text columns ``_c0..`` of many files onto ``schema`` by name.
+def file_headers(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """One row per file: ``_file``, its first line as lower-case names, and ``_named``
+    (the line holds at least one declared name).
 
-    ``raw`` holds every line of every file (headers included) and the file
-    name in ``file_col``. Columns a file lacks become null.
+    Only the part of a file that starts at byte 0 is looked at, and one task
+    reads it in order, so ``first`` is the file's first line.
     """
-    names = [f.name for f in schema.fields]
-    width = len([c for c in raw.columns if c.startswith("_c")])
-    header = _header_key(names, width)
-    headers = raw.where(F.coalesce(header, F.lit(False))).select(
-        file_col, *[F.lower(F.trim(F.col(f"_c{i}"))).alias(f"_h{i}") for i in range(width)]
-    ).dropDuplicates([file_col])
-    positions = headers.select(file_col, *[
-        F.coalesce(*[F.when(F.col(f"_h{i}") == n.lower(), F.lit(i)) for i in range(width)])
-        .alias(f"_p_{n}") for n in names])
-    rows = raw.where(~F.coalesce(header, F.lit(False)))
-    placed = lookup_join(rows, positions, file_col, "inner")
+    line = F.array(*[F.lower(F.trim(F.col(c))) for c in _cells(raw)])
+    headers = raw.where("_start = 0").groupBy("_file").agg(F.first(line).alias("_header"))
+    names = F.array(*[F.lit(f.name.lower()) for f in schema.fields])
+    return headers.withColumn("_named", F.coalesce(F.arrays_overlap("_header", names), F.lit(False)))
+
+
+def _place(raw: DataFrame, headers: DataFrame, schema: T.StructType) -> DataFrame:
+    cells = _cells(raw)
+    placed = lookup_join(raw, headers.where("_named").drop("_named"), "_file", "inner")
+    line = F.array(*[F.lower(F.trim(F.col(c))) for c in cells])
+    placed = placed.where(~line.eqNullSafe(F.col("_header")))
     out = []
     for f in schema.fields:
-        pos = F.col(f"_p_{f.name}")
-        text = F.coalesce(*[F.when(pos == i, F.col(f"_c{i}")) for i in range(width)])
+        text = F.get(F.array(*cells), (F.array_position("_header", f.name.lower()) - 1).cast("int"))
         text = F.when(text == EMPTY_MARK, F.lit("")).otherwise(text)
-        if isinstance(f.dataType, T.StringType):
-            out.append(text.alias(f.name))
-        else:
-            out.append(text.try_cast(f.dataType).alias(f.name))
-    return placed.select(*out, file_col)
+        out.append((text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)).alias(f.name))
+    return placed.select(*out, "_file")
+
+
+def align_by_header(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Re-project raw text columns ``_c0..`` of many files onto ``schema`` by name.
+
+    ``raw`` holds every line of every file, the file name in ``_file`` and the
+    position of the line's file part in ``_start``. Raises ValueError if a file
+    has no header.
+    """
+    headers = file_headers(raw, schema)
+    unnamed = [r["_file"] for r in headers.where("NOT _named").select("_file").limit(10).collect()]
+    if unnamed:
+        raise ValueError(f"no header line in {', '.join(sorted(unnamed))}")
+    return _place(raw, headers, schema)
+
+
+def header_width(spark: SparkSession, folder: str, glob: str = "*.csv") -> int:
+    """Columns of the widest first line among the folder's files, by its commas."""
+    lines = (spark.read.option("pathGlobFilter", glob).text(folder)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+             .where("start = 0").groupBy("file").agg(F.first("value").alias("line")))
+    return lines.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
 
 
 def read_raw_lines(spark: SparkSession, folder: str, width: int, glob: str = "*.csv",
@@ -81,7 +94,7 @@ def read_raw_lines(spark: SparkSession, folder: str, width: int, glob: str = "*.
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("emptyValue", EMPTY_MARK).option("mode", "PERMISSIVE")
            .csv(folder)
-           .withColumn("_file", F.col("_metadata.file_name")))
+           .withColumns({"_file": F.col("_metadata.file_name"), "_start": F.col("_metadata.file_block_start")}))
     if exclude:
         raw = raw.where(~F.col("_file").isin(list(exclude)))
     return raw
@@ -94,7 +107,7 @@ def read_feed_folder(spark: SparkSession, folder: str, schema: T.StructType,
 
     ``exclude`` names files to skip. ``file_col`` keeps each row's file name.
     """
-    raw = read_raw_lines(spark, folder, len(schema.fields) + 4, glob, exclude)
+    raw = read_raw_lines(spark, folder, header_width(spark, folder, glob), glob, exclude)
     out = align_by_header(raw, schema)
     return out.withColumnRenamed("_file", file_col) if file_col else out.drop("_file")
 
@@ -104,22 +117,20 @@ def read_feed_folder_report(spark: SparkSession, folder: str, schema: T.StructTy
                             file_col: str = "source_file") -> tuple[DataFrame, DataFrame]:
     """(rows, report): rows of every readable file, and one report row per file.
 
-    A file without a recognisable header line cannot be aligned and
-    contributes no rows; the report names it (``has_header`` false) instead
-    of failing the whole read. ``lines`` counts a file's non-header lines and
-    ``rows_loaded`` those that were aligned.
+    A file without a header line cannot be aligned and contributes no rows; the
+    report names it (``has_header`` false) instead of failing the whole read.
+    ``lines`` counts a file's lines other than headers and ``rows_loaded``
+    those that were aligned.
     """
-    width = len(schema.fields) + 4
-    raw = read_raw_lines(spark, folder, width, glob, exclude)
-    header = F.coalesce(_header_key([f.name for f in schema.fields], width), F.lit(False))
-    rows = align_by_header(raw, schema)
-    lines = raw.groupBy("_file").agg(F.count_if(~header).alias("lines"),
-                                     F.count_if(header).alias("_headers"))
+    raw = read_raw_lines(spark, folder, header_width(spark, folder, glob), glob, exclude)
+    headers = file_headers(raw, schema)
+    rows = _place(raw, headers, schema)
     loaded = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    report = (lines.join(loaded, "_file", "left")
-              .select(F.col("_file").alias(file_col), "lines",
-                      F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
-                      (F.col("_headers") > 0).alias("has_header")))
+    report = (raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_all"))
+              .join(headers.select("_file", "_named"), "_file").join(loaded, "_file", "left")
+              .withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)))
+              .select(F.col("_file").alias(file_col), F.when(F.col("_named"), F.col("rows_loaded")).otherwise(F.col("_all")).alias("lines"),
+                      "rows_loaded", F.col("_named").alias("has_header")))
     return rows.withColumnRenamed("_file", file_col), report
 
 
@@ -143,14 +154,14 @@ def load_feed_folder(spark: SparkSession, folder: str, schema: T.StructType, tar
     overwrite, so a batch replayed after a stop replaces its earlier output
     instead of doubling it. Returns the loaded table.
     """
-    width = len(schema.fields) + 4
+    width = header_width(spark, folder, glob)
     stream = (spark.readStream.schema(_raw_schema(width))
               .option("header", "false").option("pathGlobFilter", glob)
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .option("emptyValue", EMPTY_MARK)
               .option("maxFilesPerTrigger", max_files_per_batch)
               .csv(folder)
-              .withColumn("_file", F.col("_metadata.file_name")))
+              .withColumns({"_file": F.col("_metadata.file_name"), "_start": F.col("_metadata.file_block_start")}))
     if exclude:
         stream = stream.where(~F.col("_file").isin(list(exclude)))
 

@@ -3,6 +3,7 @@
 import csv
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from demandkit.plans.loading import load_coord_files
@@ -99,3 +100,26 @@ def test_zone_files_load_once(spark, tmp_path):
     assert rows == {"B1": (83, True, "zone-raw-2015-q1.csv"), "B2": (300, False, "zone-raw-2015-q1.csv"),
                     "B3": (None, False, "zone-raw-2015-q2.csv")}
     assert load_zone_files(spark, str(d), target, ckpt).count() == 3
+
+
+def test_further_columns_lose_no_rows(spark, tmp_path):
+    folder = _folder(tmp_path)
+    further = [f"more{i}" for i in range(10)]
+    _write(os.path.join(folder, "coord-raw-2014-06.csv"), ["vendor", "date_time", "lat", "lon", "base"],
+           [["V", "6/1/2014 1:00:00", "1.5", "2.5", "B6"]])
+    _write(os.path.join(folder, "coord-raw-2014-07.csv"), [*further, "base", "date_time"],
+           [[*further[1:], "x", "B7", "7/1/2014 1:00:00"]] * 2)
+    rows = read_feed_folder(spark, folder, SCHEMA, exclude=("skip-me.csv",), file_col="source_file")
+    got = sorted((tuple(r) for r in rows.collect() if r.base in ("B6", "B7")), key=repr)
+    assert got == [("6/1/2014 1:00:00", 1.5, 2.5, "B6", "coord-raw-2014-06.csv")] + [
+        ("7/1/2014 1:00:00", None, None, "B7", "coord-raw-2014-07.csv")] * 2
+    assert rows.count() == 8
+    loaded = load_coord_files(spark, folder, str(tmp_path / "t"), str(tmp_path / "c"), ("skip-me.csv",))
+    assert loaded.count() == 8
+
+
+def test_a_file_without_a_header_stops_the_load(spark, tmp_path):
+    folder = _folder(tmp_path)
+    _write(os.path.join(folder, "bare.csv"), ["8/1/2014 1:00:00", "1", "2", "B8"], [["8/1/2014 2:00:00", "1", "2", "B8"]])
+    with pytest.raises(ValueError, match="bare.csv"):
+        read_feed_folder(spark, folder, SCHEMA)
