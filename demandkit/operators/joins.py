@@ -7,12 +7,10 @@ large share of all rows. ``lookup_join`` therefore
 
 1. broadcasts the lookup side when its measured rows and bytes prove it
    small, so the fact side is never shuffled;
-2. otherwise splits the fact side: keys holding at least ``hot_share`` of
-   the fact rows (there are at most ``1 / hot_share`` of them) are joined
-   against a broadcast of just their lookup rows, and only the remaining
-   cold keys go through a shuffled sort-merge join;
-3. routes fact rows with a null key around the join entirely, since they
-   cannot match and would otherwise all hash to one shuffle partition.
+2. otherwise joins both sides in one shuffle, in which keys that hold at least
+   ``hot_share`` of the fact rows (there are at most ``1 / hot_share`` of them)
+   are dealt over ``HOT_PARTS`` partitions, with their lookup rows repeated in each;
+3. deals fact rows with a null key, which match nothing, over partitions too.
 """
 
 from __future__ import annotations
@@ -29,6 +27,8 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 #: A key with at least this share of the fact rows is handled as hot.
 HOT_SHARE = 0.005
+#: Partitions over which the rows of one hot key are dealt.
+HOT_PARTS = 64
 
 
 def _null_key(on: Sequence[str]):
@@ -38,13 +38,6 @@ def _null_key(on: Sequence[str]):
     return cond
 
 
-def _pad_missing(df: DataFrame, like: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the lookup's non-key columns as typed nulls."""
-    cols = [F.lit(None).cast(f.dataType).alias(f.name)
-            for f in like.schema.fields if f.name not in keys]
-    return df.select("*", *cols)
-
-
 def measure(df: DataFrame) -> tuple[int, int]:
     """(rows, approximate bytes) of a table, in one aggregation pass.
 
@@ -102,13 +95,10 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str],
     if n <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES:
         return fact.join(F.broadcast(lookup), keys, how).select(*order)
 
-    null_rows = fact.where(_null_key(keys))
-    keyed = fact.where(~_null_key(keys))
-    hot = F.broadcast(hot_keys(keyed, keys, hot_share))
-    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_part = keyed.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
-    cold_part = keyed.join(hot, keys, "left_anti").join(lookup, keys, how)
-    out = hot_part.unionByName(cold_part)
-    if how == "left":
-        out = out.unionByName(_pad_missing(null_rows, lookup, keys))
-    return out.select(*order)
+    hot = F.broadcast(hot_keys(fact, keys, hot_share).withColumn("_hot", F.lit(True)))
+    dealt = F.pmod(F.monotonically_increasing_id(), F.lit(HOT_PARTS)).cast("int")
+    left = (fact.join(hot, keys, "left")
+            .withColumn("_part", F.when(F.col("_hot") | _null_key(keys), dealt).otherwise(0)).drop("_hot"))
+    every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    right = lookup.join(hot, keys, "left").withColumn("_part", F.explode(every)).drop("_hot")
+    return left.join(right, [*keys, "_part"], how).select(*order)

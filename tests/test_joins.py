@@ -29,3 +29,16 @@ def test_paths_agree_with_plain_join(spark, how, limit):
 def test_hot_keys_are_bounded_by_share(spark):
     keys = hot_keys(_fact(spark), ["k"], 0.1).collect()
     assert [r.k for r in keys] == [1]
+
+
+def test_large_lookup_is_joined_once(spark, tmp_path, monkeypatch):
+    from demandkit.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    path = str(tmp_path / "fact")
+    _fact(spark).write.parquet(path)
+    fact = spark.read.parquet(path)
+    means = fact.groupBy("k").count()
+    plan = lookup_join(fact, means, "k")._jdf.queryExecution().optimizedPlan().toString()
+    # the fact rows, the lookup made from them, and the count of hot keys for either side
+    assert plan.count("Relation [") <= 4
