@@ -1,10 +1,9 @@
 """Table profiles: summary statistics, column inventory, frequencies, histograms.
 
 All statistics are computed in one or two passes of partial aggregation.
-Exact quartiles avoid collecting a column's values into one buffer: values
-are first counted per distinct value, a running count over the distinct
-values (partitioned by column) gives each value its rank range, and the two
-values around each interpolation point are picked from those ranges.
+Exact quartiles first find, from a sketch, a narrow range of values that must
+hold each wanted rank; only the values in that range are then ordered, and the
+values below it are counted.
 """
 
 from __future__ import annotations
@@ -24,42 +23,60 @@ def _long_values(df: DataFrame, columns: list[str], as_type: str) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
+#: Share of the ranks on either side of a quantile that its range spans, well above the sketch's error.
+RANGE_SHARE, SKETCH_ACCURACY = 0.001, 10_000
+
+
 def exact_quantiles(df: DataFrame, columns: list[str],
                     probabilities: tuple[float, ...] = QUARTILES) -> DataFrame:
     """Linearly interpolated quantiles per column: position p*(n-1) of the
-    ascending non-null values, between its two neighbours."""
-    counts = (_long_values(df, columns, "double").groupBy("column", "value")
-              .agg(F.count(F.lit(1)).alias("k")))
-    by_col = Window.partitionBy("column")
-    running = by_col.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select("column", "value", "k",
-                           F.sum("k").over(running).alias("upto"),
-                           F.sum("k").over(by_col).alias("n"))
-    first = F.col("upto") - F.col("k")
-    aggs = []
-    for i, p in enumerate(probabilities):
-        pos = F.lit(p) * (F.col("n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs += [
-            F.max(F.when((first <= lo) & (lo < F.col("upto")), F.col("value"))).alias(f"lo{i}"),
-            F.max(F.when((first <= hi) & (hi < F.col("upto")), F.col("value"))).alias(f"hi{i}"),
-            F.max(pos - lo).alias(f"f{i}"),
-        ]
-    picked = ranked.groupBy("column").agg(*aggs)
-    return picked.select("column", *[
-        (F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"f{i}")).alias(f"q{i}")
-        for i in range(len(probabilities))])
+    ascending non-null values, between its two neighbours. Columns without a
+    value have no row."""
+    near = [min(1.0, max(0.0, p + d)) for p in probabilities for d in (-RANGE_SHARE, RANGE_SHARE)]
+    value = {c: F.col(c).cast("double") for c in columns}
+    found = df.agg(*[x for i, c in enumerate(columns) for x in (
+        F.count(value[c]).alias(f"n{i}"), F.min(value[c]).alias(f"min{i}"), F.max(value[c]).alias(f"max{i}"),
+        F.percentile_approx(value[c], near, SKETCH_ACCURACY).alias(f"near{i}"))]).first()
+    ranges = []
+    for i, c in enumerate(columns):
+        n = found[f"n{i}"]
+        for k, p in enumerate(probabilities if n else ()):
+            low, high = found[f"near{i}"][2 * k:2 * k + 2]
+            if n * RANGE_SHARE < 10:  # so few values that the neighbours could lie outside
+                low, high = found[f"min{i}"], found[f"max{i}"]
+            ranges.append((c, k, low, high, p * (n - 1)))
+    spark = df.sparkSession
+    if not ranges:
+        return spark.createDataFrame([], "column string, " + ", ".join(f"q{i} double" for i in range(len(probabilities))))
+    below = df.agg(*[F.count_if(value[c] < low).alias(f"b{i}") for i, (c, _, low, _, _) in enumerate(ranges)]).first()
+    inside = F.filter(F.array(*[F.when(value[c].between(low, high), F.struct(F.lit(i).alias("range"), value[c].alias("value")))
+                                for i, (c, _, low, high, _) in enumerate(ranges)]), lambda x: x.isNotNull())
+    counts = df.select(F.inline(inside)).groupBy("range", "value").agg(F.count(F.lit(1)).alias("k"))
+    # one row for each column and probability
+    wanted = F.broadcast(spark.createDataFrame(
+        [(i, c, k, position, below[i]) for i, (c, k, _, _, position) in enumerate(ranges)],
+        "range int, column string, nth int, position double, below long"))
+    running = Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("upto", F.sum("k").over(running)).join(wanted, "range").withColumn("upto", F.col("upto") + F.col("below"))
+    at = lambda rank: F.max(F.when((F.col("upto") - F.col("k") <= rank) & (rank < F.col("upto")), F.col("value")))
+    low, high = F.floor("position"), F.ceil("position")
+    picked = ranked.groupBy("column", "nth", "position").agg(at(low).alias("low"), at(high).alias("high")).select(
+        "column", "nth", (F.col("low") + (F.col("high") - F.col("low")) * (F.col("position") - low)).alias("q"))
+    return picked.groupBy("column").agg(*[F.max(F.when(F.col("nth") == i, F.col("q"))).alias(f"q{i}")
+                                          for i in range(len(probabilities))])
 
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of each column."""
-    stats = _long_values(df, columns, "double").groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
+    """count, mean, sample std, min, quartiles and max of each column; an all-null column counts 0."""
+    def stats(c: str) -> F.Column:
+        v = F.col(c).cast("double")
+        return F.struct(F.lit(c).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+                        F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
+    rows = df.agg(*[stats(c).alias(f"_s{i}") for i, c in enumerate(columns)]).select(
+        F.inline(F.array(*[f"_s{i}" for i in range(len(columns))])))
     q = exact_quantiles(df, columns)
     # ``q`` has one row per profiled column.
-    return (stats.join(F.broadcast(q), "column", "left")
+    return (rows.join(F.broadcast(q), "column", "left")
             .select("column", "count", "mean", "std", "min", F.col("q0").alias("q25"),
                     F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max"))
 

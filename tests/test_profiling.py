@@ -38,3 +38,15 @@ def test_column_profile_counts(spark):
     df = spark.createDataFrame([(1, None), (2, "x")], "a bigint, b string")
     got = [tuple(r) for r in prof.column_profile(df).collect()]
     assert got == [(1, "a", "bigint", 2, 0), (2, "b", "string", 1, 1)]
+
+
+def test_describe_of_an_empty_column_and_exact_quartiles(spark):
+    import numpy as np
+
+    from demandkit.operators.profiling import describe
+
+    df = spark.range(50_001).selectExpr("pmod(id * 7919, 50001) * (id % 3) AS v", "cast(NULL AS long) AS none")
+    rows = {r["column"]: r for r in describe(df, ["v", "none"]).collect()}
+    values = np.array([r.v for r in df.select("v").collect()])
+    assert [rows["v"][q] for q in ("q25", "q50", "q75")] == np.quantile(values, [0.25, 0.5, 0.75]).tolist()
+    assert rows["none"]["count"] == 0 and rows["none"]["q50"] is None and rows["none"]["mean"] is None
