@@ -67,17 +67,19 @@ def write_feed_samples(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def refresh_cache(spark: SparkSession, data_dir: str, cache_dir: str) -> int:
-    """Geocode the pickup points a Parquet address cache lacks and append them.
+    """Geocode the pickup points that the address cache lacks and append them to cache_dir.
 
-    The cache folder is seeded from the data folder's ``address_cache`` table
-    on first use. Returns the number of rows appended; a rerun appends 0.
+    The cache is the data folder's ``address_cache`` table together with what
+    earlier runs appended to cache_dir. Only committed files there are read, so
+    a run that stopped halfway changes nothing for the next. Returns the number
+    of rows appended; a rerun appends 0.
     """
     _check_apart(data_dir, cache_dir)
+    cache = read_table(spark, data_dir, "address_cache").select("address", "lat_lon")
     try:
-        cache = spark.read.parquet(cache_dir)
+        cache = cache.union(spark.read.schema(cache.schema).option("recursiveFileLookup", "true").parquet(cache_dir))
     except AnalysisException:
-        read_table(spark, data_dir, "address_cache").write.parquet(cache_dir)
-        cache = spark.read.parquet(cache_dir)
+        pass  # nothing was appended yet
     rows = geocoding.cache_rows_to_add(geocoding.trip_points(spark, data_dir), cache,
                                        read_table(spark, data_dir, "gazetteer"))
     rows = materialize(rows)

@@ -8,6 +8,8 @@ a stop, adds exactly the points still missing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,12 +101,12 @@ FROM m LEFT JOIN r ON m.lat = r.lat AND m.lon = r.lon AND r.rn = 1
 
 
 def append_to_cache(rows: DataFrame, cache_path: str) -> None:
-    """Append new cache rows to a Parquet cache folder.
+    """Append new cache rows to a Parquet cache folder, in a subfolder of this run's own.
 
-    Parquet has no header rows to repeat, and files become visible only when
-    the write commits, so a stopped append leaves the cache as it was.
+    What a stopped run left unfinished stays in its subfolder: it is not read,
+    and no later run commits it.
     """
-    rows.select("address", "lat_lon").write.mode("append").parquet(cache_path)
+    rows.select("address", "lat_lon").write.parquet(f"{cache_path.rstrip('/')}/run={uuid.uuid4().hex}")
 
 
 def coord_trips_gazetteer_exact(spark: SparkSession, data_dir: str) -> DataFrame:

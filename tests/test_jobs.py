@@ -36,6 +36,19 @@ def test_cache_refresh_is_idempotent(spark, sf0001, tmp_path):
     assert jobs.refresh_cache(spark, sf0001, cache) == 0
 
 
+def test_cache_refresh_resumes_after_a_stopped_run(spark, sf0001, tmp_path):
+    # made up: what a run leaves behind that was stopped before it committed
+    left = tmp_path / "cache" / "run=1" / "_temporary" / "0" / "task_1"
+    left.mkdir(parents=True)
+    (left / "part-00000.parquet").write_bytes(b"half a file")
+    cache = str(tmp_path / "cache")
+    first = jobs.refresh_cache(spark, sf0001, cache)
+    assert first > 0
+    assert jobs.refresh_cache(spark, sf0001, cache) == 0
+    rows = spark.read.parquet(cache)
+    assert rows.count() == rows.select("lat_lon").distinct().count() == first
+
+
 def test_outputs_must_not_land_in_the_input(spark, sf0001):
     with pytest.raises(ValueError):
         jobs.write_cleaned_feeds(spark, sf0001, f"{sf0001}/out")
