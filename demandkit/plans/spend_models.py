@@ -27,7 +27,7 @@ from ..operators.features import (FEATURE_COLUMNS, TargetMeans, encode_purchases
                                   feature_columns, learn_levels)
 from ..operators.ordering import split_rows
 from ..session import materialize
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_version
 from .sampling import DEFAULT_SEED
 
 PREDICTION_COLUMNS = {m.model: f"purchase_predicted_{m.model}" for m in mdl.SPEND_MODELS}
@@ -58,9 +58,12 @@ _RUNS: dict[tuple, ValidationRun] = {}
 def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                    fraction: float = 0.8) -> ValidationRun:
     """Split, featurise, fit the three models and evaluate them (kept per session)."""
-    key = (id(spark.sparkContext), data_dir, seed, fraction)
+    key = (id(spark.sparkContext), data_dir, table_version(spark, data_dir, "purchase_train"), seed, fraction)
     if key in _RUNS:
         return _RUNS[key]
+    for old in [k for k in _RUNS if k[:2] == key[:2] and k[2] != key[2]]:  # its table was replaced
+        _RUNS[old].train.unpersist()
+        _RUNS.pop(old).holdout.unpersist()
     labelled = read_table(spark, data_dir, "purchase_train")
     # The label does not take part in the order, so a changed label never moves a row.
     parts = split_rows(labelled, seed, fraction,
@@ -69,7 +72,7 @@ def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     parts = materialize(parts)
     train_rows = parts.where(F.col("part") == "train").drop("part")
     holdout_rows = parts.where(F.col("part") == "holdout").drop("part")
-    levels = learn_levels(train_rows, "city_category")
+    levels = learn_levels(labelled, "city_category")
     means = TargetMeans.fit(train_rows)
     train = mdl.persist(features_for(train_rows, levels, means))
     holdout = mdl.persist(features_for(holdout_rows, levels, means))

@@ -8,6 +8,7 @@ fails at the scan instead of silently changing a column's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
@@ -78,3 +79,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when the files of a table are replaced."""
+    files = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first())

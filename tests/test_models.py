@@ -83,3 +83,22 @@ def test_scoring_covers_every_row(spark, sf0001):
     mean_train = spark.read.parquet(f"{sf0001}/purchase_train.parquet").agg(F.avg("purchase")).first()[0]
     mean_pred = sum(r.purchase for r in rows) / len(rows)
     assert abs(mean_pred - mean_train) <= 0.1 * mean_train
+
+
+def test_a_level_that_only_held_out_rows_have_gets_its_column(spark, tmp_path):
+    from demandkit.plans.purchases import TargetMeans
+    from demandkit.plans.spend_models import features_for
+    from demandkit.operators.features import learn_levels
+
+    row = "user_id long, product_id string, gender string, age string, occupation int, city_category string, " \
+          "stay_in_current_city_years string, marital_status int, product_category_1 int, product_category_2 int, " \
+          "product_category_3 int, purchase long"
+    rows = spark.createDataFrame([(1, "P1", "M", "0-17", 1, "A", "1", 0, 1, None, None, 100),
+                                  (1, "P2", "M", "0-17", 1, "B", "1", 0, 1, None, None, 300),
+                                  (2, "P3", "F", "55+", 1, "C", "4+", 0, 1, None, None, 900)], row)
+    levels = learn_levels(rows, "city_category")
+    held_out = features_for(rows.where("user_id = 2"), levels, TargetMeans.fit(rows.where("user_id = 1")))
+    found = held_out.first()
+    assert found["label"] == 900.0
+    # an unseen customer and product get the overall mean of the training rows
+    assert list(found["features"]).count(200.0) == 2
