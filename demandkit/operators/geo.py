@@ -76,10 +76,6 @@ class Grid:
         return out.drop("_n", "_c")
 
 
-#: Place ids below this bound let (distance, place_id) be ranked as one long.
-PLACE_ID_BOUND = 10 ** 10
-
-
 def reverse_geocode(points: DataFrame, gazetteer: DataFrame, max_km: float = 3.0) -> DataFrame:
     """Nearest gazetteer place within ``max_km`` of each distinct (lat, lon) point.
 
@@ -89,14 +85,10 @@ def reverse_geocode(points: DataFrame, gazetteer: DataFrame, max_km: float = 3.0
 
     The distinct points are left-joined to the broadcast cell copies of the
     places, which keeps the points' hash partitioning, so picking the nearest
-    place per point needs no further shuffle. Candidates are ranked by one
-    long key (distance in whole millionths of a km, then place id), which the
-    hash aggregation handles natively.
+    place per point needs no further shuffle. Candidates are ranked by their
+    distance in millionths of a km, then by place id.
     """
     grid = Grid(max_km)
-    ids = gazetteer.agg(F.min("place_id"), F.max("place_id")).first()
-    if ids[0] is not None and (ids[0] < 0 or ids[1] >= PLACE_ID_BOUND):
-        raise ValueError(f"place_id must lie in [0, {PLACE_ID_BOUND})")
     pts = points.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
     keyed = pts.withColumns({"_band": grid.band(F.col("lat"))}).withColumn(
         "_cell", grid.cell(F.col("lon"), F.col("_band")))
@@ -105,9 +97,7 @@ def reverse_geocode(points: DataFrame, gazetteer: DataFrame, max_km: float = 3.0
     cand = lookup_join(keyed, cells, ["_band", "_cell"], "left")
     dist = haversine_km(F.col("lat"), F.col("lon"), F.col("_glat"), F.col("_glon"))
     cand = cand.select("lat", "lon", "place_id", dist.alias("_d"))
-    rank = F.when(F.col("_d") <= F.lit(max_km),
-                  F.round(F.round("_d", TIE_DECIMALS) * F.lit(10.0 ** TIE_DECIMALS)).cast("long")
-                  * F.lit(PLACE_ID_BOUND) + F.col("place_id"))
+    rank = F.when(F.col("_d") <= F.lit(max_km), F.struct(F.round("_d", TIE_DECIMALS), "place_id"))
     nearest = cand.groupBy("lat", "lon").agg(F.min_by("place_id", rank).alias("place_id"),
                                               F.min_by("_d", rank).alias("distance_km"))
     names = gazetteer.select("place_id", "name", "admin1",

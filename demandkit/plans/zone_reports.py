@@ -213,3 +213,25 @@ SELECT borough, dayname(d) AS day_of_week, hour, days.days, count(*) AS trip_cou
        count(*) / days.days AS avg_trips
 FROM k JOIN days ON dayname(k.d) = days.day_of_week GROUP BY borough, dayname(d), hour, days.days
 """
+
+
+def base_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of each dispatching base per pickup zone, with the base's share of the zone.
+
+    Bases are compared without outer white space and in upper case. Trips
+    without a zone id form a group of their own.
+    """
+    base = F.upper(F.trim("dispatching_base_num")).alias("base")
+    counts = zone_trips(spark, data_dir).groupBy("location_id", base).agg(F.count(F.lit(1)).alias("trip_count"))
+    share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("location_id"))
+    return attach_zones(counts.withColumn("share", share), zones(spark, data_dir)).select(
+        "location_id", "borough", "zone", "base", "trip_count", "share")
+
+
+BASE_SHARE_BY_ZONE_SQL = """
+WITH c AS (SELECT location_id, upper(trim(dispatching_base_num)) AS base, count(*) AS trip_count
+           FROM trip_zone GROUP BY ALL)
+SELECT c.location_id, z.borough, z.zone, c.base, c.trip_count,
+       c.trip_count / sum(c.trip_count) OVER (PARTITION BY c.location_id) AS share
+FROM c LEFT JOIN zone_lookup z ON c.location_id = z.location_id
+"""

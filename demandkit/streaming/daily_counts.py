@@ -37,14 +37,17 @@ def daily_count_updates(stream: DataFrame) -> DataFrame:
 
 def start_daily_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        source_format: str = "parquet", available_now: bool = True,
-                       max_files_per_batch: int = 1) -> StreamingQuery:
+                       max_files_per_batch: int | None = None) -> StreamingQuery:
     """Start the streaming count over files arriving in ``source``.
 
     ``source`` is a folder or a glob pattern of files; files that appear
-    later under it are picked up by the next micro-batch.
+    later under it are picked up by the next micro-batch. A batch takes all
+    waiting files unless ``max_files_per_batch`` limits it.
     """
-    stream = (spark.readStream.format(source_format).schema(TRIP_COORD)
-              .option("maxFilesPerTrigger", max_files_per_batch).load(source))
+    reader = spark.readStream.format(source_format).schema(TRIP_COORD)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    stream = reader.load(source)
     updates = daily_count_updates(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -98,3 +98,14 @@ def test_hot_address_split_path_matches_broadcast(spark):
     finally:
         joins.MAX_BROADCAST_ROWS = old
     assert a == b and len(a) == 52
+
+
+def test_forward_geocode_by_hand(spark):
+    from demandkit.operators.geo import forward_geocode
+
+    gazetteer = spark.createDataFrame([(7, "Dunmore", 1.0, 2.0, "NY", "US"), (3, "DUNMORE", 3.0, 4.0, "PA", "US"),
+                                       (1, "Dunmore", 5.0, 6.0, "X", "GB")],
+                                      "place_id long, name string, lat double, lon double, admin1 string, cc string")
+    places = spark.createDataFrame([("dunmore ",), ("Nowhere",), (None,), ("",)], "place string")
+    found = sorted(tuple(r) for r in forward_geocode(places, "place", gazetteer).collect())
+    assert found == [("DUNMORE", 3, 3.0, 4.0, "PA"), ("NOWHERE", None, None, None, None)]
