@@ -70,14 +70,14 @@ def refresh_cache(spark: SparkSession, data_dir: str, cache_dir: str) -> int:
     """Geocode the pickup points that the address cache lacks and append them to cache_dir.
 
     The cache is the data folder's ``address_cache`` table together with what
-    earlier runs appended to cache_dir. Only committed files there are read, so
-    a run that stopped halfway changes nothing for the next. Returns the number
+    earlier runs appended to cache_dir. A run after one that stopped halfway
+    adds only what is still missing. Returns the number
     of rows appended; a rerun appends 0.
     """
     _check_apart(data_dir, cache_dir)
     cache = read_table(spark, data_dir, "address_cache").select("address", "lat_lon")
     try:
-        cache = cache.union(spark.read.schema(cache.schema).option("recursiveFileLookup", "true").parquet(cache_dir))
+        cache = cache.union(spark.read.schema(cache.schema).parquet(cache_dir))
     except AnalysisException:
         pass  # nothing was appended yet
     rows = geocoding.cache_rows_to_add(geocoding.trip_points(spark, data_dir), cache,

@@ -8,8 +8,6 @@ a stop, adds exactly the points still missing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,12 +99,14 @@ FROM m LEFT JOIN r ON m.lat = r.lat AND m.lon = r.lon AND r.rn = 1
 
 
 def append_to_cache(rows: DataFrame, cache_path: str) -> None:
-    """Append new cache rows to a Parquet cache folder, in a subfolder of this run's own.
+    """Append new cache rows to a Parquet cache folder.
 
-    What a stopped run left unfinished stays in its subfolder: it is not read,
-    and no later run commits it.
+    Each task's file joins the cache when it is complete. What a stopped run
+    finished is therefore part of the cache, so the next run adds only the
+    rest, and what it left unfinished is never taken up.
     """
-    rows.select("address", "lat_lon").write.parquet(f"{cache_path.rstrip('/')}/run={uuid.uuid4().hex}")
+    (rows.select("address", "lat_lon").write.mode("append")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(cache_path))
 
 
 def coord_trips_gazetteer_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_cache_refresh_is_idempotent(spark, sf0001, tmp_path):
 
 def test_cache_refresh_resumes_after_a_stopped_run(spark, sf0001, tmp_path):
     # made up: what a run leaves behind that was stopped before it committed
-    left = tmp_path / "cache" / "run=1" / "_temporary" / "0" / "task_1"
+    left = tmp_path / "cache" / "_temporary" / "0" / "task_1"
     left.mkdir(parents=True)
     (left / "part-00000.parquet").write_bytes(b"half a file")
     cache = str(tmp_path / "cache")
