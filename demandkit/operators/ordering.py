@@ -5,12 +5,13 @@ partitioning, and a global ``row_number`` sends every row through one task.
 Here a row's place in the order comes from its content only, so results are
 the same for the same seed and input on any cluster:
 
-1. identical rows are collapsed into one distinct row with a copy count
+1. each row gets ``h = xxhash64(seed, row)``; the top bits of ``h`` form an
+   ordered bucket, and a running sum over the small bucket-count table gives
+   every bucket its offset. Counting needs no shuffle of the rows;
+2. identical rows are collapsed into one distinct row with a copy count
    (map-side combined, so a group of copies holding a third of the table
-   costs a few records per map task);
-2. each distinct row gets ``h = xxhash64(seed, row)``; the top bits of ``h``
-   form an ordered bucket, and a running sum over the small bucket-count
-   table gives every bucket its offset;
+   costs a few records per map task). A sample first drops the buckets that
+   it can't reach, so only rows near the chosen ones are shuffled;
 3. a window inside each bucket (buckets are spread evenly by the hash)
    gives every distinct row the number of rows ordered before it;
 4. copies are expanded again into positions ``start .. start + copies - 1``;
@@ -51,8 +52,8 @@ def seeded_positions(df: DataFrame, seed: int, by: Sequence[str] = (),
 
     ``_start`` is the number of rows (copies included) that precede the row
     within its ``by`` group in the seeded order; ``_group_rows`` is the
-    group's row count. ``keep_start_below`` drops, before the in-bucket
-    window runs, every bucket whose rows all start at or after that value.
+    group's row count. ``keep_start_below`` drops, before any row is
+    shuffled, every bucket whose rows all start at or after that value.
     ``hash_cols`` limits the columns that decide the order (ties are broken
     by the full row), so that, say, changing a label never moves its row.
     """
@@ -60,10 +61,9 @@ def seeded_positions(df: DataFrame, seed: int, by: Sequence[str] = (),
     hashed = list(hash_cols) if hash_cols is not None else cols
     by = list(by)
     bits = _bucket_bits(df)
-    distinct = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in hashed]))
-                .withColumn("_b", F.shiftright("_h", 64 - bits)))
-    buckets = distinct.groupBy(*by, "_b").agg(F.sum("_copies").alias("_bn"))
+    rows = (df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in hashed]))
+            .withColumn("_b", F.shiftright("_h", 64 - bits)))
+    buckets = rows.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     group = Window.partitionBy(*by)
     before = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(*by, "_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_boff"),
@@ -71,9 +71,10 @@ def seeded_positions(df: DataFrame, seed: int, by: Sequence[str] = (),
     if keep_start_below is not None:
         buckets = buckets.where(F.col("_boff") < keep_start_below)
     # The bucket table is small (groups x buckets); writing it once lets the
-    # join measure it without recomputing the deduplication.
+    # join measure it without counting again.
     buckets = materialize(buckets)
-    placed = lookup_join(distinct, buckets, [*by, "_b"], "inner")
+    placed = (lookup_join(rows, buckets, [*by, "_b"], "inner")
+              .groupBy(*cols, "_h", "_b", "_boff", "_group_rows").agg(F.count(F.lit(1)).alias("_copies")))
     inside = (Window.partitionBy(*by, "_b").orderBy("_h", *cols)
               .rowsBetween(Window.unboundedPreceding, -1))
     return placed.withColumn(

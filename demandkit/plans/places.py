@@ -112,19 +112,30 @@ def clean_coord_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                      "lat", "lon", "base", "source_file", "place_name", "state_name")
 
 
+def point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinate trips (``n``) per rounded pickup point (``_plat``, ``_plon``) and raw date text."""
+    return read_table(spark, data_dir, "trip_coord").groupBy(
+        tx.round_coord("lat").alias("_plat"), tx.round_coord("lon").alias("_plon"),
+        tm.date_part("date_time").alias("date")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def trips_by_place_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned coordinate trips per place, state and pickup month."""
-    df = clean_coord_feed(spark, data_dir)
-    d = tm.parse_date("date", tm.MDY)
-    return (df.where(d.isNotNull())
-            .groupBy("place_name", "state_name", F.month(d).alias("month"))
-            .agg(F.count(F.lit(1)).alias("trip_count")))
+    """Coordinate trips per place, state and pickup month.
+
+    Trips are counted per point and month first, and places join those counts.
+    """
+    month = F.month(tm.parse_date("date", tm.MDY))
+    counts = (point_counts(spark, data_dir).groupBy("_plat", "_plon", month.alias("month"))
+              .agg(F.sum("n").alias("n")).where(F.col("month").isNotNull()))
+    placed = lookup_join(counts, point_places(spark, data_dir), ["_plat", "_plon"], "left")
+    return placed.groupBy("place_name", "state_name", "month").agg(F.sum("n").alias("trip_count"))
 
 
 def distinct_trip_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct place name of the cleaned coordinate trips, with its row count."""
-    return (clean_coord_feed(spark, data_dir).groupBy("place_name")
-            .agg(F.count(F.lit(1)).alias("trip_count")))
+    counts = point_counts(spark, data_dir).groupBy("_plat", "_plon").agg(F.sum("n").alias("n"))
+    placed = lookup_join(counts, point_places(spark, data_dir), ["_plat", "_plon"], "left")
+    return placed.groupBy("place_name").agg(F.sum("n").alias("trip_count"))
 
 
 def cache_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import models as mdl
@@ -211,3 +211,18 @@ def write_submission(spark: SparkSession, data_dir: str, out_path: str,
                      seed: int = DEFAULT_SEED) -> None:
     """Write the three-column table of predicted spend for the rows to score."""
     score_purchases(spark, data_dir, seed).write.mode("errorifexists").parquet(out_path)
+
+
+def personal_offers(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For each customer to score, the k products with the highest predicted spend.
+
+    Products are those the customer has rows to score for; ties go to the smaller
+    product_id. ``bought_before`` tells whether the labelled purchases hold the pair.
+    """
+    pair = ["user_id", "product_id"]
+    best = score_purchases(spark, data_dir, seed).groupBy(*pair).agg(F.max("purchase").alias("predicted_purchase"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("predicted_purchase"), "product_id")
+    offers = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    bought = read_table(spark, data_dir, "purchase_train").select(*pair).distinct().withColumn("bought_before", F.lit(True))
+    return offers.join(bought, pair, "left").select(
+        "user_id", "rank", "product_id", "predicted_purchase", F.coalesce("bought_before", F.lit(False)).alias("bought_before"))

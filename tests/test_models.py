@@ -102,3 +102,16 @@ def test_a_level_that_only_held_out_rows_have_gets_its_column(spark, tmp_path):
     assert found["label"] == 900.0
     # an unseen customer and product get the overall mean of the training rows
     assert list(found["features"]).count(200.0) == 2
+
+
+def test_personal_offers_are_the_best_predictions(spark, sf0001, monkeypatch):
+    # Made-up predictions: a repeated pair, ties, and a customer with a single product.
+    scored = spark.createDataFrame(
+        [(1, "b", 5.0), (1, "a", 5.0), (1, "c", 9.0), (1, "c", 2.0), (1, "d", 1.0), (2, "a", 3.0)],
+        "user_id long, product_id string, purchase double")
+    monkeypatch.setattr(spend_models, "score_purchases", lambda *_: scored)
+    got = sorted(tuple(r) for r in spend_models.personal_offers(spark, sf0001, k=3).collect())
+    assert got == [(1, 1, "c", 9.0, False), (1, 2, "a", 5.0, False), (1, 3, "b", 5.0, False), (2, 1, "a", 3.0, False)]
+    old = spark.read.parquet(f"{sf0001}/purchase_train.parquet").select("user_id", "product_id").first()
+    monkeypatch.setattr(spend_models, "score_purchases", lambda *_: spark.createDataFrame([(*old, 4.0)], scored.schema))
+    assert [tuple(r) for r in spend_models.personal_offers(spark, sf0001).collect()] == [(old[0], 1, old[1], 4.0, True)]

@@ -7,7 +7,7 @@ import pytest
 from conftest import assert_same_rows
 
 MODULES = ["coord_reports", "zone_reports", "feed_checks", "purchases", "geocoding", "loading",
-           "places", "demandkit.streaming.daily_counts"]
+           "places", "unify", "demandkit.streaming.daily_counts"]
 
 
 def _cases():

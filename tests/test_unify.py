@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from demandkit.functions import temporal as tm
 from demandkit.plans import places, unify, zone_reports
 
 
@@ -20,3 +21,29 @@ def test_unified_rows_and_reports(spark, sf0001):
     for r in hourly.groupBy("place_name", "state_name").agg(F.sum("share").alias("s")).collect():
         assert r.s == pytest.approx(1.0)
     assert u.where(F.col("pickup_ts").isNotNull() & F.col("pickup_date").isNull()).count() == 0
+
+
+def test_further_feed_keeps_every_row_and_maps_columns(spark):
+    # Made-up trips of a provider with its own column names.
+    trips = spark.createDataFrame(
+        [("07/04/2014", "12:05 AM", "Done", "x"), ("07/04/2014", "12:05 AM", "Done", "x"), ("02/30/2014", "1:00 PM", None, None),
+         ("07/05/2014", "25:00", "Done", None)], "day string, clock string, outcome string, source string")
+    feed = unify.FurtherFeed("partner", trips, {"pickup_date": "day", "pickup_time": "clock", "status": "outcome"})
+    out = feed.unified()
+    assert out.columns == [n for n, _ in unify.UNIFIED_COLUMNS]
+    got = sorted((tuple(map(str, r)) for r in out.select(
+        "source", "pickup_ts", "pickup_date", "pickup_time", "status", "place_name").collect()))
+    done = ("partner", "2014-07-04 00:05:00", "2014-07-04", "00:05", "Done", "None")
+    assert got == sorted([done, done, ("partner", "None", "None", "13:00", "None", "None"),
+                          ("partner", "None", "2014-07-05", "None", "Done", "None")])
+    with pytest.raises(ValueError, match="lacks"):
+        unify.FurtherFeed("partner", trips, {"tip": "day"}).unified()
+
+
+def test_reports_by_place_count_every_trip_with_its_place(spark, odd_dir):
+    trips = places.clean_coord_feed(spark, odd_dir)
+    by_place = {r[0]: r[1] for r in trips.groupBy("place_name").count().collect()}
+    assert {r[0]: r[1] for r in places.distinct_trip_places(spark, odd_dir).collect()} == by_place
+    months = trips.withColumn("month", F.month(tm.parse_date("date", tm.MDY))).where("month IS NOT NULL")
+    want = sorted(map(tuple, months.groupBy("place_name", "state_name", "month").count().collect()), key=repr)
+    assert sorted(map(tuple, places.trips_by_place_month(spark, odd_dir).collect()), key=repr) == want
