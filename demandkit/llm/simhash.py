@@ -5,7 +5,8 @@ numpy exclusive-or and bit counts on tiles of a few thousand fingerprints. Two f
 keep most tiles apart without losing a link. Fingerprints within the radius have
 population counts that differ by no more than the radius. And of radius + 1 bands of
 their bits, at least one is equal. So only fingerprints that share a band, and lie in
-the same or neighbouring ranges of population counts, meet in a tile pair.
+the same or neighbouring ranges of population counts, meet in a tile pair. Where very
+many meet, they are dealt into parts, and each pair of parts is compared in a task of its own.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
 TILE = 2048
+#: Fingerprints that meet in one comparison, about; more are split into parts that meet two at a time.
+PART = 1 << 16
 
 
 def _fingerprint(text: str | None, words: int) -> int:
@@ -91,21 +94,29 @@ def _forest(inner: np.ndarray, guests: np.ndarray, radius: int) -> tuple[np.ndar
     tiles = ((x, y + shift) for other, shift in ((fps[:outer], 0), (fps[outer:], outer))
              for x, y in _tile_links(fps[:outer], other, radius))
     for x, y in tiles:
-        fresh = lead[x] != lead[y]
-        for i, j in zip(x[fresh].tolist(), y[fresh].tolist()):
-            a, b = root(i), root(j)
-            if a != b:
-                lead[max(a, b)] = min(a, b)
-                left.append(i)
-                right.append(j)
+        while (fresh := lead[x] != lead[y]).any():
+            x, y = x[fresh], y[fresh]
+            # one link for each y joins most of what the tile links, so few go through the loop
+            chosen = np.full(len(fps), -1)
+            chosen[y] = np.arange(len(y))
+            chosen = chosen[chosen >= 0]
+            for i, j in zip(x[chosen].tolist(), y[chosen].tolist()):
+                a, b = root(i), root(j)
+                if a != b:
+                    lead[max(a, b)] = min(a, b)
+                    left.append(i)
+                    right.append(j)
+            while (lead[lead] != lead).any():
+                lead[:] = lead[lead]
     return fps[left], fps[right]
 
 
-def near_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
+def near_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE, part: int = PART) -> DataFrame:
     """Links (left, right) that connect all distinct longs `fp` within radius bits of each other.
 
     Links that follow from others of the same band are left out, so a large group of
-    near copies gives about as many links as it has fingerprints.
+    near copies gives about as many links as it has fingerprints. No task holds more
+    than about twice `part` fingerprints at a time, whatever the size of such a group.
     """
     bands, width = radius + 1, -(-64 // (radius + 1))
     ones = F.bit_count("fp")
@@ -126,10 +137,17 @@ def near_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame
         F.struct(F.col("cell"), F.lit(True).alias("home")),
         F.struct((F.col("cell") - 1).alias("cell"), F.lit(False).alias("home")))).alias("at")).select(
         "fp", "band", "bits", "at.*")
-    # what meets are distinct fingerprints that agree in a whole band, 8 bytes each
-    groups = met.groupBy("band", "bits", "cell").agg(
+    key = ["band", "bits", "cell"]
+    large = saved(met.groupBy(*key).count().where(F.col("count") > part)
+                  .select(*key, F.ceil(F.col("count") / part).alias("parts")), "large-groups")
+    own = F.pmod(F.xxhash64("fp"), F.coalesce("parts", F.lit(1)))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1),
+                        lambda k: F.struct(F.least(own, k).alias("a"), F.greatest(own, k).alias("b")))
+    # the struct makes Spark spread the pairs of a large group over all tasks
+    groups = (met.join(large, key, "left").select("fp", "home", *key, F.explode(pairs).alias("pair"))
+              .groupBy(F.struct(*key, "pair").alias("meeting")).agg(
         F.collect_list(F.when(F.col("home"), F.col("fp"))).alias("inner"),
-        F.collect_list(F.when(~F.col("home"), F.col("fp"))).alias("guests"))
+        F.collect_list(F.when(~F.col("home"), F.col("fp"))).alias("guests")))
     shared = groups.where((F.size("inner") > 0) & (F.size("inner") + F.size("guests") > 1))
     return shared.select(F.inline(compare("inner", "guests")))
 

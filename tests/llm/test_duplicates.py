@@ -39,12 +39,13 @@ def test_near_links_and_components_match_all_pairs(spark):
     flips = np.uint64(1) << rng.integers(0, 64, (40, 12, 3), dtype=np.uint64)
     fps = np.unique(np.concatenate([base, *(base ^ np.bitwise_xor.reduce(flips[:, k], 1) for k in range(12)), [np.uint64(0)]]))
     table = spark.createDataFrame([(int(x),) for x in fps.view(np.int64)], "fp long")
-    roots = {r.node: r.root for r in components.connected(simhash.near_links(table, 3)).collect()}
     group, near = np.arange(len(fps)), np.bitwise_count(fps[:, None] ^ fps) <= 3
     while (least := np.where(near, group, len(fps)).min(1)).tolist() != group.tolist():
         group = least
-    found = [roots.get(x, x) for x in fps.view(np.int64).tolist()]
-    assert len({*zip(found, group.tolist())}) == len(set(found)) == len(set(group.tolist()))
+    for part in (simhash.PART, 5):  # in one piece, and with groups split into parts
+        roots = {r.node: r.root for r in components.connected(simhash.near_links(table, 3, part)).collect()}
+        found = [roots.get(x, x) for x in fps.view(np.int64).tolist()]
+        assert len({*zip(found, group.tolist())}) == len(set(found)) == len(set(group.tolist()))
 
 
 def test_long_chains_are_one_component(spark):
