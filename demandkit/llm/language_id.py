@@ -48,12 +48,14 @@ def sample_texts(labelled: DataFrame, want_bytes: int = DICTIONARY_BYTES) -> Dat
 
 
 def build_dictionaries(labelled: DataFrame, want_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """One dictionary of whole sample texts for each value of lang; empty without labelled rows."""
+    """One dictionary of different whole sample texts for each value of lang; empty without labelled rows."""
     found: dict[str, bytes] = {}
+    seen: set[tuple[str, bytes]] = set()
     for row in sorted(sample_texts(labelled, want_bytes).collect(), key=lambda r: (r["lang"], r["place"], r["text"])):
         held, text = found.get(row["lang"], b""), _words(row["text"]).encode()
-        if len(held) + len(text) < want_bytes:
+        if len(held) + len(text) < want_bytes and (row["lang"], text) not in seen:
             found[row["lang"]] = held + text + b"\n"
+            seen.add((row["lang"], text))
     return found
 
 
