@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandkit.llm.tokenizing import process_wide
+
 #: How byte-level tokenizers split a text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Between these places words can't reach across, so texts are first cut there and each part is looked up.
 _PARTS = re.compile(r"(?<=\S)(?= \S)")
-#: Parts remembered by one task before it starts afresh, which bounds its memory.
+#: When a worker process remembers more parts than this, it forgets all but those of the current texts.
 KNOWN_PARTS = 400_000
 #: Symbols merged at once, at most (a longer word is taken alone).
 BATCH_SYMBOLS = 4_000_000
@@ -113,10 +115,11 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self.known) > KNOWN_PARTS:
-            self.known.clear()
         split = [_PARTS.split(t) for t in texts]
-        self._learn(list(set().union(*split) - self.known.keys()))
+        parts = set().union(*split)
+        if len(self.known) > KNOWN_PARTS:
+            self.known = {p: self.known[p] for p in parts if p in self.known}
+        self._learn(list(parts - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, s)) for s in split]
 
     def decode(self, ids: bytes) -> str:
@@ -139,7 +142,7 @@ def encode_decode(text: Column, tokenizer: str, digests: bool = False) -> Column
 
     @F.arrow_udf(schema)
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(tokenizer)
+        pairs = process_wide(BytePairs, tokenizer)
         digest = lambda raw: hashlib.sha256(raw).hexdigest()
         for batch in batches:
             found = []
