@@ -37,13 +37,16 @@ def _check_apart(data_dir: str, out_dir: str) -> None:
 def write_cleaned_feeds(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the four cleaned feeds, the rows cleaning drops, and the unified table."""
     _check_apart(data_dir, out_dir)
+    # kept and dropped rows come from one place extraction for each feed
+    by_address = materialize(places.address_places(spark, data_dir))
+    by_dispatch = materialize(places.dispatch_places(spark, data_dir))
     tables = {
         "clean_coord_feed": places.clean_coord_feed(spark, data_dir),
         "clean_zone_feed": zone_reports.clean_zone_feed(spark, data_dir),
-        "clean_address_feed": places.clean_address_feed(spark, data_dir),
-        "clean_dispatch_feed": places.clean_dispatch_feed(spark, data_dir),
-        "unplaced_address_rows": places.unplaced_address_rows(spark, data_dir),
-        "unplaced_dispatch_rows": places.unplaced_dispatch_rows(spark, data_dir),
+        "clean_address_feed": places.clean_address_feed(spark, data_dir, by_address),
+        "clean_dispatch_feed": places.clean_dispatch_feed(spark, data_dir, by_dispatch),
+        "unplaced_address_rows": places.unplaced_address_rows(spark, data_dir, by_address),
+        "unplaced_dispatch_rows": places.unplaced_dispatch_rows(spark, data_dir, by_dispatch),
         "clean_address_cache": places.clean_address_cache_places(spark, data_dir),
     }
     for name, df in tables.items():

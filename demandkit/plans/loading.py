@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import temporal as tm
-from ..sources.feed_files import load_feed_folder
-from ..sources.tables import TRIP_COORD, TRIP_ZONE, read_table
+from ..sources.feed_files import load_feed_folder, read_feed_folder_report
+from ..sources.tables import SCHEMAS, TRIP_COORD, TRIP_FEEDS, TRIP_ZONE, read_table
 from . import zone_reports
 
 
@@ -67,3 +67,25 @@ def load_zone_files(spark: SparkSession, folder: str, target: str, checkpoint: s
 
 
 load_zone_feed = zone_reports.load_zone_feed
+
+
+def mixed_feed_schema(further: tuple[str, ...] = ("vendor",)) -> T.StructType:
+    """The columns of all trip feeds, after source_file and further text columns."""
+    columns = {name: T.StringType() for name in ("source_file", *further)}
+    columns |= {f.name: f.dataType for feed in TRIP_FEEDS for f in SCHEMAS[feed].fields}
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+def load_mixed_files(spark: SparkSession, folder: str, report_path: str,
+                     further: tuple[str, ...] = ("vendor",)) -> DataFrame:
+    """Every row of a folder of trip files of any layout, with columns matched by header name.
+
+    Empty texts become null; all other values stay as delivered. Files that hold no
+    header or no lines give no rows; the report written to report_path names them
+    with the reason, and counts the rows of all others.
+    """
+    schema = mixed_feed_schema(further)
+    rows, report = read_feed_folder_report(spark, folder, schema, file_col="delivered_file")
+    report.write.mode("errorifexists").parquet(report_path)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in texts else c for c in schema.names])

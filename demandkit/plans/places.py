@@ -35,15 +35,15 @@ def extract_address_place_state(spark: SparkSession, data_dir: str) -> DataFrame
                                vocabulary(spark, data_dir))
 
 
-def unplaced_address_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def unplaced_address_rows(spark: SparkSession, data_dir: str, placed: DataFrame | None = None) -> DataFrame:
     """Address-feed rows whose address yields no place: the rows cleaning drops."""
-    return (address_places(spark, data_dir).where(F.col("place_name") == "")
+    return ((placed if placed is not None else address_places(spark, data_dir)).where(F.col("place_name") == "")
             .select("date", "time", "pick_up_address", "source_file"))
 
 
-def clean_address_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_address_feed(spark: SparkSession, data_dir: str, placed: DataFrame | None = None) -> DataFrame:
     """Address-feed trips that resolve to a place, with 24-hour HH:mm times."""
-    return (address_places(spark, data_dir).where(F.col("place_name") != "")
+    return ((placed if placed is not None else address_places(spark, data_dir)).where(F.col("place_name") != "")
             .select("date", tm.clock12_hhmm("time").alias("time"), "place_name",
                     "state_name", "source_file"))
 
@@ -55,16 +55,16 @@ def dispatch_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_place_state(df, "pickup_address", vocabulary(spark, data_dir))
 
 
-def clean_dispatch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_dispatch_feed(spark: SparkSession, data_dir: str, placed: DataFrame | None = None) -> DataFrame:
     """Dispatch trips that resolve to a place: unpadded M/d/yyyy dates, HH:mm times."""
-    return (dispatch_places(spark, data_dir).where(F.col("place_name") != "")
+    return ((placed if placed is not None else dispatch_places(spark, data_dir)).where(F.col("place_name") != "")
             .select(tm.unpadded_mdy("date").alias("date"), tm.clock12_hhmm("time").alias("time"),
                     "status", "place_name", "state_name", "source_file"))
 
 
-def unplaced_dispatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def unplaced_dispatch_rows(spark: SparkSession, data_dir: str, placed: DataFrame | None = None) -> DataFrame:
     """Dispatch rows whose repaired address yields no place: the rows cleaning drops."""
-    return (dispatch_places(spark, data_dir).where(F.col("place_name") == "")
+    return ((placed if placed is not None else dispatch_places(spark, data_dir)).where(F.col("place_name") == "")
             .drop("place_name", "state_name"))
 
 

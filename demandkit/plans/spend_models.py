@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from ..operators import models as mdl
 from ..operators import profiling as prof
 from ..operators.features import (FEATURE_COLUMNS, TargetMeans, encode_purchases,
                                   feature_columns, learn_levels)
-from ..operators.ordering import split_rows
+from ..operators.ordering import shuffle_rows, split_rows
 from ..session import materialize
 from ..sources.tables import read_table, table_version
 from .sampling import DEFAULT_SEED
@@ -162,6 +163,36 @@ def holdout_rmse_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err)).alias("rmse")))
 
 
+def spend_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How much the ensemble's hold-out error grows when one feature's values are dealt out anew.
+
+    Every hold-out row is paired with a random one, each used once. For each feature
+    the row is scored with its partner's value of that feature and its own other values.
+    """
+    run = validation_run(spark, data_dir, seed)
+    rows = run.holdout.select("label", F.array(*FEATURE_COLUMNS).alias("own"))
+    partners = shuffle_rows(rows.select(F.col("own").alias("other")), seed + 1)
+    # 0 leaves the row as it is, k takes feature k from the partner
+    trials = shuffle_rows(rows, seed).join(partners, "row_idx").withColumn(
+        "taken", F.explode(F.sequence(F.lit(0), F.lit(len(FEATURE_COLUMNS)))))
+    mixed = F.transform("own", lambda v, k: F.when(k + 1 == F.col("taken"), F.get("other", k)).otherwise(v))
+    scored = trials.select("label", "taken", array_to_vector(mixed).alias("features"))
+    for m, col in PREDICTION_COLUMNS.items():
+        scored = mdl.predict_rounds(run.models[m], scored, run.best_rounds[m], col)
+    scored = ensemble_mean(scored, list(PREDICTION_COLUMNS.values()), "predicted")
+    # summed as decimals, so that the order of the rows can't change the result
+    error = F.pow(F.col("label") - F.col("predicted"), 2).cast("decimal(28,6)")
+    by_trial = scored.groupBy("taken").agg(F.sqrt(F.sum(error).cast("double") / F.count(F.lit(1))).alias("shuffled_rmse"))
+    # one row for each feature from here on
+    names = F.array(*map(F.lit, FEATURE_COLUMNS))
+    importance = F.col("shuffled_rmse") - F.col("base_rmse")
+    whole = Window.partitionBy(F.lit(0))
+    return (by_trial.withColumn("base_rmse", F.max(F.when(F.col("taken") == 0, F.col("shuffled_rmse"))).over(whole))
+            .where("taken > 0")
+            .select(F.get(names, F.col("taken") - 1).alias("feature"), "base_rmse", "shuffled_rmse", importance.alias("importance"))
+            .withColumn("rank", F.row_number().over(whole.orderBy(F.desc("importance"), "feature"))))
+
+
 def prediction_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Actual and ensemble-predicted hold-out spend over ten equal-width bins each."""
     scored = ensemble_mean_predictions(spark, data_dir)
@@ -174,9 +205,10 @@ def prediction_histogram(spark: SparkSession, data_dir: str, bins: int = 10) ->
 def run_validation(spark: SparkSession, data_dir: str, out_dir: str,
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Profile the labelled rows, validate the ensemble, write the scored hold-out
-    rows and the RMSE report.
+    rows, the fitted models with their stopping rounds, and the RMSE report.
 
-    Returns the RMSE report (per model and for the ensemble).
+    Returns the RMSE report (per model and for the ensemble). Each model is saved
+    with all its trees below ``models/<number>``.
     """
     labelled = read_table(spark, data_dir, "purchase_train")
     prof.describe(labelled, [f.name for f in labelled.schema.fields
@@ -186,6 +218,10 @@ def run_validation(spark: SparkSession, data_dir: str, out_dir: str,
         f"{out_dir.rstrip('/')}/profile_columns")
     scored = ensemble_mean_predictions(spark, data_dir, seed)
     scored.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/scored_holdout")
+    run = validation_run(spark, data_dir, seed)
+    for m, model in run.models.items():
+        model.save(f"{out_dir.rstrip('/')}/models/{m}")
+    run.stopping.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/early_stopping")
     cols = {str(m): c for m, c in PREDICTION_COLUMNS.items()}
     cols["avg"] = "purchase_predicted_avg"
     report = mdl.rmse_table(scored, "purchase", cols)

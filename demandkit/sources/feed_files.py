@@ -16,6 +16,9 @@ loaded, so a rerun or a restart after a stop loads each file exactly once.
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,19 +121,24 @@ def read_feed_folder_report(spark: SparkSession, folder: str, schema: T.StructTy
     """(rows, report): rows of every readable file, and one report row per file.
 
     A file without a header line cannot be aligned and contributes no rows; the
-    report names it (``has_header`` false) instead of failing the whole read.
-    ``lines`` counts a file's lines other than headers and ``rows_loaded``
-    those that were aligned.
+    report names it (``has_header`` false) with the ``reason`` instead of failing the
+    whole read, and likewise a file without any line. ``lines`` counts a file's lines
+    other than headers and ``rows_loaded`` those that were aligned.
     """
     raw = read_raw_lines(spark, folder, header_width(spark, folder, glob), glob, exclude)
     headers = file_headers(raw, schema)
     rows = _place(raw, headers, schema)
     loaded = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    report = (raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_all"))
-              .join(headers.select("_file", "_named"), "_file").join(loaded, "_file", "left")
-              .withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)))
-              .select(F.col("_file").alias(file_col), F.when(F.col("_named"), F.col("rows_loaded")).otherwise(F.col("_all")).alias("lines"),
-                      "rows_loaded", F.col("_named").alias("has_header")))
+    # scans pass over empty files, so their names come from the folder's listing
+    names = {unquote(path.rsplit("/", 1)[1]) for path in raw.inputFiles()} - set(exclude)
+    listed = spark.createDataFrame([(n,) for n in names if fnmatch(n, glob)], "_file string")
+    found = (raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_all")).join(listed, "_file", "full")
+             .join(headers.select("_file", "_named"), "_file", "left").join(loaded, "_file", "left"))
+    named, n = F.coalesce("_named", F.lit(False)), F.coalesce("rows_loaded", F.lit(0))
+    report = found.select(
+        F.col("_file").alias(file_col), F.when(named, n).otherwise(F.coalesce("_all", F.lit(0))).alias("lines"),
+        n.alias("rows_loaded"), named.alias("has_header"),
+        F.when(F.col("_all").isNull(), "no lines").when(~named, "no header line").alias("reason"))
     return rows.withColumnRenamed("_file", file_col), report
 
 

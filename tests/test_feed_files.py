@@ -123,3 +123,19 @@ def test_a_file_without_a_header_stops_the_load(spark, tmp_path):
     _write(os.path.join(folder, "bare.csv"), ["8/1/2014 1:00:00", "1", "2", "B8"], [["8/1/2014 2:00:00", "1", "2", "B8"]])
     with pytest.raises(ValueError, match="bare.csv"):
         read_feed_folder(spark, folder, SCHEMA)
+
+
+def test_mixed_layouts_load_into_one_table(spark, tmp_path):
+    from demandkit.plans.loading import load_mixed_files
+    d = tmp_path / "mixed"
+    d.mkdir()
+    _write(d / "a.csv", ["vendor", "base", "lat", "source_file"], [["V", " b1", "1.5", "a"], ["V", " b1", "1.5", "a"]])
+    _write(d / "b.csv", ["location_id", "source_file", "pickup_date"], [["7", "b", "NA"], ["", "b", ""]])
+    _write(d / "bare.csv", ["1", "2"], [["3", "4"]])
+    (d / "empty.csv").write_text("")
+    rows = load_mixed_files(spark, str(d), str(tmp_path / "report"))
+    got = [(r.source_file, r.vendor, r.base, r.lat, r.location_id, r.pickup_date, r.status) for r in rows.collect()]
+    assert sorted(got, key=repr) == sorted([("a", "V", " b1", 1.5, None, None, None)] * 2 + [
+        ("b", None, None, None, 7, "NA", None), ("b", None, None, None, None, None, None)], key=repr)
+    report = {r.delivered_file: (r.rows_loaded, r.reason) for r in spark.read.parquet(str(tmp_path / "report")).collect()}
+    assert report == {"a.csv": (2, None), "b.csv": (2, None), "bare.csv": (0, "no header line"), "empty.csv": (0, "no lines")}

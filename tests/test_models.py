@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from demandkit.operators import models as mdl
@@ -115,3 +116,23 @@ def test_personal_offers_are_the_best_predictions(spark, sf0001, monkeypatch):
     old = spark.read.parquet(f"{sf0001}/purchase_train.parquet").select("user_id", "product_id").first()
     monkeypatch.setattr(spend_models, "score_purchases", lambda *_: spark.createDataFrame([(*old, 4.0)], scored.schema))
     assert [tuple(r) for r in spend_models.personal_offers(spark, sf0001).collect()] == [(old[0], 1, old[1], 4.0, True)]
+
+
+def test_feature_importance(spark, sf0001, small_run):
+    found = spend_models.spend_feature_importance(spark, sf0001).orderBy("rank").collect()
+    assert sorted(r.feature for r in found) == sorted(spend_models.FEATURE_COLUMNS)
+    assert [r.rank for r in found] == list(range(1, 14))
+    rmse = {r.model: r.rmse for r in spend_models.prediction_rmse(spark, sf0001).collect()}
+    assert all(r.base_rmse == pytest.approx(rmse["avg"]) for r in found)
+    assert found[0].importance > 0 and found[0].feature in ("user_avg_purchase", "product_avg_purchase")
+    values = small_run.holdout.agg(*[F.count_distinct(c).alias(c) for c in spend_models.FEATURE_COLUMNS]).first()
+    assert all(r.importance == 0 for r in found if values[r.feature] == 1)
+
+
+def test_validation_writes_its_models(spark, sf0001, small_run, tmp_out):
+    spend_models.run_validation(spark, sf0001, f"{tmp_out}/run")
+    held = small_run.holdout.select("features")
+    for number, model in small_run.models.items():
+        loaded = GBTRegressionModel.load(f"{tmp_out}/run/models/{number}")
+        assert loaded.transform(held).collect() == model.transform(held).collect()
+    assert spark.read.parquet(f"{tmp_out}/run/early_stopping").count() == 3
