@@ -21,8 +21,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is clear."""
+    """Documents whose language is clear; all of them if none is labelled with its language."""
     dictionaries = language_id.build_dictionaries(docs)
+    if not dictionaries:
+        return docs
     return docs.where(language_id.identify(F.col("text"), dictionaries)["accepted"])
 
 

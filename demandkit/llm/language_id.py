@@ -33,22 +33,26 @@ RESULT = T.StructType([T.StructField("lang", T.StringType()), T.StructField("sco
 
 
 def sample_texts(labelled: DataFrame, want_bytes: int = DICTIONARY_BYTES) -> DataFrame:
-    """Sample rows (text, lang) of each language, chosen by a hash of doc_id.
+    """Sample rows (lang, place, text) of each language, chosen by a hash of doc_id and text.
 
     About four dictionaries' worth of text is taken from each language, whatever the
-    size of the table. Rows with no text or language, and texts of over a tenth of a
-    dictionary, are not used.
+    size of the table. Texts of over a tenth of a dictionary are cut into pieces of at
+    most that size, so that none fills a dictionary alone. Rows with no text or language
+    are not used.
     """
-    usable = labelled.where("lang IS NOT NULL AND length(text) > 0").where(
-        F.octet_length("text") <= want_bytes // 10)
+    most = want_bytes // 10
+    # a character has up to four bytes
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{most // 4}}}"), F.lit(0))
+    usable = labelled.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang", F.explode(
+        F.when(F.octet_length("text") <= most, F.array("text")).otherwise(pieces)).alias("text"))
     sizes = usable.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     return (usable.select("lang", "text", place.alias("place")).join(F.broadcast(sizes), "lang")
             .where(F.col("place") * F.col("size") <= 4 * want_bytes).select("lang", "place", "text"))
 
 
 def build_dictionaries(labelled: DataFrame, want_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """One dictionary of different whole sample texts for each value of lang; empty without labelled rows."""
+    """One dictionary of different sample texts for each value of lang; empty without labelled rows."""
     found: dict[str, bytes] = {}
     seen: set[tuple[str, bytes]] = set()
     for row in sorted(sample_texts(labelled, want_bytes).collect(), key=lambda r: (r["lang"], r["place"], r["text"])):

@@ -89,3 +89,10 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, odd_dir):
             assert left.columns == columns and 0 < left.count() <= before, name
             before, docs = left.count(), left
     assert left.select("doc_id").distinct().count() == before
+
+
+def test_pipeline_keeps_documents_without_language_labels(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some words", None), (2, "more words", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_clear_language(spark, docs, "").count() == 2

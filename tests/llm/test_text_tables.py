@@ -78,6 +78,18 @@ def test_languages_are_told_apart(spark):
     assert {r.r.lang for r in odd_docs(spark).select(language_id.identify(F.col("text"), {}).alias("r")).collect()} == {"und"}
 
 
+def test_long_texts_fill_dictionaries(spark):
+    # two made-up languages whose only labelled texts are longer than a dictionary
+    words = {"aa": "kolo tami resu pilo varo", "bb": "wexth ghyr stroh njeld quaft"}
+    rng = random.Random(6)
+    text = lambda lang: " ".join("".join(rng.sample(words[lang].split(), 2)) for _ in range(3000))
+    docs = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 2)], "doc_id long, text string, lang string")
+    dictionaries = language_id.build_dictionaries(docs, 20_000)
+    assert {lang: len(held) > 10_000 for lang, held in dictionaries.items()} == {"aa": True, "bb": True}
+    found = docs.select("lang", language_id.identify(F.col("text"), dictionaries).alias("r")).collect()
+    assert all(r.r.lang == r.lang and r.r.accepted for r in found)
+
+
 @pytest.fixture(scope="module")
 def byte_tokenizer():
     from tokenizers import Tokenizer
