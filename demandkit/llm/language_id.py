@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,22 +33,25 @@ RESULT = T.StructType([T.StructField("lang", T.StringType()), T.StructField("sco
 
 
 def sample_texts(labelled: DataFrame, want_bytes: int = DICTIONARY_BYTES) -> DataFrame:
-    """Sample rows (lang, place, text) of each language, chosen by a hash of doc_id and text.
+    """Sample rows (lang, place, text) of each language, chosen by a hash of the text.
 
-    About four dictionaries' worth of text is taken from each language, whatever the
-    size of the table. Texts of over a tenth of a dictionary are cut into pieces of at
-    most that size, so that none fills a dictionary alone. Rows with no text or language
-    are not used.
+    Up to four dictionaries' worth of different texts is taken from each language,
+    whatever the size of the table and however often a text or doc_id repeats. Texts of
+    over a tenth of a dictionary are cut into pieces of at most that size, so that none
+    fills a dictionary alone. Rows with no text or language are not used.
     """
-    most = want_bytes // 10
+    most, room = want_bytes // 10, 4 * want_bytes
     # a character has up to four bytes
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{most // 4}}}"), F.lit(0))
-    usable = labelled.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang", F.explode(
+    usable = labelled.where("lang IS NOT NULL AND length(text) > 0").select("lang", F.explode(
         F.when(F.octet_length("text") <= most, F.array("text")).otherwise(pieces)).alias("text"))
-    sizes = usable.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    return (usable.select("lang", "text", place.alias("place")).join(F.broadcast(sizes), "lang")
-            .where(F.col("place") * F.col("size") <= 4 * want_bytes).select("lang", "place", "text"))
+    sizes = (usable.groupBy("lang", F.xxhash64("text").alias("key")).agg(F.max(F.octet_length("text")).alias("size"))
+             .groupBy("lang").agg(F.sum("size").alias("size")))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    likely = (usable.select("lang", "text", place.alias("place")).join(F.broadcast(sizes), "lang")
+              .where(F.col("place") * F.col("size") <= room).select("lang", "place", "text").distinct())
+    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("lang").orderBy("place", "text"))
+    return likely.withColumn("so_far", so_far).where(F.col("so_far") <= room).drop("so_far")
 
 
 def build_dictionaries(labelled: DataFrame, want_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:

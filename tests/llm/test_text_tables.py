@@ -90,6 +90,14 @@ def test_long_texts_fill_dictionaries(spark):
     assert all(r.r.lang == r.lang and r.r.accepted for r in found)
 
 
+def test_language_sample_is_bounded_without_ids(spark):
+    # made-up texts without ids, one of them repeated most of the time
+    docs = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("aa").alias("lang"), F.when(
+        F.col("id") % 4 > 0, F.lit("again " * 20)).otherwise(F.repeat(F.sha2(F.col("id").cast("string"), 256), 2)).alias("text"))
+    texts = [r.text for r in language_id.sample_texts(docs, 5_000).collect()]
+    assert 10_000 < sum(map(len, texts)) <= 20_000 and len(set(texts)) == len(texts)
+
+
 @pytest.fixture(scope="module")
 def byte_tokenizer():
     from tokenizers import Tokenizer
