@@ -19,8 +19,8 @@ from demandkit.llm.storage import saved
 HOST_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
               ("com/fr/", "allow"), ("com/de/", "block"))
 MIN_CONFIDENCE = 0.8
-#: Share of the labelled pages, and number of them, that a mined rule must fit at least.
-MIN_SUPPORT, MIN_PAGES = 0.001, 20
+#: Number of bad pages that a mined rule must fit at least, whatever the number of labelled pages.
+MIN_PAGES = 20
 BAD = "label:bad"
 
 
@@ -58,7 +58,7 @@ def url_tokens(url: Column) -> Column:
         named("query:", F.transform(F.split(query, "&"), lambda p: F.substring_index(p, "=", 1)))))
 
 
-def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_support: float = MIN_SUPPORT,
+def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE,
                min_pages: int = MIN_PAGES) -> DataFrame:
     """Columns rule_id, tokens, confidence, support and rarest, mined from labelled pages (url, bad).
 
@@ -70,7 +70,8 @@ def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_
     if pages < min_pages:
         return labelled.sparkSession.createDataFrame(
             [], "rule_id long, tokens array<string>, confidence double, support double, rarest string")
-    support = max(min_support, min_pages / pages)
+    # FP-growth rounds the number of pages up; half a page less keeps min_pages exact
+    support = (min_pages - 0.5) / pages
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
         F.monotonically_increasing_id().alias("rule_id"), F.col("antecedent").alias("tokens"), "confidence", "support")

@@ -224,3 +224,13 @@ def test_mined_url_rules_block_bad_combinations(spark):
     pages = spark.createDataFrame([(1, url(99, "shop", "promo")), (2, url(99, "shop", "page")), (3, url(99, "news", "promo"))],
                                   "page_id long, url string")
     assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages, labelled).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_twenty_bad_pages_are_enough_in_a_large_table(spark):
+    # invented hosts: one small site is bad, all other pages are good
+    good = spark.range(45_000).select(F.format_string("http://news.net/p%d", "id").alias("url"), F.lit(False).alias("bad"))
+    bad = spark.range(20).select(F.format_string("http://shop.biz/p%d", "id").alias("url"), F.lit(True).alias("bad"))
+    few = spark.range(19).select(F.format_string("http://few.info/p%d", "id").alias("url"), F.lit(True).alias("bad"))
+    pages = spark.createDataFrame([(1, "http://shop.biz/new"), (2, "http://news.net/new"), (3, "http://few.info/new")], "page_id long, url string")
+    found = url_rules.judge_urls(pages, good.union(bad).union(few)).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "allow"}
