@@ -13,7 +13,7 @@ ever did not, the blocks would be sorted again by other keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandkit.llm.storage import saved
@@ -40,10 +40,16 @@ def _key(block: Column, seed: int, bits: int) -> Column:
                       for i, n in enumerate("xy")))
 
 
-def _named(distinct: DataFrame, level: int) -> DataFrame:
-    """Give each row an integer that no other row has on this or another level. Saved, as a rerun may number anew."""
-    name = F.shiftleft(F.monotonically_increasing_id(), 6) + level
-    return saved(distinct.withColumn("name", name), "names")
+def _named(distinct: DataFrame, level: int, *by: str) -> DataFrame:
+    """Give each row an integer that no other row has on this or another level: its place in the order of the columns `by`."""
+    # the upper bits of `at` number the sorted partitions, the lower 33 the rows within each
+    ordered = saved(distinct.orderBy(*by).withColumn("at", F.monotonically_increasing_id()), "sorted")
+    part = F.shiftright("at", 33)
+    counts = ordered.groupBy(part.alias("part")).count()
+    earlier = counts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("earlier"))
+    place = F.col("earlier") + F.col("at").bitwiseAND((1 << 33) - 1)
+    return (ordered.join(F.broadcast(earlier), part == F.col("part"))
+            .select(*distinct.columns, (F.shiftleft(place, 6) + level).alias("name")))
 
 
 def name_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -60,15 +66,16 @@ def name_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         blocks = texts.select(F.explode(_blocks(F.col("text"), block_bytes)).alias("block"))
         contents = (blocks.groupBy(_key(F.col("block"), seed, key_bits).alias("key"))
                     .agg(F.min("block").alias("least"), F.max("block").alias("most")))
-        names = _named(contents.select("key", (F.col("least") != F.col("most")).alias("mixed")), 0)
-        if names.where("mixed").isEmpty():
+        keys = saved(contents.select("key", (F.col("least") != F.col("most")).alias("mixed")), "keys")
+        if keys.where("mixed").isEmpty():
             break
         seed, key_bits = seed + 2, 64
+    names = _named(keys.select("key"), 0, "key")
     rows = saved(texts.select(
         F.monotonically_increasing_id().alias("row"), "id", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
         F.transform(_blocks(F.col("text"), block_bytes), lambda b: _key(b, seed, key_bits)).alias("keys")), "rows")
     parts = rows.select("row", F.posexplode("keys").alias("place", "key"), F.size("keys").alias("left"))
-    parts = saved(parts.join(names.select("key", "name"), "key").select("row", "place", "left", "name"), "parts")
+    parts = saved(parts.join(names, "key").select("row", "place", "left", "name"), "parts")
     done = parts.where("left = 1").select("row", "name")
     level = 1
     while not (parts := parts.where("left > 1")).isEmpty():
@@ -76,7 +83,7 @@ def name_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         pairs = parts.groupBy("row", F.expr("place div 2").alias("place"), F.ceil(F.col("left") / 2).alias("left")).agg(
             side(0).alias("a"), F.coalesce(side(1), F.lit(-1)).alias("b"))
         pairs = saved(pairs, "pairs")
-        names = _named(pairs.select("a", "b").distinct(), level)
+        names = _named(saved(pairs.select("a", "b").distinct(), "distinct-pairs"), level, "a", "b")
         parts = saved(pairs.join(names, ["a", "b"]).select("row", "place", "left", "name"), "parts")
         done = done.union(parts.where("left = 1").select("row", "name"))
         level += 1

@@ -1,5 +1,6 @@
 """Operators that compare texts with each other, on small rows made up for these tests."""
 
+import itertools
 import random
 
 import numpy as np
@@ -33,6 +34,15 @@ def test_equal_texts_share_one_name(spark):
     assert exact_dedup.drop_duplicates(docs.where("false")).count() == 0
 
 
+def test_names_follow_the_sorted_order_of_blocks(spark):
+    texts = [("".join(p),) for p in itertools.product("abc", repeat=5)] * 2
+    docs = spark.createDataFrame([(i, t) for i, (t,) in enumerate(texts)], "doc_id long, text string")
+    names = [{r.id: r.name for r in exact_dedup.name_texts(docs.repartition(n), block_bytes=2).collect()} for n in (1, 7)]
+    assert names[0] == names[1] and len(set(names[0].values())) == 243
+    sorted_names = exact_dedup._named(spark.range(1000).repartition(5), 3, "id").collect()
+    assert all(r.name == r.id * 64 + 3 for r in sorted_names) and len(sorted_names) == 1000
+
+
 def test_near_links_and_components_match_all_pairs(spark):
     rng = np.random.default_rng(8)
     base = rng.integers(0, 2**63, 40, dtype=np.uint64)
