@@ -107,7 +107,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[tuple[str, st
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every page's URL; pages labelled toxic or of low quality are the bad examples."""
+    """The verdict on every page's URL; pages whose number is labelled toxic or of low quality are the bad examples."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     bad = ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
