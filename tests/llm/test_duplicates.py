@@ -106,3 +106,14 @@ def test_pipeline_keeps_documents_without_language_labels(spark):
 
     docs = spark.createDataFrame([(1, "some words", None), (2, "more words", None)], "doc_id long, text string, lang string")
     assert corpus_pipeline.keep_clear_language(spark, docs, "").count() == 2
+
+
+def test_pipeline_keeps_one_near_copy_whatever_the_ids(spark):
+    import corpus_pipeline
+
+    long, other, third = (" ".join(f"{w}{i}" for i in range(400)) for w in "abc")
+    rows = [(1, long), (1, long + " end"), (2, long + " END"), (None, long), (None, other), (None, other + " end"), (None, third), (7, third + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text[0]) for r in left.collect()) == [("1", "a"), ("7", "c"), ("None", "b")]
