@@ -7,6 +7,7 @@ words recur, most of them are looked up.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 from array import array
@@ -20,11 +21,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: When more words than this are remembered, all but those of the current texts are forgotten.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 #: Latin letters, then ASCII marks other than the apostrophe. The tokenizers split such a word just there
-#: and nowhere else, so each part can go straight to the model.
+#: and nowhere else, so each part can go straight to the model, and the letters only once.
 _PLAIN = re.compile(rf"([A-Za-z{_ACCENTED}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
@@ -32,6 +33,8 @@ class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, exactly as the tokenizer does on the whole text."""
 
     def __init__(self, path: str):
+        # Spark's tasks keep all cores busy already
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -59,9 +62,10 @@ class WordEncoder:
                 letters, marks = parts.groups()
                 if lower:
                     letters = letters.lower()
-                if not letters.isascii():
-                    letters = letters.translate(mapped)
-                ids = array("I", [t.id for t in tokenize(prefix + letters)]).tobytes()
+                ids = known.get(letters)
+                if ids is None:
+                    spelled = letters if letters.isascii() else letters.translate(mapped)
+                    ids = known[letters] = array("I", [t.id for t in tokenize(prefix + spelled)]).tobytes()
                 known[word] = ids + self.marks(marks) if marks else ids
             elif not word or word[0].isspace() or word[-1].isspace():
                 spaced.add(word)
@@ -70,6 +74,10 @@ class WordEncoder:
         known.update(zip(others, self._whole([" " + w for w in others])))
         return spaced
 
+    def _stands_apart(self, first: str) -> bool:
+        """Whether what stands before a text's first space has the same ids with and without the rest."""
+        return not first[-1:].isspace()
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; null counts as empty. Texts with runs of white space are encoded in one piece."""
         if not len(texts):
@@ -78,7 +86,7 @@ class WordEncoder:
         split = pc.split_pattern(texts, " ")
         at = split.offsets.to_numpy()
         coded = split.flatten().dictionary_encode()
-        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
         if len(self.known) > KNOWN_WORDS:
             self.known = {w: self.known[w] for w in words if w in self.known}
         spaced = self._learn([w for w in words if w not in self.known])
@@ -86,7 +94,7 @@ class WordEncoder:
         firsts = codes[at[:-1]]
         codes[at[:-1]] = len(words)
         apart = ~np.logical_or.reduceat(np.array([w in spaced for w in words] + [False])[codes], at[:-1])
-        apart &= ~np.array([w[-1:].isspace() for w in words])[firsts]
+        apart &= np.array([self._stands_apart(words[f]) for f in firsts.tolist()])
         whole = [words[f] if a else texts[i].as_py() for i, (f, a) in enumerate(zip(firsts.tolist(), apart.tolist()))]
         # each text's first entry has the ids of its first word or, where words can't be told apart, of all of it
         codes[np.repeat(~apart, np.diff(at))] = len(words)
