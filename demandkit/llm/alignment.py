@@ -43,6 +43,7 @@ class PieceEncoder(WordEncoder):
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in self.model.encode(texts, num_threads=1)]

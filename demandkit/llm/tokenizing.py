@@ -20,8 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: When more words than this are remembered, all but those of the current texts are forgotten.
-KNOWN_WORDS = 500_000
+#: When more words than this are remembered, those that don't recur before as many others are forgotten.
+KNOWN_WORDS = 400_000
 
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 #: Latin letters, then ASCII marks other than the apostrophe. The tokenizers split such a word just there
@@ -46,6 +46,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.marks = lru_cache(10_000)(self._model)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -88,7 +89,8 @@ class WordEncoder:
         coded = split.flatten().dictionary_encode()
         words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
         if len(self.known) > KNOWN_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
+            self.known, self.earlier = {}, self.known
+        self.known.update({w: self.earlier[w] for w in words if w in self.earlier})
         spaced = self._learn([w for w in words if w not in self.known])
 
         firsts = codes[at[:-1]]
