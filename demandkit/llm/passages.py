@@ -212,7 +212,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed_words: int = SE
         if held is None or not len(held):
             return
         low, high = (held[c].to_numpy() for c in ("low", "high"))
-        earliest = earliest_documents(held["words"].to_pylist(), low, window)
+        earliest = earliest_documents(held["words"].to_numpy().tolist(), low, window)
         keep = np.array([e.min() for e in earliest]) < high
         for part in range(0, len(keep), 10_000):
             some = np.flatnonzero(keep[part:part + 10_000]) + part
