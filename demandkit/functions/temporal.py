@@ -5,7 +5,7 @@ the field ranges, and the text is then read with Spark's own datetime
 formatter (``try_to_date``, ``to_timestamp_ntz``). Dates never depend on the
 session time zone: pickups are ``timestamp_ntz`` values, so a wall-clock time
 inside a daylight-saving gap is kept as written. Impossible days (2/30) give
-null instead of rolling over. All functions return native ``Column``
+null instead of rolling over, and so does a line break after the text. All functions return native ``Column``
 expressions that stay inside whole-stage code generation.
 """
 
@@ -14,20 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import trimmed
+
 # Date layouts: (anchored check, formatter pattern).
-MDY = (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy")        # month and day with one or two digits
-MDY_PADDED = (r"^\d{2}/\d{2}/\d{4}$", "MM/dd/yyyy")   # month and day with exactly two digits
-ISO_DATE = (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd")
+MDY = (r"^\d{1,2}/\d{1,2}/\d{4}\z", "M/d/yyyy")        # month and day with one or two digits
+MDY_PADDED = (r"^\d{2}/\d{2}/\d{4}\z", "MM/dd/yyyy")   # month and day with exactly two digits
+ISO_DATE = (r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd")
 
 # 24-hour clocks with seconds: hour 0-23 with one or two digits, or exactly two.
-CLOCK24 = (r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$", "H:mm:ss")
-CLOCK24_PADDED = (r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$", "HH:mm:ss")
+CLOCK24 = (r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z", "H:mm:ss")
+CLOCK24_PADDED = (r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z", "HH:mm:ss")
 
 # 12-hour clocks: hour 1-12 with one or two digits, one space, an upper-case marker.
 _H12 = r"(0?[1-9]|1[0-2]):[0-5][0-9]"
-CLOCK12_ANY = r"^" + _H12 + r"(:[0-5][0-9])? (AM|PM)$"   # seconds optional
-CLOCK12_HMS = r"^" + _H12 + r":[0-5][0-9] (AM|PM)$"      # seconds required
-CLOCK12_HM = r"^" + _H12 + r" (AM|PM)$"                  # no seconds
+CLOCK12_ANY = r"^" + _H12 + r"(:[0-5][0-9])? (AM|PM)\z"   # seconds optional
+CLOCK12_HMS = r"^" + _H12 + r":[0-5][0-9] (AM|PM)\z"      # seconds required
+CLOCK12_HM = r"^" + _H12 + r" (AM|PM)\z"                  # no seconds
 
 
 def _c(col: Column | str) -> Column:
@@ -83,7 +85,7 @@ def clock12_hhmm(col: Column | str, check: str = CLOCK12_ANY, trim: bool = True)
     12 AM gives 00, 12 PM stays 12, other PM hours add 12; seconds are
     dropped, not rounded. Text that does not fit ``check`` gives null.
     """
-    c = F.trim(_c(col)) if trim else _c(col)
+    c = trimmed(col) if trim else _c(col)
     clock = F.substring_index(c, " ", 1)
     parts = F.split(clock, ":")
     h12 = F.get(parts, 0).cast("int")
@@ -116,7 +118,7 @@ def zone_pickup(col: Column | str) -> dict[str, Column]:
 
 def timestamp_from(date: Column, hhmm_text: Column) -> Column:
     """A timestamp without time zone from a date and a valid ``HH:mm`` text."""
-    ok = date.isNotNull() & hhmm_text.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$")
+    ok = date.isNotNull() & hhmm_text.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]\z")
     return F.when(ok, F.make_timestamp_ntz(
         F.year(date), F.month(date), F.dayofmonth(date),
         F.substring(hhmm_text, 1, 2).cast("int"), F.substring(hhmm_text, 4, 2).cast("int"),

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 #: Decimal places that identify a pickup point.
 POINT_DECIMALS = 4
+#: Every character that counts as white space, line breaks and no-break spaces among them.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def trimmed(col: Column | str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
+
+
 def round_coord(col: Column | str, decimals: int = POINT_DECIMALS) -> Column:
     """Round half away from zero to ``decimals`` places (a double)."""
     return F.round(_c(col), decimals)
@@ -44,8 +51,8 @@ def shortest_decimal_text(col: Column | str, decimals: int = POINT_DECIMALS) ->
 
 def parse_point_key(col: Column | str) -> tuple[Column, Column]:
     """(lat, lon) doubles of a 'lat:lon' text, both null unless it reads so."""
-    c = F.trim(_c(col))
-    pattern = r"^(-?\d+(?:\.\d+)?):(-?\d+(?:\.\d+)?)$"
+    c = trimmed(col)
+    pattern = r"^(-?\d+(?:\.\d+)?):(-?\d+(?:\.\d+)?)\z"
     ok = c.rlike(pattern)
     lat = F.when(ok, F.regexp_extract(c, pattern, 1).cast("double"))
     lon = F.when(ok, F.regexp_extract(c, pattern, 2).cast("double"))
@@ -60,12 +67,12 @@ def first_segment(col: Column | str, sep: str = ";") -> Column:
 def is_blank(col: Column | str) -> Column:
     """True for null text and text that is empty after trimming."""
     c = _c(col)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (trimmed(c) == "")
 
 
 def normalize_base(col: Column | str) -> Column:
     """Dispatching base code with surrounding white space removed, upper case."""
-    return F.upper(F.trim(_c(col)))
+    return F.upper(trimmed(col))
 
 
 def normalize_name(col: Column | str) -> Column:

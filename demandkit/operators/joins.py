@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
+
 #: Largest lookup table, in rows and in bytes, that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -95,6 +97,8 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str],
     if n <= max_broadcast_rows and size <= MAX_BROADCAST_BYTES:
         return fact.join(F.broadcast(lookup), keys, how).select(*order)
 
+    # rows are dealt by their place in the table, which must stay the same when a task runs again
+    fact = materialize(fact)
     hot = F.broadcast(hot_keys(fact, keys, hot_share).withColumn("_hot", F.lit(True)))
     dealt = F.pmod(F.monotonically_increasing_id(), F.lit(HOT_PARTS)).cast("int")
     left = (fact.join(hot, keys, "left")

@@ -28,7 +28,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -151,3 +151,18 @@ def short_groups(df: DataFrame, n: int, by: str | Sequence[str]) -> DataFrame:
     keys = [by] if isinstance(by, str) else list(by)
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col("rows") < n))
+
+
+def number_rows(df: DataFrame, *order: Column | str, index_col: str = "row_no") -> DataFrame:
+    """Number the rows 1..N in the given order, sorting over all tasks.
+
+    Give an order without ties for the same numbers on every run.
+    """
+    placed = materialize(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    # the upper bits of _at number the sorted partitions, the lower 33 the rows in each
+    part = F.shiftright("_at", 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    return (placed.join(F.broadcast(before), part == F.col("_part"))
+            .withColumn(index_col, F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1)
+            .select(*df.columns, index_col))

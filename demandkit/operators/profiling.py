@@ -8,7 +8,7 @@ values below it are counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -27,16 +27,21 @@ def _long_values(df: DataFrame, columns: list[str], as_type: str) -> DataFrame:
 RANGE_SHARE, SKETCH_ACCURACY = 0.001, 10_000
 
 
-def exact_quantiles(df: DataFrame, columns: list[str],
-                    probabilities: tuple[float, ...] = QUARTILES) -> DataFrame:
+def summaries(df: DataFrame, columns: list[str], probabilities: tuple[float, ...] = QUARTILES) -> Row:
+    """One row with n, mean, std, min and max of each column, numbered by place, and near: values close to each quantile."""
+    near = [min(1.0, max(0.0, p + d)) for p in probabilities for d in (-RANGE_SHARE, RANGE_SHARE)]
+    return df.agg(*[x for i, v in enumerate(F.col(c).cast("double") for c in columns) for x in (
+        F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
+        F.max(v).alias(f"max{i}"), F.percentile_approx(v, near, SKETCH_ACCURACY).alias(f"near{i}"))]).first()
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probabilities: tuple[float, ...] = QUARTILES,
+                    found: Row | None = None) -> DataFrame:
     """Linearly interpolated quantiles per column: position p*(n-1) of the
     ascending non-null values, between its two neighbours. Columns without a
-    value have no row."""
-    near = [min(1.0, max(0.0, p + d)) for p in probabilities for d in (-RANGE_SHARE, RANGE_SHARE)]
+    value have no row. ``found`` may pass what ``summaries`` returned."""
     value = {c: F.col(c).cast("double") for c in columns}
-    found = df.agg(*[x for i, c in enumerate(columns) for x in (
-        F.count(value[c]).alias(f"n{i}"), F.min(value[c]).alias(f"min{i}"), F.max(value[c]).alias(f"max{i}"),
-        F.percentile_approx(value[c], near, SKETCH_ACCURACY).alias(f"near{i}"))]).first()
+    found = found or summaries(df, columns, probabilities)
     ranges = []
     for i, c in enumerate(columns):
         n = found[f"n{i}"]
@@ -48,16 +53,17 @@ def exact_quantiles(df: DataFrame, columns: list[str],
     spark = df.sparkSession
     if not ranges:
         return spark.createDataFrame([], "column string, " + ", ".join(f"q{i} double" for i in range(len(probabilities))))
-    below = df.agg(*[F.count_if(value[c] < low).alias(f"b{i}") for i, (c, _, low, _, _) in enumerate(ranges)]).first()
-    inside = F.filter(F.array(*[F.when(value[c].between(low, high), F.struct(F.lit(i).alias("range"), value[c].alias("value")))
+    # values below a range are counted as null, which stands before all others
+    inside = F.filter(F.array(*[F.when(value[c] <= high, F.struct(F.lit(i).alias("range"), F.when(value[c] >= low, value[c]).alias("value")))
                                 for i, (c, _, low, high, _) in enumerate(ranges)]), lambda x: x.isNotNull())
     counts = df.select(F.inline(inside)).groupBy("range", "value").agg(F.count(F.lit(1)).alias("k"))
     # one row for each column and probability
     wanted = F.broadcast(spark.createDataFrame(
-        [(i, c, k, position, below[i]) for i, (c, k, _, _, position) in enumerate(ranges)],
-        "range int, column string, nth int, position double, below long"))
-    running = Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("upto", F.sum("k").over(running)).join(wanted, "range").withColumn("upto", F.col("upto") + F.col("below"))
+        [(i, c, k, position) for i, (c, k, _, _, position) in enumerate(ranges)],
+        "range int, column string, nth int, position double"))
+    running = (Window.partitionBy("range").orderBy(F.asc_nulls_first("value"))
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.withColumn("upto", F.sum("k").over(running)).join(wanted, "range")
     at = lambda rank: F.max(F.when((F.col("upto") - F.col("k") <= rank) & (rank < F.col("upto")), F.col("value")))
     low, high = F.floor("position"), F.ceil("position")
     picked = ranked.groupBy("column", "nth", "position").agg(at(low).alias("low"), at(high).alias("high")).select(
@@ -68,13 +74,11 @@ def exact_quantiles(df: DataFrame, columns: list[str],
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column; an all-null column counts 0."""
-    def stats(c: str) -> F.Column:
-        v = F.col(c).cast("double")
-        return F.struct(F.lit(c).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-                        F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
-    rows = df.agg(*[stats(c).alias(f"_s{i}") for i, c in enumerate(columns)]).select(
-        F.inline(F.array(*[f"_s{i}" for i in range(len(columns))])))
-    q = exact_quantiles(df, columns)
+    found = summaries(df, columns)
+    rows = df.sparkSession.createDataFrame(
+        [(c, *(found[f"{name}{i}"] for name in ("n", "mean", "std", "min", "max"))) for i, c in enumerate(columns)],
+        "column string, count long, mean double, std double, min double, max double")
+    q = exact_quantiles(df, columns, found=found)
     # ``q`` has one row per profiled column.
     return (rows.join(F.broadcast(q), "column", "left")
             .select("column", "count", "mean", "std", "min", F.col("q0").alias("q25"),

@@ -15,6 +15,7 @@ from ..functions import temporal as tm
 from ..functions import text as tx
 from ..operators.joins import lookup_join
 from ..operators.places import attach_place_state, extract_place_state
+from ..session import materialize
 from ..sources.tables import read_table
 from .feed_checks import repaired_dispatch_address
 
@@ -99,7 +100,7 @@ def coord_trips_with_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trips = read_table(spark, data_dir, "trip_coord").withColumns(
         {"_plat": tx.round_coord("lat"), "_plon": tx.round_coord("lon")})
-    joined = lookup_join(trips, point_places(spark, data_dir), ["_plat", "_plon"], "left")
+    joined = lookup_join(trips, materialize(point_places(spark, data_dir)), ["_plat", "_plon"], "left")
     return joined.select("date_time", "lat", "lon", "base", "source_file",
                          "place_name", "state_name")
 
@@ -127,14 +128,14 @@ def trips_by_place_month(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.month(tm.parse_date("date", tm.MDY))
     counts = (point_counts(spark, data_dir).groupBy("_plat", "_plon", month.alias("month"))
               .agg(F.sum("n").alias("n")).where(F.col("month").isNotNull()))
-    placed = lookup_join(counts, point_places(spark, data_dir), ["_plat", "_plon"], "left")
+    placed = lookup_join(counts, materialize(point_places(spark, data_dir)), ["_plat", "_plon"], "left")
     return placed.groupBy("place_name", "state_name", "month").agg(F.sum("n").alias("trip_count"))
 
 
 def distinct_trip_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct place name of the cleaned coordinate trips, with its row count."""
     counts = point_counts(spark, data_dir).groupBy("_plat", "_plon").agg(F.sum("n").alias("n"))
-    placed = lookup_join(counts, point_places(spark, data_dir), ["_plat", "_plon"], "left")
+    placed = lookup_join(counts, materialize(point_places(spark, data_dir)), ["_plat", "_plon"], "left")
     return placed.groupBy("place_name").agg(F.sum("n").alias("trip_count"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.ordering import sample_exact, short_groups, shuffle_rows, split_rows
 from ..sources.tables import read_table
@@ -19,6 +20,19 @@ def shuffle_purchase_rows(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     return shuffle_rows(read_table(spark, data_dir, "purchase_train"), seed)
 
 
+def slice_purchase_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, slices: int = 5) -> DataFrame:
+    """The shuffled labelled purchases in slices of like size, each to be held out once.
+
+    Slice s holds the positions from floor((s - 1) * N / slices) up to, not including, floor(s * N / slices).
+    """
+    rows = read_table(spark, data_dir, "purchase_train")
+    n = F.lit(rows.count())
+    # the smallest s whose end lies past the position
+    number = F.expr(f"((row_idx + 1) * {slices} + _n - 1) div _n").cast("int")
+    shuffled = shuffle_rows(rows, seed).withColumn("_n", n)
+    return shuffled.select(number.alias("slice"), "row_idx", *rows.columns)
+
+
 def split_purchases_holdout(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                             fraction: float = 0.8) -> DataFrame:
     """The labelled purchases split into exactly floor(0.8 N) training rows and the rest.

@@ -15,7 +15,9 @@ reporting queries below share it.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
@@ -26,8 +28,8 @@ from ..operators import models as mdl
 from ..operators import profiling as prof
 from ..operators.features import (FEATURE_COLUMNS, TargetMeans, encode_purchases,
                                   feature_columns, learn_levels)
-from ..operators.ordering import shuffle_rows, split_rows
-from ..session import materialize
+from ..operators.ordering import number_rows, shuffle_rows, split_rows
+from ..session import materialize, new_scratch_path
 from ..sources.tables import read_table, table_version
 from .sampling import DEFAULT_SEED
 
@@ -50,6 +52,8 @@ class ValidationRun:
     models: dict[int, GBTRegressionModel]
     curve: DataFrame
     stopping: DataFrame
+    levels: list[str]
+    means: TargetMeans
     best_rounds: dict[int, int] = field(default_factory=dict)
 
 
@@ -82,7 +86,7 @@ def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     curve = mdl.learning_curves(spark, curves)
     stopping = mdl.early_stopping(curve)
     best = {r["model"]: r["best_round"] for r in stopping.collect()}
-    run = ValidationRun(train, holdout, models, curve, stopping, best)
+    run = ValidationRun(train, holdout, models, curve, stopping, levels, means, best)
     _RUNS[key] = run
     return run
 
@@ -143,6 +147,54 @@ def validate_purchase_model(spark: SparkSession, data_dir: str,
     return ensemble_mean_predictions(spark, data_dir, seed)
 
 
+def spend_ranges(measured: DataFrame, rows: DataFrame, coverage: float = 0.9) -> DataFrame:
+    """Add lower and upper to ``rows``, around predicted, by the errors of the ``measured`` rows.
+
+    The half width is the smallest that holds ceil((n + 1) * coverage) of the n measured
+    rows, which is how often it holds for further rows of the same kind. With fewer rows
+    than that takes, it is the largest error. Rows need no label.
+    """
+    errors = materialize(measured.select(F.abs(F.col("purchase") - F.col("predicted")).alias("error")))
+    n = errors.count()
+    if not n:
+        raise ValueError("no measured rows to take a width from")
+    place = min(n, math.ceil(Decimal(n + 1) * Decimal(str(coverage))))
+    width = number_rows(errors, "error").where(F.col("row_no") == place).first()["error"]
+    return rows.withColumns({"lower": F.col("predicted") - width, "upper": F.col("predicted") + width})
+
+
+def measured_coverage(ranges: DataFrame) -> DataFrame:
+    """One row: how many labelled rows there are, and the share whose purchase lies in its range."""
+    inside = F.col("purchase").between(F.col("lower"), F.col("upper")).cast("int")
+    return ranges.where("purchase IS NOT NULL").agg(F.count(F.lit(1)).alias("rows"), F.avg(inside).alias("coverage"))
+
+
+def predict_spend_ranges(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, coverage: float = 0.9,
+                         out_dir: str | None = None) -> DataFrame:
+    """A range of spend for each row to score, and for the hold-out rows that check how often it holds.
+
+    Half of the hold-out rows, drawn by seed, set the width; the others are the check
+    rows. The rows are written to ``ranges`` below out_dir, a new scratch folder by
+    default, and the measured coverage to ``coverage``.
+    """
+    run = validation_run(spark, data_dir, seed)
+    columns = list(PREDICTION_COLUMNS.values())
+    pair = ["user_id", "product_id"]
+    halves = materialize(split_rows(ensemble_mean(predict_spend(spark, data_dir, seed), columns, "predicted").select(
+        *pair, "purchase", "predicted"), seed + 1, 0.5, names=("width", "check")))
+    to_score = features_for(read_table(spark, data_dir, "purchase_test"), run.levels, run.means)
+    for m, col in PREDICTION_COLUMNS.items():
+        to_score = mdl.predict_rounds(run.models[m], to_score, run.best_rounds[m], col)
+    scored = ensemble_mean(to_score, columns, "predicted").select(
+        F.lit("score").alias("part"), *pair, F.lit(None).cast("long").alias("purchase"), "predicted")
+    rows = halves.where("part = 'check'").select("part", *pair, "purchase", "predicted").union(scored)
+    out_dir = (out_dir or new_scratch_path(spark, "spend-ranges")).rstrip("/")
+    spend_ranges(halves.where("part = 'width'"), rows, coverage).write.mode("errorifexists").parquet(f"{out_dir}/ranges")
+    ranges = spark.read.parquet(f"{out_dir}/ranges")
+    measured_coverage(ranges).write.mode("errorifexists").parquet(f"{out_dir}/coverage")
+    return ranges
+
+
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of each model and of the ensemble over all hold-out rows."""
     scored = ensemble_mean_predictions(spark, data_dir)

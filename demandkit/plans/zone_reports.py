@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import temporal as tm
+from ..functions import text as tx
 from ..operators.joins import lookup_join
 from ..sources.tables import read_table
 
@@ -221,7 +222,7 @@ def base_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     Bases are compared without outer white space and in upper case. Trips
     without a zone id form a group of their own.
     """
-    base = F.upper(F.trim("dispatching_base_num")).alias("base")
+    base = tx.normalize_base("dispatching_base_num").alias("base")
     counts = zone_trips(spark, data_dir).groupBy("location_id", base).agg(F.count(F.lit(1)).alias("trip_count"))
     share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("location_id"))
     return attach_zones(counts.withColumn("share", share), zones(spark, data_dir)).select(

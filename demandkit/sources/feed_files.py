@@ -9,6 +9,10 @@ file lacks become null, and no row is lost. Header lines repeated inside a file
 (for example after appends) are dropped. A file whose first line holds none of
 the declared names has no header and stops the load, unless a report is asked for.
 
+Values may hold line breaks, quotes and backslashes. Since a line break alone then
+doesn't end a row, each file is read by one task; pass ``multi_line=False`` for large
+files whose values are known to hold none, and they are split over tasks.
+
 ``load_feed_folder`` turns a folder into a table with Structured Streaming's
 file source and ``availableNow``: the checkpoint records which files were
 loaded, so a rerun or a restart after a stop loads each file exactly once.
@@ -33,6 +37,11 @@ NULL_TEXT = ""
 EMPTY_MARK = "\u0000"
 
 
+#: A quote inside a value is doubled, and a backslash is an ordinary character.
+_TEXT_AS_IT_IS = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                  "emptyValue": EMPTY_MARK, "quote": '"', "escape": '"'}
+
+
 def _raw_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
 
@@ -81,21 +90,27 @@ def align_by_header(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return _place(raw, headers, schema)
 
 
-def header_width(spark: SparkSession, folder: str, glob: str = "*.csv") -> int:
-    """Columns of the widest first line among the folder's files, by its commas."""
-    lines = (spark.read.option("pathGlobFilter", glob).text(folder)
+def file_layout(spark: SparkSession, folder: str, glob: str = "*.csv") -> tuple[int, dict[str, str]]:
+    """(columns of the widest first line, reader options for how the folder's files end their lines).
+
+    Header names hold no line break. Where files of a folder end their lines differently,
+    each file's way is found by the reader, and a line break inside a value is read as a
+    plain line feed if the file's lines end with a carriage return too.
+    """
+    first = (spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder)
              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
              .where("start = 0").groupBy("file").agg(F.first("value").alias("line")))
-    return lines.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    returns = F.col("line").endswith("\r")
+    width, some, every = first.agg(F.max(F.size(F.split("line", ","))), F.bool_or(returns), F.bool_and(returns)).first()
+    return width or 1, {} if some != every else {"lineSep": "\r\n" if every else "\n"}
 
 
-def read_raw_lines(spark: SparkSession, folder: str, width: int, glob: str = "*.csv",
-                   exclude: tuple[str, ...] = ()) -> DataFrame:
-    """Every line of every matching file as text columns, with the file name."""
+def read_raw_lines(spark: SparkSession, folder: str, glob: str = "*.csv",
+                   exclude: tuple[str, ...] = (), multi_line: bool = True) -> DataFrame:
+    """Every row of every matching file as text columns, with the file name."""
+    width, line_ends = file_layout(spark, folder, glob)
     raw = (spark.read.schema(_raw_schema(width))
-           .option("header", "false").option("pathGlobFilter", glob)
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("emptyValue", EMPTY_MARK).option("mode", "PERMISSIVE")
+           .options(**_TEXT_AS_IT_IS, **line_ends, multiLine=multi_line).option("pathGlobFilter", glob).option("mode", "PERMISSIVE")
            .csv(folder)
            .withColumns({"_file": F.col("_metadata.file_name"), "_start": F.col("_metadata.file_block_start")}))
     if exclude:
@@ -105,19 +120,19 @@ def read_raw_lines(spark: SparkSession, folder: str, width: int, glob: str = "*.
 
 def read_feed_folder(spark: SparkSession, folder: str, schema: T.StructType,
                      glob: str = "*.csv", exclude: tuple[str, ...] = (),
-                     file_col: str | None = None) -> DataFrame:
+                     file_col: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read all files of a folder, matching columns by header name.
 
     ``exclude`` names files to skip. ``file_col`` keeps each row's file name.
     """
-    raw = read_raw_lines(spark, folder, header_width(spark, folder, glob), glob, exclude)
+    raw = read_raw_lines(spark, folder, glob, exclude, multi_line)
     out = align_by_header(raw, schema)
     return out.withColumnRenamed("_file", file_col) if file_col else out.drop("_file")
 
 
 def read_feed_folder_report(spark: SparkSession, folder: str, schema: T.StructType,
                             glob: str = "*.csv", exclude: tuple[str, ...] = (),
-                            file_col: str = "source_file") -> tuple[DataFrame, DataFrame]:
+                            file_col: str = "source_file", multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
     """(rows, report): rows of every readable file, and one report row per file.
 
     A file without a header line cannot be aligned and contributes no rows; the
@@ -125,7 +140,7 @@ def read_feed_folder_report(spark: SparkSession, folder: str, schema: T.StructTy
     whole read, and likewise a file without any line. ``lines`` counts a file's lines
     other than headers and ``rows_loaded`` those that were aligned.
     """
-    raw = read_raw_lines(spark, folder, header_width(spark, folder, glob), glob, exclude)
+    raw = read_raw_lines(spark, folder, glob, exclude, multi_line)
     headers = file_headers(raw, schema)
     rows = _place(raw, headers, schema)
     loaded = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
@@ -146,7 +161,7 @@ def write_feed_csv(df: DataFrame, path: str, partition_by: str | None = None) ->
     """Write a table as CSV files with a header, keeping spaces and empty texts."""
     writer = (df.write.mode("errorifexists").option("header", "true")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-              .option("nullValue", NULL_TEXT).option("emptyValue", '""'))
+              .option("escape", '"').option("nullValue", NULL_TEXT).option("emptyValue", '""'))
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -154,7 +169,8 @@ def write_feed_csv(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 def load_feed_folder(spark: SparkSession, folder: str, schema: T.StructType, target: str,
                      checkpoint: str, glob: str = "*.csv", exclude: tuple[str, ...] = (),
-                     file_col: str = "source_file", max_files_per_batch: int = 100) -> DataFrame:
+                     file_col: str = "source_file", max_files_per_batch: int = 100,
+                     multi_line: bool = True) -> DataFrame:
     """Load every not yet loaded file of ``folder`` into the Parquet table ``target``.
 
     Each micro-batch holds whole files, so each file's header is in the same
@@ -162,11 +178,9 @@ def load_feed_folder(spark: SparkSession, folder: str, schema: T.StructType, tar
     overwrite, so a batch replayed after a stop replaces its earlier output
     instead of doubling it. Returns the loaded table.
     """
-    width = header_width(spark, folder, glob)
+    width, line_ends = file_layout(spark, folder, glob)
     stream = (spark.readStream.schema(_raw_schema(width))
-              .option("header", "false").option("pathGlobFilter", glob)
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-              .option("emptyValue", EMPTY_MARK)
+              .options(**_TEXT_AS_IT_IS, **line_ends, multiLine=multi_line).option("pathGlobFilter", glob)
               .option("maxFilesPerTrigger", max_files_per_batch)
               .csv(folder)
               .withColumns({"_file": F.col("_metadata.file_name"), "_start": F.col("_metadata.file_block_start")}))

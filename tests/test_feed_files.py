@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from demandkit.plans.loading import load_coord_files
-from demandkit.sources.feed_files import read_feed_folder
+from demandkit.sources.feed_files import load_feed_folder, read_feed_folder, write_feed_csv
 from demandkit.sources.tables import TRIP_COORD
 
 SCHEMA = T.StructType([f for f in TRIP_COORD.fields if f.name != "source_file"])
@@ -139,3 +139,18 @@ def test_mixed_layouts_load_into_one_table(spark, tmp_path):
         ("b", None, None, None, 7, "NA", None), ("b", None, None, None, None, None, None)], key=repr)
     report = {r.delivered_file: (r.rows_loaded, r.reason) for r in spark.read.parquet(str(tmp_path / "report")).collect()}
     assert report == {"a.csv": (2, None), "b.csv": (2, None), "bare.csv": (0, "no header line"), "empty.csv": (0, "no lines")}
+
+
+def test_values_with_line_breaks_quotes_and_backslashes_come_back(spark, tmp_path):
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("name", "note")])
+    # made-up notes of the kinds that break a reader that goes line by line
+    rows = [("a", "two\nlines"), ("b", "crlf\r\nline"), ("c", 'say "hi", then go'), ("d", "ends with \\"), ("e", '\\"'), ("f", "name,note"),
+            ("g", "\n"), ("h", " spaced "), ("i", 'x\n"y"\n'), ("j", "plain")]
+    by_hand, written = tmp_path / "by_hand", str(tmp_path / "written")
+    by_hand.mkdir()
+    _write(by_hand / "a.csv", ["note", "name"], [(note, name) for name, note in rows])
+    assert sorted(map(tuple, read_feed_folder(spark, str(by_hand), schema).collect())) == rows
+    write_feed_csv(spark.createDataFrame(rows, schema), written)
+    assert sorted(map(tuple, read_feed_folder(spark, written, schema).collect())) == rows
+    loaded = load_feed_folder(spark, str(by_hand), schema, str(tmp_path / "loaded"), str(tmp_path / "checkpoint"))
+    assert sorted((r["name"], r["note"]) for r in loaded.collect()) == rows

@@ -136,3 +136,22 @@ def test_validation_writes_its_models(spark, sf0001, small_run, tmp_out):
         loaded = GBTRegressionModel.load(f"{tmp_out}/run/models/{number}")
         assert loaded.transform(held).collect() == model.transform(held).collect()
     assert spark.read.parquet(f"{tmp_out}/run/early_stopping").count() == 3
+
+
+def test_spend_ranges_hold_as_often_as_asked(spark, sf001):
+    ranges = spend_models.predict_spend_ranges(spark, sf001)
+    assert ranges.where("NOT (lower <= predicted AND predicted <= upper)").count() == 0
+    parts = {r["part"]: r["count"] for r in ranges.groupBy("part").count().collect()}
+    holdout = spend_models.validation_run(spark, sf001).holdout.count()
+    assert parts == {"check": holdout - holdout // 2, "score": spark.read.parquet(f"{sf001}/purchase_test.parquet").count()}
+    report = spend_models.measured_coverage(ranges).first()
+    assert report["rows"] == parts["check"] and abs(report["coverage"] - 0.9) <= 0.02 + 2 / math.sqrt(parts["check"])
+    low, high = ranges.where("part = 'check'").selectExpr("percentile(purchase, 0.05)", "percentile(purchase, 0.95)").first()
+    assert ranges.where("part = 'check'").selectExpr("avg(upper - lower)").first()[0] < high - low
+
+
+def test_range_width_is_the_ranked_error(spark):
+    rows = spark.createDataFrame([(100 + e, 100.0) for e in range(1, 20)], "purchase long, predicted double")
+    got = spend_models.spend_ranges(rows, rows.limit(1), 0.9).first()
+    # of 19 errors the 18th, ceil(20 * 0.9), is 18
+    assert (got["lower"], got["upper"]) == (82.0, 118.0)

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from demandkit.functions import temporal as tm
+from demandkit.functions import text as tx
 
 
 def _one(spark, values, expr):
@@ -64,3 +65,19 @@ def test_24_hour_clock_to_minutes(spark):
     got = _one(spark, ["0:11:00", "17:05:59", "9:00:00", "24:00:00", "7:60:00", "7:5:00"],
                tm.clock24_hhmm)
     assert got == ["00:11", "17:05", "09:00", None, None, None]
+
+
+def test_white_space_around_texts(spark):
+    clocks = {"7:15 PM\n": "19:15", "\t12:05 AM ": "00:05", " 7:15:30 AM\r\n": "07:15", "7:15\nPM": None, "7:15 PM x": None}
+    df = spark.createDataFrame([(c,) for c in clocks], "t string")
+    assert dict(df.select("t", tm.clock12_hhmm("t")).collect()) == clocks
+    # a line break after a complete text makes it another text
+    times = spark.createDataFrame([("4/1/2014 0:11:00\n", "2015-01-01 00:11:00\n", "0:11:00\n", "4/1/2014\n")], "c string, z string, t string, d string")
+    row = times.select(tm.coord_pickup("c")["ts"], tm.zone_pickup("z")["ts"], tm.clock24_hhmm("t"), tm.parse_date("d")).first()
+    assert tuple(row) == (None,) * 4
+
+
+def test_all_white_space_counts_as_blank(spark):
+    df = spark.createDataFrame([("\t\n",), ("  \r",), ("",), (None,), (" x\n",)], "t string")
+    assert [r[0] for r in df.select(tx.is_blank("t")).collect()] == [True] * 4 + [False]
+    assert [r[0] for r in df.select(tx.normalize_base("t")).collect()][-1] == "X"
