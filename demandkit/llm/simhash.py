@@ -118,6 +118,8 @@ def near_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE, part: int =
     near copies gives about as many links as it has fingerprints. No task holds more
     than about twice `part` fingerprints at a time, whatever the size of such a group.
     """
+    if not radius:  # distinct fingerprints differ somewhere
+        return fingerprints.select(F.col("fp").alias("left"), F.col("fp").alias("right")).where("false")
     bands, width = radius + 1, -(-64 // (radius + 1))
     ones = F.bit_count("fp")
     cell = F.floor(ones / (radius + 1)).cast("int")

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from demandkit.session import new_scratch_path
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path below spark.checkpoint.dir; below a temporary folder only where that is not set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new path below the shared folder that spark.checkpoint.dir names; an error if it names none."""
+    return new_scratch_path(spark, name)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -5,6 +5,10 @@ URLs, frequent combinations of URL tokens are mined from labelled pages with Spa
 FP-growth. A combination becomes a blocking rule if enough labelled pages have it and
 nearly all of those are bad. An inverted index holds each rule under its rarest token, so
 a URL is only compared with rules that could fit.
+
+Tokens that stand on just the same labelled pages count as one kind, since no page can
+tell them apart. A site whose pages share dozens of query keys then gives one rule and not
+one for every subset of its keys. A rule of several kinds fits a URL with any token of each.
 """
 
 from __future__ import annotations
@@ -58,18 +62,37 @@ def url_tokens(url: Column) -> Column:
         named("query:", F.transform(F.split(query, "&"), lambda p: F.substring_index(p, "=", 1)))))
 
 
+def token_kinds(pages: DataFrame, min_pages: int) -> DataFrame:
+    """(token, kind) of the tokens on min_pages or more bad pages of pages (page, tokens, bad).
+
+    Tokens with the same pages share a kind, the first of them in order. Pages are
+    compared by their number and by two sums over hashes of their ids.
+    """
+    pages_of = [F.sum(F.xxhash64(F.lit(seed), "page").cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    seen = (pages.select("page", "bad", F.explode("tokens").alias("token")).groupBy("token")
+            .agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad_pages"), *pages_of).where(F.col("bad_pages") >= min_pages))
+    alike = seen.groupBy("pages", "sum_1", "sum_2").agg(F.min("token").alias("kind"), F.collect_list("token").alias("tokens"))
+    return saved(alike.select(F.explode("tokens").alias("token"), "kind"), "token-kinds")
+
+
 def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE,
-               min_pages: int = MIN_PAGES) -> DataFrame:
-    """Columns rule_id, tokens, confidence, support and rarest, mined from labelled pages (url, bad).
+               min_pages: int = MIN_PAGES) -> tuple[DataFrame, DataFrame]:
+    """Rules (rule_id, tokens, confidence, support, rarest) from labelled pages (url, bad), and the kinds of their tokens.
 
-    Rows without a URL or a label are left out; without rows there are no rules.
+    Rows without a URL or a label are left out; without rows there are no rules. The
+    tokens of a rule are kinds, as token_kinds returns them.
     """
-    items = F.when(F.col("bad"), F.array_append(url_tokens(F.col("url")), BAD)).otherwise(url_tokens(F.col("url")))
-    baskets = saved(labelled.where("url IS NOT NULL AND bad IS NOT NULL").select(items.alias("items")), "baskets")
-    pages = baskets.count()
-    if pages < min_pages:
+    known = saved(labelled.where("url IS NOT NULL AND bad IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("page"), url_tokens(F.col("url")).alias("tokens"), "bad"), "labelled-urls")
+    kinds = token_kinds(known, min_pages)
+    if kinds.isEmpty():
         return labelled.sparkSession.createDataFrame(
-            [], "rule_id long, tokens array<string>, confidence double, support double, rarest string")
+            [], "rule_id long, tokens array<string>, confidence double, support double, rarest string"), kinds
+    # only tokens of enough bad pages can be part of a rule, so pages without any need no basket
+    items = F.collect_set("kind")
+    baskets = saved(known.select("page", "bad", F.explode("tokens").alias("token")).join(kinds, "token").groupBy("page", "bad").agg(
+        items.alias("items")).select(F.when(F.col("bad"), F.array_append("items", BAD)).otherwise(F.col("items")).alias("items")), "baskets")
+    pages = baskets.count()
     # FP-growth rounds the number of pages up; half a page less keeps min_pages exact
     support = (min_pages - 0.5) / pages
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
@@ -79,12 +102,13 @@ def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE,
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     rarest = (rules.select("rule_id", F.explode("tokens").alias("token")).join(single, "token")
               .groupBy("rule_id").agg(F.min_by("token", F.struct("freq", "token")).alias("rarest")))
-    return saved(rules.join(rarest, "rule_id"), "url-rule-index")
+    return saved(rules.join(rarest, "rule_id"), "url-rule-index"), kinds
 
 
-def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def match_rules(urls: DataFrame, rules: DataFrame, kinds: DataFrame) -> DataFrame:
     """For each distinct url that a mined rule fits: the confidence and tokens of the most confident rule."""
-    tokens = urls.where("url IS NOT NULL").select("url").distinct().withColumn("has", url_tokens(F.col("url")))
+    found = urls.where("url IS NOT NULL").select("url").distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
+    tokens = found.join(kinds, "token").groupBy("url").agg(F.collect_set("kind").alias("has"))
     posted = tokens.select("url", "has", F.explode("has").alias("rarest")).join(rules, "rarest")
     fits = posted.where(F.size(F.array_except("tokens", "has")) == 0)
     return fits.groupBy("url").agg(F.max(F.struct("confidence", "tokens")).alias("mined"))
@@ -96,7 +120,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[tuple[str, st
     A given rule decides where one fits; else a fitting mined rule blocks, and all
     other URLs are allowed. Null URLs have an empty host and path and are allowed.
     """
-    mined = match_rules(pages, mine_rules(labelled)).withColumnRenamed("url", "mined_url")
+    mined = match_rules(pages, *mine_rules(labelled)).withColumnRenamed("url", "mined_url")
     given = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = given.join(mined, F.col("url") == F.col("mined_url"), "left").withColumn(
         "given", matching_rule(F.col("host"), F.col("path"), rules))

@@ -117,3 +117,7 @@ def test_pipeline_keeps_one_near_copy_whatever_the_ids(spark):
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted((str(r.doc_id), r.text[0]) for r in left.collect()) == [("1", "a"), ("7", "c"), ("None", "b")]
+
+
+def test_equal_bits_alone_link_nothing(spark):
+    assert simhash.near_links(spark.range(9).select(F.col("id").alias("fp")), radius=0).count() == 0

@@ -1,6 +1,7 @@
 """Operators that judge or change single texts, on small rows made up for these tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -234,3 +235,36 @@ def test_twenty_bad_pages_are_enough_in_a_large_table(spark):
     pages = spark.createDataFrame([(1, "http://shop.biz/new"), (2, "http://news.net/new"), (3, "http://few.info/new")], "page_id long, url string")
     found = url_rules.judge_urls(pages, good.union(bad).union(few)).collect()
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_mined_rules_block_what_all_token_sets_block(spark):
+    # invented pages: keys b and c always come together, as on sites built alike
+    rng = random.Random(3)
+    pages = []
+    for i in range(90):
+        keys = [k for k in "ade" if rng.random() < 0.5] + (["b", "c"] if rng.random() < 0.4 else [])
+        host = rng.choice(["one", "two"])
+        pages.append((f"http://{host}.net/?" + "&".join(f"{k}={i}" for k in keys), rng.random() < (0.95 if host == "one" and "b" in keys else 0.3)))
+    new = [f"http://{h}.net/?" + "&".join(f"{k}=0" for k in keys) for h in ("one", "two", "six") for n in range(6) for keys in itertools.combinations("abcde", n)]
+    urls = spark.createDataFrame([(u,) for u in {*new, *(u for u, _ in pages)}], "url string")
+    tokens = {r["url"]: r["t"] for r in urls.select("url", url_rules.url_tokens(F.col("url")).alias("t")).collect()}
+
+    def blocked(url):
+        for size in range(1, len(tokens[url]) + 1):
+            for some in itertools.combinations(tokens[url], size):
+                with_all = [bad for u, bad in pages if {*some} <= {*tokens[u]}]
+                if sum(with_all) >= 4 and sum(with_all) >= 0.8 * len(with_all):
+                    return True
+        return False
+
+    labelled = spark.createDataFrame(pages, "url string, bad boolean")
+    found = {r["url"] for r in url_rules.match_rules(urls, *url_rules.mine_rules(labelled, min_pages=4)).collect()}
+    assert found == {u for u in tokens if blocked(u)} and 0 < len(found) < len(tokens)
+
+
+def test_many_shared_query_keys_give_few_rules(spark):
+    # invented bad pages that all carry the same thirty query keys
+    query = "&".join(f"k{n}=1" for n in range(30))
+    rows = [(f"http://bad{i}.biz/?{query}", True) for i in range(25)] + [(f"http://good{i}.net/?k0=1", False) for i in range(5)]
+    rules, _ = url_rules.mine_rules(spark.createDataFrame(rows, "url string, bad boolean"))
+    assert 0 < rules.count() < 20
