@@ -35,12 +35,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies; one without a doc_id only if none has one."""
-    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    numbered = saved(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     # ids may repeat or be missing, so the row number tells documents apart
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     groups = simhash.near_duplicates(numbered.select(order.alias("doc_id"), "text"))
     first = groups.where(F.col("doc_id._row") == F.col("component_id._row")).select("doc_id._row")
-    return numbered.join(first, "_row", "left_semi").drop("_row")
+    return numbered.join(first, "_row", "left_semi").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
