@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm.fm_index import FmIndex
-from demandkit.llm.storage import saved
+from demandkit.llm.storage import free_shuffles, saved
 from demandkit.llm.tokenizing import slices
 
 WINDOW = 13
@@ -189,26 +189,29 @@ def earliest_documents(words: list[bytes], first: np.ndarray, window: int) -> li
     return np.split(found, np.cumsum(counts)[:-1])
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS,
-                     frequent: int = FREQUENT, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """doc_id, text_key and starts: the first words (from 0) of all windows that a document with a smaller id holds.
-
-    docs has a long doc_id and text. Rows without an id take no part. text_key, a hash
-    of the text, tells apart rows that repeat an id; such rows don't count as earlier
-    than one another.
-    """
-    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+def _marks(docs: DataFrame, window: int, seed_words: int, frequent: int) -> DataFrame:
+    """(id, seeds, frequent): the seeds of each document that stand in others too, and the very frequent ones among them."""
     seeds = saved(_seeds(docs, window, seed_words), "seeds")
-    several = (seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
-               .where("low < high").select("seed", (F.col("n") >= frequent).alias("often")))
-    marks = seeds.join(several, "seed").groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_list("seed").alias("seeds"), F.collect_list(F.when(F.col("often"), F.col("seed"))).alias("frequent"))
-    places = saved(_places(docs.join(marks, F.col("doc_id") == F.col("id")), window, seed_words), "stretches")
+    # a document has a seed once, so two rows are two documents (or one id given twice, which costs some work only)
+    several = seeds.groupBy("seed").count().where("count > 1").select("seed", (F.col("count") >= frequent).alias("often"))
+    return saved(seeds.join(several, "seed").groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list("seed").alias("seeds"), F.collect_list(F.when(F.col("often"), F.col("seed"))).alias("frequent")), "marks")
+
+
+def _shared_stretches(docs: DataFrame, window: int, seed_words: int, frequent: int) -> DataFrame:
+    """The stretches, as _places returns them, that may hold windows of several documents."""
+    marks = _marks(docs, window, seed_words, frequent)
+    free_shuffles(docs.sparkSession)
+    return saved(_places(docs.join(marks, F.col("doc_id") == F.col("id")), window, seed_words), "stretches")
+
+
+def _search(places: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """(shard, name, earliest) of stretches that a later document holds; see earliest_documents. name is a hash of the words."""
     merged = places.groupBy("shard", "words").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shards = 1 + (places.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // (8 * shard_words)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
+        held = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if held is None or not len(held):
             return
         low, high = (held[c].to_numpy() for c in ("low", "high"))
@@ -220,8 +223,23 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed_words: int = SE
                 [held["shard"].take(some).combine_chunks(), held["name"].take(some).combine_chunks(),
                  pa.array([earliest[i] for i in some.tolist()], pa.list_(pa.int64()))], ["shard", "name", "earliest"])
 
-    found = (merged.select("shard", F.xxhash64("words").alias("name"), "words", "low", "high")
-             .repartition(shards, "shard").mapInArrow(search, "shard long, name long, earliest array<long>"))
+    return saved(merged.select("shard", F.xxhash64("words").alias("name"), "words", "low", "high")
+                 .repartition(shards, "shard").mapInArrow(search, "shard long, name long, earliest array<long>"), "earliest")
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS,
+                     frequent: int = FREQUENT, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """doc_id, text_key and starts: the first words (from 0) of all windows that a document with a smaller id holds.
+
+    docs has a long doc_id and text. Rows without an id take no part. text_key, a hash
+    of the text, tells apart rows that repeat an id; such rows don't count as earlier
+    than one another.
+    """
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    places = _shared_stretches(docs, window, seed_words, frequent)
+    free_shuffles(docs.sparkSession)
+    found = _search(places, window, shard_words)
+    free_shuffles(docs.sparkSession)
     hits = places.select("doc_id", "text_key", "start", "shard", F.xxhash64("words").alias("name")).join(found, ["shard", "name"])
     nth = F.filter(F.transform("earliest", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
     return (hits.select("doc_id", "text_key", nth.alias("starts")).where(F.size("starts") > 0)

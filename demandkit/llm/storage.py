@@ -17,3 +17,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of steps that no table refers to any more.
+
+    It does so when the driver collects garbage, by itself every half hour. Call this after
+    a step that shuffled much was saved.
+    """
+    spark.sparkContext._jvm.System.gc()
