@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.session import new_scratch_path
@@ -23,6 +26,8 @@ def free_shuffles(spark: SparkSession) -> None:
     """Let Spark remove the shuffle files of steps that no table refers to any more.
 
     It does so when the driver collects garbage, by itself every half hour. Call this after
-    a step that shuffled much was saved.
+    a step that shuffled much was saved. Python must let go of the step's tables first.
     """
+    gc.collect()
+    time.sleep(1.5)  # Py4J tells the driver every second which of its objects Python has dropped
     spark.sparkContext._jvm.System.gc()
