@@ -242,8 +242,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed_words: int = SE
     free_shuffles(docs.sparkSession)
     hits = places.select("doc_id", "text_key", "start", "shard", F.xxhash64("words").alias("name")).join(found, ["shard", "name"])
     nth = F.filter(F.transform("earliest", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
-    return (hits.select("doc_id", "text_key", nth.alias("starts")).where(F.size("starts") > 0)
-            .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    return saved(hits.select("doc_id", "text_key", nth.alias("starts")).where(F.size("starts") > 0)
+                 .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeated-windows")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, **options) -> DataFrame:
@@ -274,6 +274,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, **options) -
 
     docs = docs.select("doc_id", "text")
     windows = repeated_windows(docs, window, **options).withColumnRenamed("doc_id", "id")
+    free_shuffles(docs.sparkSession)
     found = docs.join(windows, (F.col("doc_id") == F.col("id")) & (F.xxhash64("text") == F.col("text_key")), "left")
     return found.select("doc_id", keep("text", "starts").alias("kept")).select(
         "doc_id", "kept.text", "kept.n_words", "kept.n_removed")
