@@ -1,6 +1,7 @@
 """Batch jobs that write their results, and a command line to run them.
 
     python -m demandkit.jobs clean-feeds   DATA_DIR OUT_DIR
+    python -m demandkit.jobs deliver-trips DATA_DIR TABLE_DIR
     python -m demandkit.jobs sample-feeds  DATA_DIR OUT_DIR [--seed N]
     python -m demandkit.jobs refresh-cache DATA_DIR CACHE_DIR
     python -m demandkit.jobs validate      DATA_DIR OUT_DIR [--seed N]
@@ -8,7 +9,8 @@
 
 Outputs are Parquet folders below OUT_DIR, never inside the data folder read
 as input. Existing outputs are never replaced: a job stops if a folder it
-would write already exists, so use a new OUT_DIR for each run. The session
+would write already exists, so use a new OUT_DIR for each run. Only deliver-trips
+and refresh-cache add to what earlier runs have written. The session
 must name a shared ``spark.checkpoint.dir``.
 """
 
@@ -19,7 +21,7 @@ import argparse
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from .plans import geocoding, places, sampling, spend_models, unify, zone_reports
+from .plans import geocoding, places, sampling, spend_models, trip_table, unify, zone_reports
 from .session import build_session, materialize
 from .sources.tables import TRIP_FEEDS, read_table
 
@@ -92,7 +94,7 @@ def refresh_cache(spark: SparkSession, data_dir: str, cache_dir: str) -> int:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="demandkit.jobs")
-    parser.add_argument("job", choices=["clean-feeds", "sample-feeds", "refresh-cache",
+    parser.add_argument("job", choices=["clean-feeds", "deliver-trips", "sample-feeds", "refresh-cache",
                                         "validate", "score"])
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
@@ -101,6 +103,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.job == "clean-feeds":
         write_cleaned_feeds(spark, args.data_dir, args.out_dir)
+    elif args.job == "deliver-trips":
+        _check_apart(args.data_dir, args.out_dir)
+        trip_table.deliver_trips(spark, args.data_dir, args.out_dir)
     elif args.job == "sample-feeds":
         write_feed_samples(spark, args.data_dir, args.out_dir, args.seed)
     elif args.job == "refresh-cache":

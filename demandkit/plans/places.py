@@ -24,10 +24,10 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "place_vocabulary")
 
 
-def address_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Address-feed rows with the place and state found in their address."""
-    return attach_place_state(read_table(spark, data_dir, "trip_address"), "pick_up_address",
-                              vocabulary(spark, data_dir))
+def address_places(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> DataFrame:
+    """Address-feed rows, or the given ones, with the place and state found in their address."""
+    trips = read_table(spark, data_dir, "trip_address") if trips is None else trips
+    return attach_place_state(trips, "pick_up_address", vocabulary(spark, data_dir))
 
 
 def extract_address_place_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +49,10 @@ def clean_address_feed(spark: SparkSession, data_dir: str, placed: DataFrame | N
                     "state_name", "source_file"))
 
 
-def dispatch_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dispatch rows with the repaired address and the place and state found in it."""
-    df = read_table(spark, data_dir, "trip_dispatch").withColumn(
-        "pickup_address", repaired_dispatch_address())
-    return attach_place_state(df, "pickup_address", vocabulary(spark, data_dir))
+def dispatch_places(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> DataFrame:
+    """Dispatch rows, or the given ones, with the repaired address and the place and state found in it."""
+    trips = read_table(spark, data_dir, "trip_dispatch") if trips is None else trips
+    return attach_place_state(trips.withColumn("pickup_address", repaired_dispatch_address()), "pickup_address", vocabulary(spark, data_dir))
 
 
 def clean_dispatch_feed(spark: SparkSession, data_dir: str, placed: DataFrame | None = None) -> DataFrame:
@@ -91,23 +90,23 @@ def point_places(spark: SparkSession, data_dir: str) -> DataFrame:
                           "place_name", "state_name").distinct()
 
 
-def coord_trips_with_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every coordinate trip with the cached place and state of its pickup point.
+def coord_trips_with_places(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> DataFrame:
+    """Every coordinate trip, or each of the given ones, with the cached place and state of its pickup point.
 
     A point cached with several places gives one row per distinct place and
     state; trips without a cached place, or without a point, keep one row
     with nulls.
     """
-    trips = read_table(spark, data_dir, "trip_coord").withColumns(
+    trips = (read_table(spark, data_dir, "trip_coord") if trips is None else trips).withColumns(
         {"_plat": tx.round_coord("lat"), "_plon": tx.round_coord("lon")})
     joined = lookup_join(trips, materialize(point_places(spark, data_dir)), ["_plat", "_plon"], "left")
     return joined.select("date_time", "lat", "lon", "base", "source_file",
                          "place_name", "state_name")
 
 
-def clean_coord_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_coord_feed(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> DataFrame:
     """Coordinate trips with places, the date text and a minute-precision HH:mm time."""
-    df = coord_trips_with_places(spark, data_dir)
+    df = coord_trips_with_places(spark, data_dir, trips)
     return df.select(tm.date_part("date_time").alias("date"),
                      tm.clock24_hhmm(tm.time_part("date_time")).alias("time"),
                      "lat", "lon", "base", "source_file", "place_name", "state_name")

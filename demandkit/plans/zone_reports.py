@@ -91,9 +91,9 @@ FROM trip_zone t LEFT JOIN zone_lookup z ON t.location_id = z.location_id
 """
 
 
-def clean_zone_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_zone_feed(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> DataFrame:
     """Zone trips with zone names, pickup date and time split, zone id dropped."""
-    df = trips_with_zones(spark, data_dir)
+    df = attach_zones(zone_trips(spark, data_dir) if trips is None else trips, zones(spark, data_dir))
     return df.select("dispatching_base_num", "affiliated_base_num", "source_file",
                      "borough", "zone", "service_zone",
                      tm.date_part("pickup_date").alias("date"),
