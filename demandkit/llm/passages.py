@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm.fm_index import FmIndex
-from demandkit.llm.storage import free_shuffles, saved
+from demandkit.llm.storage import free_shuffles, saved, saved_meanwhile
 from demandkit.llm.tokenizing import slices
 
 WINDOW = 13
@@ -191,11 +191,11 @@ def earliest_documents(words: list[bytes], first: np.ndarray, window: int) -> li
 
 def _marks(docs: DataFrame, window: int, seed_words: int, frequent: int) -> DataFrame:
     """(id, seeds, frequent): the seeds of each document that stand in others too, and the very frequent ones among them."""
-    seeds = saved(_seeds(docs, window, seed_words), "seeds")
-    # a document has a seed once, so two rows are two documents (or one id given twice, which costs some work only)
-    several = seeds.groupBy("seed").count().where("count > 1").select("seed", (F.col("count") >= frequent).alias("often"))
-    return saved(seeds.join(several, "seed").groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_list("seed").alias("seeds"), F.collect_list(F.when(F.col("often"), F.col("seed"))).alias("frequent")), "marks")
+    with saved_meanwhile(_seeds(docs, window, seed_words), "seeds") as seeds:
+        # a document has a seed once, so two rows are two documents (or one id given twice, which costs some work only)
+        several = seeds.groupBy("seed").count().where("count > 1").select("seed", (F.col("count") >= frequent).alias("often"))
+        return saved(seeds.join(several, "seed").groupBy(F.col("doc_id").alias("id")).agg(
+            F.collect_list("seed").alias("seeds"), F.collect_list(F.when(F.col("often"), F.col("seed"))).alias("frequent")), "marks")
 
 
 def _shared_stretches(docs: DataFrame, window: int, seed_words: int, frequent: int) -> DataFrame:
