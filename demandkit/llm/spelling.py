@@ -7,6 +7,10 @@ the same for any two near words, and a word has one signature for each pair of p
 (partition and enumerate). An edit also leaves the first or the last half of a word alone,
 so each signature carries one half, which keeps apart most words that merely share letters.
 Words that share a signature are joined and then compared letter by letter.
+
+All tables here grow with the number of words, and Spark estimates a table's size before
+words are turned into signatures, of which there are 24 to a word. So the joins ask for a
+merge of sorted partitions; Spark's driver would otherwise collect a table to broadcast it.
 """
 
 from __future__ import annotations
@@ -63,7 +67,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     signed = _signatures(words)
     a, b = signed.where("own").alias("a"), signed.alias("b")
-    pairs = (a.join(b, F.col("a.signature") == F.col("b.signature"))
+    pairs = (a.join(b.hint("merge"), F.col("a.signature") == F.col("b.signature"))
              .where("(NOT b.own OR a.word < b.word) AND levenshtein(a.word, b.word, 1) = 1")
              .select(F.col("a.word"), F.col("a.n"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct())
     pairs = saved(pairs, "near-words")
@@ -84,16 +88,16 @@ def group_variants(occurrences: DataFrame, min_letters: int = MIN_LETTERS, min_c
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("form"))).alias("best"))
     enough = -F.col("best.n") >= ratio * F.col("n")
-    found = saved(words.join(best, "word", "left").select(
+    found = saved(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(enough, F.col("best.form")).alias("form"), F.when(enough, -F.col("best.n")).alias("form_n")), "forms")
     # each round doubles how far a word has followed its forms; a chain is at most log(n) long, as n grows by `ratio`
     ends = found.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         further = ends.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = saved(ends.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        moved = saved(ends.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
         ends = moved.select("word", "root")
         if moved.where("next IS NOT NULL").isEmpty():
             break
-    return found.join(ends, "word", "left").select(
+    return found.join(ends.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

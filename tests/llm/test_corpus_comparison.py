@@ -101,6 +101,19 @@ def test_spelling_variants_equal_all_pairs(spark):
     assert spelling.group_variants(df.where("false")).count() == 0
 
 
+def test_words_are_never_collected_for_a_join(spark, monkeypatch):
+    plans = []
+
+    def kept(df, name, save=spelling.saved):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(df, name)
+
+    monkeypatch.setattr(spelling, "saved", kept)
+    words = spark.createDataFrame([("letter",)] * 30 + [("leter",)] * 5 + [("lettter",)] * 5, "word string")
+    kept(spelling.group_variants(words, min_letters=5), "variants")
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_letter_runs(spark):
     docs = docs_of(spark, [(1, "Don't ÀÉ-x9Yÿ\n"), (2, None), (None, "×a")])
     # U+00D7 lies inside the range of letters
