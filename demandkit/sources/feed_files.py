@@ -10,8 +10,9 @@ file lacks become null, and no row is lost. Header lines repeated inside a file
 the declared names has no header and stops the load, unless a report is asked for.
 
 Values may hold line breaks, quotes and backslashes. Since a line break alone then
-doesn't end a row, each file is read by one task; pass ``multi_line=False`` for large
-files whose values are known to hold none, and they are split over tasks.
+doesn't end a row, files that hold such values are read by one task each. A first look
+at the lines tells whether any do; if not, large files are split over tasks. A stream,
+whose files may come later, can't tell: pass ``multi_line=False`` to have them split.
 
 ``load_feed_folder`` turns a folder into a table with Structured Streaming's
 file source and ``availableNow``: the checkpoint records which files were
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.joins import lookup_join
+from ..session import materialize
 
 #: Text written for a null value; an empty string is written quoted.
 NULL_TEXT = ""
@@ -63,14 +65,21 @@ def file_headers(raw: DataFrame, schema: T.StructType) -> DataFrame:
     return headers.withColumn("_named", F.coalesce(F.arrays_overlap("_header", names), F.lit(False)))
 
 
-def _place(raw: DataFrame, headers: DataFrame, schema: T.StructType) -> DataFrame:
+def _is_header(raw: DataFrame):
+    """Whether a line repeats its file's header; the first cell tells for nearly all lines."""
     cells = _cells(raw)
-    placed = lookup_join(raw, headers.where("_named").drop("_named"), "_file", "inner")
-    line = F.array(*[F.lower(F.trim(F.col(c))) for c in cells])
-    placed = placed.where(~line.eqNullSafe(F.col("_header")))
+    return (F.lower(F.trim(cells[0])).eqNullSafe(F.get("_header", 0))
+            & F.array(*[F.lower(F.trim(F.col(c))) for c in cells]).eqNullSafe(F.col("_header")))
+
+
+def _place(raw: DataFrame, headers: DataFrame, schema: T.StructType) -> DataFrame:
+    # where each declared column stands is found once for each file, not for each row
+    at = F.array(*[(F.array_position("_header", f.name.lower()) - 1).cast("int") for f in schema.fields])
+    placed = lookup_join(raw, headers.where("_named").select("_file", "_header", at.alias("_at")), "_file", "inner")
+    placed = placed.where(~_is_header(raw)).select("_file", "_at", F.array(*_cells(raw)).alias("_line"))
     out = []
-    for f in schema.fields:
-        text = F.get(F.array(*cells), (F.array_position("_header", f.name.lower()) - 1).cast("int"))
+    for i, f in enumerate(schema.fields):
+        text = F.get("_line", F.get("_at", i))
         text = F.when(text == EMPTY_MARK, F.lit("")).otherwise(text)
         out.append((text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)).alias(f.name))
     return placed.select(*out, "_file")
@@ -83,34 +92,48 @@ def align_by_header(raw: DataFrame, schema: T.StructType) -> DataFrame:
     position of the line's file part in ``_start``. Raises ValueError if a file
     has no header.
     """
-    headers = file_headers(raw, schema)
+    headers = materialize(file_headers(raw, schema))
     unnamed = [r["_file"] for r in headers.where("NOT _named").select("_file").limit(10).collect()]
     if unnamed:
         raise ValueError(f"no header line in {', '.join(sorted(unnamed))}")
     return _place(raw, headers, schema)
 
 
-def file_layout(spark: SparkSession, folder: str, glob: str = "*.csv") -> tuple[int, dict[str, str]]:
-    """(columns of the widest first line, reader options for how the folder's files end their lines).
+#: A quoted value of a line, with its quotes; quotes inside it are doubled.
+_QUOTED = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\z)'
+
+
+def file_layout(spark: SparkSession, folder: str, glob: str = "*.csv") -> tuple[int, dict[str, str], bool]:
+    """(columns of the widest first line, reader options for how the folder's files end their lines, whether each line is a row).
 
     Header names hold no line break. Where files of a folder end their lines differently,
     each file's way is found by the reader, and a line break inside a value is read as a
     plain line feed if the file's lines end with a carriage return too.
+
+    Each line is a row if no quote is left open at its end. Lines of mere white space and
+    files with differing line ends don't count as such, since readers of single lines
+    treat them differently.
     """
+    value = F.col("value")
+    odd = ((value.contains('"') & F.regexp_replace(value, _QUOTED, "").contains('"')) | value.contains("\0")
+           | ((value != "") & (value != "\r") & (F.trim(value) == "")))
     first = (spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder)
              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-             .where("start = 0").groupBy("file").agg(F.first("value").alias("line")))
+             .groupBy("file").agg(F.first(F.when(F.col("start") == 0, value), ignorenulls=True).alias("line"), F.bool_or(odd).alias("odd"),
+                                  F.bool_and(value.endswith("\r")).alias("all"), F.bool_or(value.contains("\r")).alias("any")))
     returns = F.col("line").endswith("\r")
-    width, some, every = first.agg(F.max(F.size(F.split("line", ","))), F.bool_or(returns), F.bool_and(returns)).first()
-    return width or 1, {} if some != every else {"lineSep": "\r\n" if every else "\n"}
+    width, some, every, odd, clean = first.agg(
+        F.max(F.size(F.split("line", ","))), F.bool_or(returns), F.bool_and(returns), F.bool_or("odd"),
+        F.bool_and(F.col("all") | ~F.col("any"))).first()
+    return width or 1, {} if some != every else {"lineSep": "\r\n" if every else "\n"}, bool(some == every and clean and not odd)
 
 
 def read_raw_lines(spark: SparkSession, folder: str, glob: str = "*.csv",
                    exclude: tuple[str, ...] = (), multi_line: bool = True) -> DataFrame:
     """Every row of every matching file as text columns, with the file name."""
-    width, line_ends = file_layout(spark, folder, glob)
+    width, line_ends, single = file_layout(spark, folder, glob)
     raw = (spark.read.schema(_raw_schema(width))
-           .options(**_TEXT_AS_IT_IS, **line_ends, multiLine=multi_line).option("pathGlobFilter", glob).option("mode", "PERMISSIVE")
+           .options(**_TEXT_AS_IT_IS, **line_ends, multiLine=multi_line and not single).option("pathGlobFilter", glob).option("mode", "PERMISSIVE")
            .csv(folder)
            .withColumns({"_file": F.col("_metadata.file_name"), "_start": F.col("_metadata.file_block_start")}))
     if exclude:
@@ -141,15 +164,16 @@ def read_feed_folder_report(spark: SparkSession, folder: str, schema: T.StructTy
     other than headers and ``rows_loaded`` those that were aligned.
     """
     raw = read_raw_lines(spark, folder, glob, exclude, multi_line)
-    headers = file_headers(raw, schema)
+    headers = materialize(file_headers(raw, schema))
     rows = _place(raw, headers, schema)
-    loaded = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    counts = (lookup_join(raw, headers, "_file", "left").groupBy("_file", F.coalesce("_named", F.lit(False)).alias("_named"))
+              .agg(F.count(F.lit(1)).alias("_all"), F.count_if(~_is_header(raw)).alias("_rows")))
     # scans pass over empty files, so their names come from the folder's listing
     names = {unquote(path.rsplit("/", 1)[1]) for path in raw.inputFiles()} - set(exclude)
     listed = spark.createDataFrame([(n,) for n in names if fnmatch(n, glob)], "_file string")
-    found = (raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_all")).join(listed, "_file", "full")
-             .join(headers.select("_file", "_named"), "_file", "left").join(loaded, "_file", "left"))
-    named, n = F.coalesce("_named", F.lit(False)), F.coalesce("rows_loaded", F.lit(0))
+    found = counts.join(listed, "_file", "full")
+    named = F.coalesce("_named", F.lit(False))
+    n = F.when(named, F.col("_rows")).otherwise(0)
     report = found.select(
         F.col("_file").alias(file_col), F.when(named, n).otherwise(F.coalesce("_all", F.lit(0))).alias("lines"),
         n.alias("rows_loaded"), named.alias("has_header"),
@@ -178,7 +202,7 @@ def load_feed_folder(spark: SparkSession, folder: str, schema: T.StructType, tar
     overwrite, so a batch replayed after a stop replaces its earlier output
     instead of doubling it. Returns the loaded table.
     """
-    width, line_ends = file_layout(spark, folder, glob)
+    width, line_ends, _ = file_layout(spark, folder, glob)
     stream = (spark.readStream.schema(_raw_schema(width))
               .options(**_TEXT_AS_IT_IS, **line_ends, multiLine=multi_line).option("pathGlobFilter", glob)
               .option("maxFilesPerTrigger", max_files_per_batch)

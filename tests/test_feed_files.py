@@ -154,3 +154,25 @@ def test_values_with_line_breaks_quotes_and_backslashes_come_back(spark, tmp_pat
     assert sorted(map(tuple, read_feed_folder(spark, written, schema).collect())) == rows
     loaded = load_feed_folder(spark, str(by_hand), schema, str(tmp_path / "loaded"), str(tmp_path / "checkpoint"))
     assert sorted((r["name"], r["note"]) for r in loaded.collect()) == rows
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_are_split_unless_a_value_holds_a_line_break(spark, tmp_path, end):
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("name", "note")])
+    rows = [(str(i), ['a "quoted", word', " spaced ", "plain", ""][i % 4]) for i in range(2000)]
+
+    def read(folder, more):
+        (tmp_path / folder).mkdir()
+        with open(tmp_path / folder / "a.csv", "w", newline="") as file:
+            csv.writer(file, lineterminator=end).writerows([("name", "note"), *rows, *more])
+        found = read_feed_folder(spark, str(tmp_path / folder), schema)
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(((n, t or None) for n, t in [*rows, *more]), key=repr)
+        return found.rdd.getNumPartitions()
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        assert read("lines", []) > 1
+        assert read("breaks", [("x", "two\nlines")]) == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
