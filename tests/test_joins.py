@@ -1,6 +1,7 @@
 """The skew-aware lookup join gives the rows of a plain join on every path."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandkit.operators.joins import hot_keys, lookup_join
 
@@ -42,3 +43,17 @@ def test_large_lookup_is_joined_once(spark, tmp_path, monkeypatch):
     plan = lookup_join(fact, means, "k")._jdf.queryExecution().optimizedPlan().toString()
     # the fact rows, the lookup made from them, and the count of hot keys for either side
     assert plan.count("Relation [") <= 4
+
+
+def test_large_tables_are_not_written_before_a_join(spark, monkeypatch):
+    """Only the few hot keys are written, and rows of a hot key are still dealt over many parts."""
+    from demandkit.operators import joins
+
+    written = []
+    monkeypatch.setattr(joins, "materialize", lambda df, save=joins.materialize: written.append(df.count()) or save(df))
+    rows = spark.range(5000).selectExpr("if(id % 5 = 0, id, -1) AS k", "concat('v', id) AS v")
+    lookup = rows.select("k").distinct().withColumn("name", F.concat(F.lit("n"), "k"))
+    got = lookup_join(rows, lookup, "k", max_broadcast_rows=0)
+    assert written == [1]
+    assert sorted(got.collect()) == sorted(rows.withColumn("name", F.concat(F.lit("n"), "k")).collect())
+    assert rows.select(joins._dealt(rows).alias("part")).distinct().count() == joins.HOT_PARTS
