@@ -16,8 +16,8 @@ kind being ``place``, ``state`` or ``suffix``:
    nothing found, or a null address, gives ``''``.
 
 The job runs on distinct addresses only. Each distinct address becomes its
-n-gram rows, which are matched by a broadcast equi-join to the vocabulary and
-folded back per address; all of it stays in the partitioning created by the
+n-gram rows, which are matched by a broadcast equi-join to the vocabulary; the
+matches are folded back per address; all of it stays in the partitioning created by the
 ``distinct``, so the only shuffle is the deduplication itself. The result is
 joined back to the trips with ``lookup_join``, which keeps a hot address from
 landing in one task.
@@ -74,6 +74,8 @@ def extract_place_state(addresses: DataFrame, col: str, vocabulary: DataFrame) -
     rows, size = measure(vocabulary)
     matched = lookup_join(grams, names.withColumnRenamed("_phrase", "_upper"), "_upper", "left",
                           lookup_rows=rows, lookup_bytes=size)
+    # most runs of tokens match nothing; beside the matches, one row keeps each address
+    matched = matched.where(F.col("_kind").isNotNull() | (F.coalesce("_start", F.lit(0)) + F.coalesce("_len", F.lit(1)) == 1))
     matched = lookup_join(matched, suffixes, "_next", "left", lookup_rows=rows, lookup_bytes=size)
 
     match = F.when(F.col("_kind").isNotNull() & F.col("_before_suffix").isNull(), F.struct(
