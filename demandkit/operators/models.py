@@ -5,18 +5,19 @@ runs on ``GBTRegressor``: each tree level is one distributed pass that sends
 split statistics, not rows, to the Spark driver. The assembled training table
 is persisted once and shared by all three fits.
 
-MLlib's own validation-based stopping uses a tolerance, not a patience, so
-early stopping is done after the fact: every model is grown to its full
-round count, its per-round error curve comes from ``evaluateEachIteration``,
-the stopping rule runs on that curve, and the model is scored with only its
-first ``best_round`` trees (a weighted sum of the trees' predictions, which
-over all trees equals the ensemble's own prediction).
+MLlib's own validation-based stopping uses a tolerance, not a patience, so the
+stopping rule runs on the per-round error curve of ``evaluateEachIteration``.
+``fit_until_stopped`` grows a few rounds and goes on only while the rule lets it:
+with the same seed, the first trees are the same however many follow. A model is
+scored with its first ``best_round`` trees (a weighted sum of the trees'
+predictions, which over all trees equals the ensemble's own prediction).
 """
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -46,6 +47,8 @@ FEATURE_FRACTION = "0.9"
 MIN_ROWS_PER_LEAF = 1
 # Rounds without improvement on the hold-out rows before training stops.
 PATIENCE = 2
+# Rounds grown before the stopping rule is first asked.
+FIRST_ROUNDS = 4
 
 
 def assemble(df: DataFrame, features: list[str]) -> DataFrame:
@@ -54,14 +57,18 @@ def assemble(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def fit_gbt(train: DataFrame, cfg: TreeConfig, seed: int, label: str = "label") -> GBTRegressionModel:
-    """Grow one squared-error boosted-tree model to its full round count."""
+    """Grow one squared-error boosted-tree model to its full round count.
+
+    Each row finds its node from the root again at every level. Keeping the nodes would
+    cost an object for each row and level, which large tables have no memory for.
+    """
     ensure_checkpoint_dir(train.sparkSession)
     gbt = GBTRegressor(
         featuresCol="features", labelCol=label, predictionCol="prediction",
         lossType="squared", maxDepth=cfg.max_depth, maxIter=cfg.rounds,
         stepSize=STEP_SIZE, subsamplingRate=SUBSAMPLE,
         featureSubsetStrategy=FEATURE_FRACTION, minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10, seed=seed)
+        maxMemoryInMB=1024, cacheNodeIds=False, checkpointInterval=10, seed=seed)
     return gbt.fit(train)
 
 
@@ -79,6 +86,36 @@ def fit_ensemble(train: DataFrame, configs=SPEND_MODELS, seed: int = 42,
         return {model: f.result() for model, f in futures.items()}
 
 
+def fit_until_stopped(train: DataFrame, holdout: DataFrame, configs=SPEND_MODELS, seed: int = 42,
+                      patience: int = PATIENCE, parallelism: int = 3) -> dict[int, GBTRegressionModel]:
+    """As ``fit_ensemble``, but a model whose hold-out error has stopped improving grows no further.
+
+    Its first trees are those of the full model, up to the round that ends ``patience``
+    rounds in a row without improvement, or a few more.
+    """
+    def grow(cfg: TreeConfig) -> GBTRegressionModel:
+        rounds = FIRST_ROUNDS
+        while True:
+            model = fit_gbt(train, replace(cfg, rounds=min(rounds, cfg.rounds)), seed)
+            if rounds >= cfg.rounds or has_stopped(rmse_curve(model, holdout), patience):
+                return model
+            rounds *= 2
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(zip([cfg.model for cfg in configs], pool.map(grow, configs)))
+
+
+def has_stopped(errors: list[float], patience: int = PATIENCE) -> bool:
+    """Whether some ``patience`` rounds in a row have no error below every earlier one."""
+    least, failed = math.inf, 0
+    for error in errors:
+        failed = 0 if error < least else failed + 1
+        least = min(least, error)
+        if failed == patience:
+            return True
+    return False
+
+
 def persist(df: DataFrame) -> DataFrame:
     """Keep a table that several fits and evaluations reread."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

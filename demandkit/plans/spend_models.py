@@ -2,8 +2,8 @@
 
 Validation splits the labelled purchases 80:20 with a seed, learns the
 one-hot levels and the mean-spend features on the training part only (so no
-hold-out label leaks into a feature), grows the three boosted-tree models,
-stops each one early on its hold-out curve and scores the hold-out rows.
+hold-out label leaks into a feature), grows the three boosted-tree models until
+their hold-out curves stop improving and scores the hold-out rows.
 Scoring fits the same ensemble on all labelled rows and predicts every row to
 score; customers and products the labelled rows never show take the overall
 mean spend as their mean feature.
@@ -44,6 +44,11 @@ def features_for(df: DataFrame, levels: list[str], means: TargetMeans) -> DataFr
     return mdl.assemble(out, FEATURE_COLUMNS)
 
 
+def training_table(rows: DataFrame) -> DataFrame:
+    """Only what the fits read, features and labels, kept for all of them."""
+    return mdl.persist(rows.select("features", "label"))
+
+
 @dataclass
 class ValidationRun:
     """Fitted state of one validation: feature tables, models, curves, stopping."""
@@ -61,11 +66,22 @@ _RUNS: dict[tuple, ValidationRun] = {}
 
 
 def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                   fraction: float = 0.8) -> ValidationRun:
-    """Split, featurise, fit the three models and evaluate them (kept per session)."""
-    key = (id(spark.sparkContext), data_dir, table_version(spark, data_dir, "purchase_train"), seed, fraction)
+                   fraction: float = 0.8, whole: bool = True) -> ValidationRun:
+    """Split, featurise, fit the three models and evaluate them (kept per session).
+
+    Unless ``whole``, models stop growing once the stopping rule has ended them, and the
+    curve ends there too. Stopping rounds and all scores are the same.
+    """
+    key = (id(spark.sparkContext), data_dir, table_version(spark, data_dir, "purchase_train"), seed, fraction, True)
+    short = (*key[:-1], False)
     if key in _RUNS:
         return _RUNS[key]
+    if short in _RUNS:
+        if not whole:
+            return _RUNS[short]
+        run = _RUNS.pop(short)
+        _RUNS[key] = _evaluated(spark, run.train, run.holdout, mdl.fit_ensemble(run.train, mdl.SPEND_MODELS, seed), run.levels, run.means)
+        return _RUNS[key]
     for old in [k for k in _RUNS if k[:2] == key[:2] and k[2] != key[2]]:  # its table was replaced
         _RUNS[old].train.unpersist()
         _RUNS.pop(old).holdout.unpersist()
@@ -79,16 +95,20 @@ def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     holdout_rows = parts.where(F.col("part") == "holdout").drop("part")
     levels = learn_levels(labelled, "city_category")
     means = TargetMeans.fit(train_rows)
-    train = mdl.persist(features_for(train_rows, levels, means))
+    train = training_table(features_for(train_rows, levels, means))
     holdout = mdl.persist(features_for(holdout_rows, levels, means))
-    models = mdl.fit_ensemble(train, mdl.SPEND_MODELS, seed)
-    curves = mdl.evaluate_curves(models, {"train": train, "holdout": holdout})
-    curve = mdl.learning_curves(spark, curves)
+    models = mdl.fit_ensemble(train, mdl.SPEND_MODELS, seed) if whole else mdl.fit_until_stopped(train, holdout, mdl.SPEND_MODELS, seed)
+    run = _evaluated(spark, train, holdout, models, levels, means)
+    _RUNS[key if whole else short] = run
+    return run
+
+
+def _evaluated(spark: SparkSession, train: DataFrame, holdout: DataFrame, models: dict[int, GBTRegressionModel],
+               levels: list[str], means: TargetMeans) -> ValidationRun:
+    curve = mdl.learning_curves(spark, mdl.evaluate_curves(models, {"train": train, "holdout": holdout}))
     stopping = mdl.early_stopping(curve)
     best = {r["model"]: r["best_round"] for r in stopping.collect()}
-    run = ValidationRun(train, holdout, models, curve, stopping, levels, means, best)
-    _RUNS[key] = run
-    return run
+    return ValidationRun(train, holdout, models, curve, stopping, levels, means, best)
 
 
 def gbt_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +118,12 @@ def gbt_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best round, stopping round and best hold-out RMSE of each model."""
-    return validation_run(spark, data_dir).stopping
+    return validation_run(spark, data_dir, whole=False).stopping
 
 
 def fit_spend_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's size, rounds used and its errors at that round."""
-    run = validation_run(spark, data_dir)
+    run = validation_run(spark, data_dir, whole=False)
     configs = spark.createDataFrame(
         [(c.model, c.max_depth, c.rounds) for c in mdl.SPEND_MODELS],
         "model int, max_depth int, max_rounds int")
@@ -115,7 +135,7 @@ def fit_spend_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_spend(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every hold-out row scored by each model with its first best_round trees."""
-    run = validation_run(spark, data_dir, seed)
+    run = validation_run(spark, data_dir, seed, whole=False)
     out = run.holdout
     for m, col in PREDICTION_COLUMNS.items():
         out = mdl.predict_rounds(run.models[m], out, run.best_rounds[m], col)
@@ -177,7 +197,7 @@ def predict_spend_ranges(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     rows. The rows are written to ``ranges`` below out_dir, a new scratch folder by
     default, and the measured coverage to ``coverage``.
     """
-    run = validation_run(spark, data_dir, seed)
+    run = validation_run(spark, data_dir, seed, whole=False)
     columns = list(PREDICTION_COLUMNS.values())
     pair = ["user_id", "product_id"]
     halves = materialize(split_rows(ensemble_mean(predict_spend(spark, data_dir, seed), columns, "predicted").select(
@@ -205,7 +225,7 @@ def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_rmse_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ensemble RMSE on the hold-out rows per city category and encoded age band."""
-    run = validation_run(spark, data_dir)
+    run = validation_run(spark, data_dir, whole=False)
     out = run.holdout
     for m, col in PREDICTION_COLUMNS.items():
         out = mdl.predict_rounds(run.models[m], out, run.best_rounds[m], col)
@@ -221,7 +241,7 @@ def spend_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEF
     Every hold-out row is paired with a random one, each used once. For each feature
     the row is scored with its partner's value of that feature and its own other values.
     """
-    run = validation_run(spark, data_dir, seed)
+    run = validation_run(spark, data_dir, seed, whole=False)
     rows = run.holdout.select("label", F.array(*FEATURE_COLUMNS).alias("own"))
     partners = shuffle_rows(rows.select(F.col("own").alias("other")), seed + 1)
     # 0 leaves the row as it is, k takes feature k from the partner
@@ -262,6 +282,7 @@ def run_validation(spark: SparkSession, data_dir: str, out_dir: str,
     Returns the RMSE report (per model and for the ensemble). Each model is saved
     with all its trees below ``models/<number>``.
     """
+    run = validation_run(spark, data_dir, seed)
     labelled = read_table(spark, data_dir, "purchase_train")
     prof.describe(labelled, [f.name for f in labelled.schema.fields
                              if f.dataType.typeName() in ("integer", "long")]) \
@@ -270,7 +291,6 @@ def run_validation(spark: SparkSession, data_dir: str, out_dir: str,
         f"{out_dir.rstrip('/')}/profile_columns")
     scored = ensemble_mean_predictions(spark, data_dir, seed)
     scored.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/scored_holdout")
-    run = validation_run(spark, data_dir, seed)
     for m, model in run.models.items():
         model.save(f"{out_dir.rstrip('/')}/models/{m}")
     run.stopping.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/early_stopping")
@@ -287,7 +307,7 @@ def score_purchases(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     to_score = read_table(spark, data_dir, "purchase_test")
     levels = learn_levels(labelled, "city_category")
     means = TargetMeans.fit(labelled)
-    train = mdl.persist(features_for(labelled, levels, means))
+    train = training_table(features_for(labelled, levels, means))
     scored = features_for(to_score, levels, means)
     for m, model in mdl.fit_ensemble(train, mdl.SPEND_MODELS, seed).items():
         scored = mdl.predict_rounds(model, scored, None, PREDICTION_COLUMNS[m])

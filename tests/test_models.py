@@ -39,6 +39,21 @@ def test_partial_scoring_matches_curve(small_run):
         assert rmse == pytest.approx(curve[k - 1], rel=1e-9)
 
 
+def test_models_grow_only_until_the_stopping_rule_ends_them(spark, sf0001, small_run):
+    """The trees grown are those of the whole models, and so are the rounds used."""
+    grown = mdl.fit_until_stopped(small_run.train, small_run.holdout, seed=sampling.DEFAULT_SEED)
+    for r in small_run.stopping.collect():
+        few, whole = grown[r.model], small_run.models[r.model]
+        assert r.stop_round <= few.getNumTrees <= max(mdl.FIRST_ROUNDS, 2 * r.stop_round)
+        assert [t.toDebugString.split("\n", 1)[1] for t in few.trees] == [
+            t.toDebugString.split("\n", 1)[1] for t in whole.trees[:few.getNumTrees]]
+
+
+@pytest.mark.parametrize("errors, stopped", [([5, 4, 4.5, 4.6, 3], True), ([5, 4, 4.5, 3, 3], False), ([3, 3, 3], True), ([], False)])
+def test_stopping_rule_on_a_growing_model(errors, stopped):
+    assert mdl.has_stopped(errors) == stopped
+
+
 def test_ensemble_laws(spark, sf0001, small_run):
     scored = spend_models.ensemble_mean_predictions(spark, sf0001)
     n = spark.read.parquet(f"{sf0001}/purchase_train.parquet").count()
