@@ -7,7 +7,7 @@ is persisted once and shared by all three fits.
 
 MLlib's own validation-based stopping uses a tolerance, not a patience, so the
 stopping rule runs on the per-round error curve of ``evaluateEachIteration``.
-``fit_until_stopped`` grows a few rounds and goes on only while the rule lets it:
+``fit_until_stopped`` grows a few rounds, and all of them only if the rule lets it:
 with the same seed, the first trees are the same however many follow. A model is
 scored with its first ``best_round`` trees (a weighted sum of the trees'
 predictions, which over all trees equals the ensemble's own prediction).
@@ -88,18 +88,18 @@ def fit_ensemble(train: DataFrame, configs=SPEND_MODELS, seed: int = 42,
 
 def fit_until_stopped(train: DataFrame, holdout: DataFrame, configs=SPEND_MODELS, seed: int = 42,
                       patience: int = PATIENCE, parallelism: int = 3) -> dict[int, GBTRegressionModel]:
-    """As ``fit_ensemble``, but a model whose hold-out error has stopped improving grows no further.
+    """As ``fit_ensemble``, but a model whose hold-out error stops improving early grows no further.
 
-    Its first trees are those of the full model, up to the round that ends ``patience``
-    rounds in a row without improvement, or a few more.
+    Its first trees are those of the full model. MLlib can't add trees to a fitted model, so
+    one that is still improving after the first few rounds is grown whole at once: on large
+    tables most are, and every further stop on the way would repeat all rounds before it.
     """
     def grow(cfg: TreeConfig) -> GBTRegressionModel:
-        rounds = FIRST_ROUNDS
-        while True:
-            model = fit_gbt(train, replace(cfg, rounds=min(rounds, cfg.rounds)), seed)
-            if rounds >= cfg.rounds or has_stopped(rmse_curve(model, holdout), patience):
+        if cfg.rounds > FIRST_ROUNDS:
+            model = fit_gbt(train, replace(cfg, rounds=FIRST_ROUNDS), seed)
+            if has_stopped(rmse_curve(model, holdout), patience):
                 return model
-            rounds *= 2
+        return fit_gbt(train, cfg, seed)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(zip([cfg.model for cfg in configs], pool.map(grow, configs)))

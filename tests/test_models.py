@@ -54,6 +54,15 @@ def test_stopping_rule_on_a_growing_model(errors, stopped):
     assert mdl.has_stopped(errors) == stopped
 
 
+def test_a_model_that_keeps_improving_is_grown_whole_at_once(monkeypatch):
+    grown = []
+    monkeypatch.setattr(mdl, "fit_gbt", lambda train, cfg, seed: grown.append(cfg.rounds) or cfg)
+    monkeypatch.setattr(mdl, "rmse_curve", lambda cfg, df: [1 / (r + 1) for r in range(cfg.rounds)])
+    config = mdl.TreeConfig(1, 8, 35)
+    assert mdl.fit_until_stopped(None, None, [config]) == {1: config}
+    assert grown == [mdl.FIRST_ROUNDS, 35]
+
+
 def test_ensemble_laws(spark, sf0001, small_run):
     scored = spend_models.ensemble_mean_predictions(spark, sf0001)
     n = spark.read.parquet(f"{sf0001}/purchase_train.parquet").count()
