@@ -202,7 +202,7 @@ def _shared_stretches(docs: DataFrame, window: int, seed_words: int, frequent: i
     """The stretches, as _places returns them, that may hold windows of several documents."""
     marks = _marks(docs, window, seed_words, frequent)
     free_shuffles(docs.sparkSession)
-    return saved(_places(docs.join(marks, F.col("doc_id") == F.col("id")), window, seed_words), "stretches")
+    return _places(docs.join(marks, F.col("doc_id") == F.col("id")), window, seed_words)
 
 
 def _search(places: DataFrame, window: int, shard_words: int) -> DataFrame:
@@ -223,8 +223,8 @@ def _search(places: DataFrame, window: int, shard_words: int) -> DataFrame:
                 [held["shard"].take(some).combine_chunks(), held["name"].take(some).combine_chunks(),
                  pa.array([earliest[i] for i in some.tolist()], pa.list_(pa.int64()))], ["shard", "name", "earliest"])
 
-    return saved(merged.select("shard", F.xxhash64("words").alias("name"), "words", "low", "high")
-                 .repartition(shards, "shard").mapInArrow(search, "shard long, name long, earliest array<long>"), "earliest")
+    return merged.select("shard", F.xxhash64("words").alias("name"), "words", "low", "high").repartition(shards, "shard").mapInArrow(
+        search, "shard long, name long, earliest array<long>")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS,
@@ -236,14 +236,14 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, seed_words: int = SE
     than one another.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    places = _shared_stretches(docs, window, seed_words, frequent)
-    free_shuffles(docs.sparkSession)
-    found = _search(places, window, shard_words)
-    free_shuffles(docs.sparkSession)
-    hits = places.select("doc_id", "text_key", "start", "shard", F.xxhash64("words").alias("name")).join(found, ["shard", "name"])
-    nth = F.filter(F.transform("earliest", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
-    return saved(hits.select("doc_id", "text_key", nth.alias("starts")).where(F.size("starts") > 0)
-                 .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeated-windows")
+    with saved_meanwhile(_shared_stretches(docs, window, seed_words, frequent), "stretches") as places:
+        free_shuffles(docs.sparkSession)
+        with saved_meanwhile(_search(places, window, shard_words), "earliest") as found:
+            free_shuffles(docs.sparkSession)
+            hits = places.select("doc_id", "text_key", "start", "shard", F.xxhash64("words").alias("name")).join(found, ["shard", "name"])
+            nth = F.filter(F.transform("earliest", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
+            return saved(hits.select("doc_id", "text_key", nth.alias("starts")).where(F.size("starts") > 0)
+                         .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeated-windows")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, **options) -> DataFrame:

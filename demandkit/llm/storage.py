@@ -27,10 +27,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 @contextmanager
 def saved_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """As saved, but the files are removed at the end of the block. Save what is made from them before."""
-    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    spark, path, schema = df.sparkSession, scratch_path(df.sparkSession, name), df.schema
     try:
         df.write.parquet(path)
-        yield spark.read.schema(df.schema).parquet(path)
+        del df  # or free_shuffles would keep its shuffles during the block
+        yield spark.read.schema(schema).parquet(path)
     finally:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -65,6 +65,9 @@ def test_repeated_passages_go_from_later_documents(spark):
         got = passages.remove_repeated_passages(docs, window=5, seed_words=2, **options)
         assert sorted(map(tuple, got.collect()), key=repr) == left_over(rows, 5)
     assert passages.remove_repeated_passages(docs.where("false")).count() == 0
+    # tables that only lead to the repeated windows are gone
+    left = {name.rsplit("-", 1)[0] for name in os.listdir(spark.conf.get("spark.checkpoint.dir"))}
+    assert "repeated-windows" in left and not left & {"seeds", "stretches", "earliest"}
 
 
 def variants(words):
