@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from conftest import assert_same_rows, rows_of, sql_rows
 
+from demandkit.plans import service_periods
 from demandkit.plans.double_reports import close_reports
 from demandkit.plans.point_summaries import daily_summaries, distinct_points_by_week, points_between
 from demandkit.plans.service_periods import BASE_ZONE_PERIODS_SQL, base_zone_periods, periods_by_gap
@@ -18,6 +19,15 @@ def test_service_periods(spark, data_root, name):
     assert_same_rows(base_zone_periods(spark, f"{data_root}/{name}"), f"{data_root}/{name}", BASE_ZONE_PERIODS_SQL)
 
 
+def test_partitions_of_periods_follow_the_number_of_trips(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(service_periods, "TRIPS_PER_PARTITION", 100)
+    trips = read_table(spark, sf0001, "trip_zone").count()
+    got = base_zone_periods(spark, sf0001)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert trips > 3000 and plan.count(f", {1 + trips // 100}\n") == 3
+    assert rows_of(got) == sql_rows(sf0001, BASE_ZONE_PERIODS_SQL)
+
+
 def test_periods_run_past_midnight_and_end_at_the_gap(spark):
     at = lambda text: datetime.fromisoformat(f"2015-01-{text}")
     times = ["01 22:30", "01 23:29", "02 00:28", "02 01:28", "02 02:27", "03 02:27"]
