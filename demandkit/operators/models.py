@@ -1,9 +1,9 @@
 """Boosted-tree spend models on MLlib: fit, learning curves, early stopping, scoring.
 
-Three squared-error gradient-boosted tree ensembles are averaged. Training
-runs on ``GBTRegressor``: each tree level is one distributed pass that sends
-split statistics, not rows, to the Spark driver. The assembled training table
-is persisted once and shared by all three fits.
+Three squared-error gradient-boosted tree ensembles are averaged. The operator
+in ``boosting`` grows them: each tree level is one distributed pass that sends
+split statistics, not rows, to the Spark driver. The training rows are binned
+once and shared by all three fits.
 
 MLlib's own validation-based stopping uses a tolerance, not a patience, so the
 stopping rule runs on the per-round error curve of ``evaluateEachIteration``.
@@ -22,11 +22,11 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from .boosting import BinnedRows, binned, fit_boosted_trees
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ SPEND_MODELS = (TreeConfig(1, 8, 20), TreeConfig(2, 12, 20), TreeConfig(3, 6, 35
 # split, and the smallest number of rows in a leaf.
 STEP_SIZE = 0.5
 SUBSAMPLE = 0.9
-FEATURE_FRACTION = "0.9"
+FEATURE_FRACTION = 0.9
 MIN_ROWS_PER_LEAF = 1
 # Rounds without improvement on the hold-out rows before training stops.
 PATIENCE = 2
@@ -56,20 +56,9 @@ def assemble(df: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="features").transform(df)
 
 
-def fit_gbt(train: DataFrame, cfg: TreeConfig, seed: int, label: str = "label") -> GBTRegressionModel:
-    """Grow one squared-error boosted-tree model to its full round count.
-
-    Each row finds its node from the root again at every level. Keeping the nodes would
-    cost an object for each row and level, which large tables have no memory for.
-    """
-    ensure_checkpoint_dir(train.sparkSession)
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol=label, predictionCol="prediction",
-        lossType="squared", maxDepth=cfg.max_depth, maxIter=cfg.rounds,
-        stepSize=STEP_SIZE, subsamplingRate=SUBSAMPLE,
-        featureSubsetStrategy=FEATURE_FRACTION, minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        maxMemoryInMB=1024, cacheNodeIds=False, checkpointInterval=10, seed=seed)
-    return gbt.fit(train)
+def fit_gbt(train: BinnedRows, cfg: TreeConfig, seed: int) -> GBTRegressionModel:
+    """Grow one squared-error boosted-tree model to its full round count."""
+    return fit_boosted_trees(train, cfg.max_depth, cfg.rounds, STEP_SIZE, SUBSAMPLE, FEATURE_FRACTION, MIN_ROWS_PER_LEAF, seed)
 
 
 def fit_ensemble(train: DataFrame, configs=SPEND_MODELS, seed: int = 42,
@@ -81,8 +70,8 @@ def fit_ensemble(train: DataFrame, configs=SPEND_MODELS, seed: int = 42,
     running the members side by side keeps the executors busy instead of
     waiting on one job at a time.
     """
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {cfg.model: pool.submit(fit_gbt, train, cfg, seed) for cfg in configs}
+    with binned(train) as rows, ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {cfg.model: pool.submit(fit_gbt, rows, cfg, seed) for cfg in configs}
         return {model: f.result() for model, f in futures.items()}
 
 
@@ -90,18 +79,18 @@ def fit_until_stopped(train: DataFrame, holdout: DataFrame, configs=SPEND_MODELS
                       patience: int = PATIENCE, parallelism: int = 3) -> dict[int, GBTRegressionModel]:
     """As ``fit_ensemble``, but a model whose hold-out error stops improving early grows no further.
 
-    Its first trees are those of the full model. MLlib can't add trees to a fitted model, so
+    Its first trees are those of the full model. A fitted model can't get further trees, so
     one that is still improving after the first few rounds is grown whole at once: on large
     tables most are, and every further stop on the way would repeat all rounds before it.
     """
     def grow(cfg: TreeConfig) -> GBTRegressionModel:
         if cfg.rounds > FIRST_ROUNDS:
-            model = fit_gbt(train, replace(cfg, rounds=FIRST_ROUNDS), seed)
+            model = fit_gbt(rows, replace(cfg, rounds=FIRST_ROUNDS), seed)
             if has_stopped(rmse_curve(model, holdout), patience):
                 return model
-        return fit_gbt(train, cfg, seed)
+        return fit_gbt(rows, cfg, seed)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with binned(train) as rows, ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(zip([cfg.model for cfg in configs], pool.map(grow, configs)))
 
 

@@ -309,7 +309,9 @@ def score_purchases(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     means = TargetMeans.fit(labelled)
     train = training_table(features_for(labelled, levels, means))
     scored = features_for(to_score, levels, means)
-    for m, model in mdl.fit_ensemble(train, mdl.SPEND_MODELS, seed).items():
+    models = mdl.fit_ensemble(train, mdl.SPEND_MODELS, seed)
+    train.unpersist()
+    for m, model in models.items():
         scored = mdl.predict_rounds(model, scored, None, PREDICTION_COLUMNS[m])
     scored = ensemble_mean(scored, list(PREDICTION_COLUMNS.values()), "purchase")
     return scored.select("user_id", "product_id", "purchase")
