@@ -9,8 +9,7 @@ MLlib's own validation-based stopping uses a tolerance, not a patience, so the
 stopping rule runs on the per-round error curve of ``evaluateEachIteration``.
 ``fit_until_stopped`` grows a few rounds, and all of them only if the rule lets it:
 with the same seed, the first trees are the same however many follow. A model is
-scored with its first ``best_round`` trees (a weighted sum of the trees'
-predictions, which over all trees equals the ensemble's own prediction).
+scored with its first ``best_round`` trees, as a model of their own.
 """
 
 from __future__ import annotations
@@ -18,9 +17,8 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,13 +80,17 @@ def fit_until_stopped(train: DataFrame, holdout: DataFrame, configs=SPEND_MODELS
     Its first trees are those of the full model. A fitted model can't get further trees, so
     one that is still improving after the first few rounds is grown whole at once: on large
     tables most are, and every further stop on the way would repeat all rounds before it.
+    Trees after the round at which it stops are then left out.
     """
     def grow(cfg: TreeConfig) -> GBTRegressionModel:
         if cfg.rounds > FIRST_ROUNDS:
             model = fit_gbt(rows, replace(cfg, rounds=FIRST_ROUNDS), seed)
             if has_stopped(rmse_curve(model, holdout), patience):
                 return model
-        return fit_gbt(rows, cfg, seed)
+        model = fit_gbt(rows, cfg, seed)
+        errors = rmse_curve(model, holdout)
+        stop = next((r for r in range(1, len(errors)) if has_stopped(errors[:r], patience)), None)
+        return first_trees(model, stop) if stop else model
 
     with binned(train) as rows, ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(zip([cfg.model for cfg in configs], pool.map(grow, configs)))
@@ -168,22 +170,21 @@ def early_stopping(curve: DataFrame, patience: int = PATIENCE) -> DataFrame:
                        F.col("_b.holdout_rmse").alias("best_score"))
 
 
+def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The model of the first ``rounds`` trees alone."""
+    context = SparkContext.getOrCreate()
+    regression, array = context._jvm.org.apache.spark.ml.regression, context._gateway.new_array
+    trees, weights = array(regression.DecisionTreeRegressionModel, rounds), array(context._jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights)):
+        trees[i], weights[i] = tree._java_obj, float(weight)
+    return GBTRegressionModel(regression.GBTRegressionModel(f"{model.uid}_{rounds}", trees, weights)).setFeaturesCol(model.getFeaturesCol())
+
+
 def predict_rounds(model: GBTRegressionModel, df: DataFrame, rounds: int | None,
                    output: str) -> DataFrame:
     """Add ``output``: the prediction of the model's first ``rounds`` trees."""
-    n = model.getNumTrees
-    if rounds is None or rounds >= n:
-        return model.copy().setPredictionCol(output).transform(df)
-    trees = model.trees[:rounds]
-    weights = model.treeWeights[:rounds]
-    out = df
-    names = []
-    for i, tree in enumerate(trees):
-        name = f"_{output}_t{i}"
-        out = tree.copy().setFeaturesCol(model.getFeaturesCol()).setPredictionCol(name).transform(out)
-        names.append(name)
-    total = reduce(lambda a, b: a + b, [F.lit(float(w)) * F.col(c) for w, c in zip(weights, names)])
-    return out.withColumn(output, total).drop(*names)
+    some = model.copy() if rounds is None or rounds >= model.getNumTrees else first_trees(model, rounds)
+    return some.setPredictionCol(output).transform(df)
 
 
 def rmse_table(df: DataFrame, label: str, predictions: dict[str, str]) -> DataFrame:
