@@ -21,7 +21,7 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -43,6 +43,8 @@ BLOCK_ROWS = 1 << 16
 LABEL_BITS = 24
 #: Statistics of this many nodes are added up in one task; those of fewer on the driver.
 NODES_TOGETHER = 128
+#: Features are counted together while their bins have at most this many combinations over all nodes.
+CELLS = 1 << 13
 #: Rounds after which the blocks are written, so that a lost one is not made from the start.
 CHECKPOINT_ROUNDS = 20
 
@@ -67,6 +69,7 @@ class BinnedRows:
 
     def __init__(self, train: DataFrame, label: str = "label"):
         self.train, self.label, self._lock = train, label, threading.Lock()
+        self.growths: dict[tuple, Growth] = {}
 
     @cached_property
     def _made(self) -> tuple[list[np.ndarray], float, RDD]:
@@ -90,10 +93,33 @@ class BinnedRows:
             return self._made
 
     def release(self) -> None:
+        for growth in self.growths.values():
+            growth.release()
         if "_made" in self.__dict__:
             self._made[2].unpersist()
 
 
+@dataclass
+class Growth:
+    """A model so far: its trees, and the blocks with what they leave of the labels.
+
+    Those blocks are made from ``before`` when they are first read, so both are kept until then.
+    """
+    blocks: RDD
+    before: RDD | None = None
+    tables: list[pa.Table] = field(default_factory=list)
+
+    def release(self) -> None:
+        if self.before is not None:
+            self.blocks.unpersist()
+            self.let_go()
+
+    def let_go(self) -> None:
+        """Unpersist the blocks before the last tree, unless they are those that all models share."""
+        if len(self.tables) > 1:
+            self.before.unpersist()
+
+
 @contextmanager
 def binned(train: DataFrame) -> Iterator[BinnedRows]:
     """The rows of a training table for the fits of a block; they are let go at its end."""
@@ -153,36 +179,63 @@ class Tree:
         return node
 
 
-def _statistics(blocks: Iterator[tuple], tree: Tree, depth: int, slot: np.ndarray, slots: int, share: float, seed: list[int]) -> Iterator[tuple]:
-    """Counts and label sums by feature, slot and bin, over a random share of the rows. slot has -1 for nodes not to count."""
-    counts = sums = None
+def _together(sizes: list[int], most: int) -> list[list[int]]:
+    """Features in groups whose bins have at most ``most`` combinations, or of one feature."""
+    groups: list[list[int]] = []
+    for feature in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        fits = (g for g in groups if math.prod(sizes[i] for i in g) * sizes[feature] <= most)
+        if group := next(fits, None):
+            group.append(feature)
+        else:
+            groups.append([feature])
+    return groups
+
+
+def _statistics(blocks: Iterator[tuple], sizes: list[int], tree: Tree, depth: int, slot: np.ndarray, slots: int, share: float,
+                seed: list[int]) -> Iterator[tuple]:
+    """Counts and label sums by feature, slot and bin, over a random share of the rows. slot has -1 for nodes not to count.
+
+    ``sizes`` has the number of bins of each feature. Features with few bins are counted by their
+    combinations, which takes fewer passes over the rows, and told apart at the end.
+    """
+    groups = _together(sizes, CELLS // slots)
+    combined = [math.prod(sizes[i] for i in g) for g in groups]
+    found = None
     for number, bins, labels in blocks:
-        if counts is None:
-            counts, sums = np.zeros((len(bins), slots * BINS), np.int64), np.zeros((len(bins), slots * BINS))
+        if found is None:
+            found = [np.zeros((2, slots * n)) for n in combined]
         drawn = np.random.default_rng([*seed, *number]).integers(0, 1 << 16, len(labels), np.uint16) < share * (1 << 16)
         at = slot.take(tree.nodes(bins, depth) - (1 << depth))
         rows = np.flatnonzero(drawn & (at >= 0))
-        at, weights = at.take(rows).astype(np.int64) * BINS, labels.take(rows).astype(float)
-        for i, column in enumerate(bins):
-            cell = at + column.take(rows)
-            counts[i] += np.bincount(cell, minlength=slots * BINS)
-            sums[i] += np.bincount(cell, weights, slots * BINS)
-    if counts is not None:
+        at, weights = at.take(rows).astype(np.int64), labels.take(rows).astype(float)
+        for group, n, total in zip(groups, combined, found):
+            code = bins[group[0]].astype(np.uint16)
+            for i in group[1:]:
+                code *= np.uint16(sizes[i])
+                code += bins[i]
+            cell = at * n
+            cell += code.take(rows)
+            total[0] += np.bincount(cell, minlength=slots * n)
+            total[1] += np.bincount(cell, weights, slots * n)
+    if found is not None:
+        stats = np.zeros((2, len(sizes), slots, BINS))
+        for group, total in zip(groups, found):
+            total = total.reshape(2, slots, *[sizes[i] for i in group])
+            for axis, i in enumerate(group, 2):
+                stats[:, i, :, :sizes[i]] = total.sum(tuple(a for a in range(2, total.ndim) if a != axis))
         for first in range(0, slots, NODES_TOGETHER):
-            some = slice(first * BINS, (first + NODES_TOGETHER) * BINS)
-            yield first, np.stack((counts[:, some], sums[:, some]))
+            yield first, stats[:, :, first:first + NODES_TOGETHER]
 
 
-def _gathered(blocks: RDD, slots: int, *how) -> np.ndarray:
+def _gathered(blocks: RDD, sizes: list[int], tree: Tree, depth: int, slot: np.ndarray, slots: int, share: float, seed: list[int]) -> np.ndarray:
     """(slot, count or sum, feature, bin) over all blocks."""
-    found = blocks.mapPartitions(lambda b: _statistics(b, *how))
+    found = blocks.mapPartitions(lambda b: _statistics(b, sizes, tree, depth, slot, slots, share, seed))
     if slots > NODES_TOGETHER:
         found = found.reduceByKey(np.add, -(-slots // NODES_TOGETHER))
     total: dict[int, np.ndarray] = {}
     for first, part in found.collect():
         total[first] = total[first] + part if first in total else part
-    whole = np.concatenate([total[k] for k in sorted(total)], 2)
-    return whole.reshape(2, len(whole[0]), slots, BINS).transpose(2, 0, 1, 3)
+    return np.concatenate([total[k] for k in sorted(total)], 2).transpose(2, 0, 1, 3)
 
 
 def _best_splits(stats: np.ndarray, allowed: np.ndarray, least: int):
@@ -200,7 +253,7 @@ def _best_splits(stats: np.ndarray, allowed: np.ndarray, least: int):
     return gain[each, feature, cut], feature, cut, n[each, feature, cut], total[each, feature, cut]
 
 
-def _grow(blocks: RDD, root: np.ndarray, width: int, depth: int, share: float, features: int, least: int, seed: list[int]):
+def _grow(blocks: RDD, root: np.ndarray, sizes: list[int], depth: int, share: float, features: int, least: int, seed: list[int]):
     """One tree with its nodes' counts, label sums and gains. root has the statistics of all rows."""
     size = 2 << depth
     tree = Tree(np.zeros(size, np.int32), np.full(size, BINS, np.uint8))
@@ -208,7 +261,7 @@ def _grow(blocks: RDD, root: np.ndarray, width: int, depth: int, share: float, f
     nodes, stats = np.array([1]), root
     count[1], total[1] = root[0, :, 0].sum(1)
     for level in range(depth):
-        draw = np.random.default_rng([*seed, level]).random((len(nodes), width)).argsort(1).argsort(1)
+        draw = np.random.default_rng([*seed, level]).random((len(nodes), len(sizes))).argsort(1).argsort(1)
         gain, feature, cut, n, s = _best_splits(stats, draw < features, least)
         split = gain > 0
         nodes, stats, feature, cut, n, s = (x[split] for x in (nodes, stats, feature, cut, n, s))
@@ -223,7 +276,7 @@ def _grow(blocks: RDD, root: np.ndarray, width: int, depth: int, share: float, f
         small = 2 * nodes + (count[2 * nodes + 1] < count[2 * nodes])
         slot = np.full(2 << level, -1, np.int32)
         slot[small - (2 << level)] = np.arange(len(small))
-        counted = _gathered(blocks, len(small), tree, level + 1, slot, len(small), share, seed)
+        counted = _gathered(blocks, sizes, tree, level + 1, slot, len(small), share, seed)
         nodes, stats = np.concatenate((small, small ^ 1)), np.concatenate((counted, stats - counted))
         more = count[nodes] >= 2 * least
         nodes, stats = nodes[more], stats[more]
@@ -244,36 +297,36 @@ def fit_boosted_trees(rows: BinnedRows, depth: int, rounds: int, step: float, sh
 
     As in MLlib, the first tree counts in full. Each further one is fitted to the error's
     gradient, twice what is left of the labels, and counts by ``step``.
+
+    A fit goes on from the trees of an earlier one of the same rows and settings, however many rounds that had.
     """
     edges, unit, blocks = rows.get()
     ensure_checkpoint_dir(rows.train.sparkSession)
-    width, shared, old, tables = len(edges), blocks, None, []
-    for nth in range(rounds):
+    width, sizes = len(edges), [len(e) + 1 for e in edges]
+    growth = rows.growths.setdefault((depth, step, share, feature_share, least, seed), Growth(blocks))
+    for nth in range(len(growth.tables), rounds):
         drawn = [seed % 2**63, nth]
-        root = _gathered(blocks, 1, Tree(np.zeros(2, np.int32), np.full(2, BINS, np.uint8)), 0, np.zeros(1, np.int32), 1, share, drawn)
-        if old is not None and old is not shared:
-            old.unpersist()
-        tree, count, total, gains = _grow(blocks, root, width, depth, share, math.ceil(feature_share * width), least, drawn)
+        blocks = growth.blocks
+        root = _gathered(blocks, sizes, Tree(np.zeros(2, np.int32), np.full(2, BINS, np.uint8)), 0, np.zeros(1, np.int32), 1, share, drawn)
+        growth.let_go()
+        tree, count, total, gains = _grow(blocks, root, sizes, depth, share, math.ceil(feature_share * width), least, drawn)
         weight, target = (step, 2.0) if nth else (1.0, 1.0)
         nodes = np.flatnonzero((count > 0) | (np.arange(len(count)) == 1))
         value = np.rint(weight * target * total[nodes] / np.maximum(count[nodes], 1)).astype(np.int32)
         inner = gains[nodes] > 0
         child = np.where(inner, np.searchsorted(nodes, 2 * nodes), -1)
-        tables.append(pa.table({
+        growth.tables.append(pa.table({
             "treeID": pa.array(np.full(len(nodes), nth, np.int32)),
             "nodeData": _node_data(child, np.where(inner, np.searchsorted(nodes, 2 * nodes + 1), -1), value * unit / weight, count[nodes],
                                    total[nodes] * unit * target, np.where(inner, gains[nodes] * (unit * target) ** 2, -1),
                                    np.where(inner, tree.feature[nodes], -1),
                                    [[edges[f][c]] if i else [] for i, f, c in zip(inner, tree.feature[nodes], tree.above[nodes])])}))
-        if nth + 1 < rounds:
-            old, blocks = blocks, _without(blocks, tree, nodes[~inner], value[~inner], depth).persist(StorageLevel.MEMORY_AND_DISK)
-            if nth % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
-                blocks.checkpoint()
-    if blocks is not shared:
-        blocks.unpersist()
+        growth.before, growth.blocks = blocks, _without(blocks, tree, nodes[~inner], value[~inner], depth).persist(StorageLevel.MEMORY_AND_DISK)
+        if nth % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
+            growth.blocks.checkpoint()
     settings = {"maxDepth": depth, "maxIter": rounds, "stepSize": step, "subsamplingRate": share, "featureSubsetStrategy": str(feature_share),
                 "minInstancesPerNode": least, "maxBins": BINS, "seed": seed}
-    return _as_model(rows.train.sparkSession, pa.concat_tables(tables), [1.0] + [step] * (rounds - 1), width, settings)
+    return _as_model(rows.train.sparkSession, pa.concat_tables(growth.tables[:rounds]), [1.0] + [step] * (rounds - 1), width, settings)
 
 
 def _node_data(left, right, prediction, count, total, gain, feature, threshold) -> pa.StructArray:
