@@ -77,10 +77,9 @@ def fit_until_stopped(train: DataFrame, holdout: DataFrame, configs=SPEND_MODELS
                       patience: int = PATIENCE, parallelism: int = 3) -> dict[int, GBTRegressionModel]:
     """As ``fit_ensemble``, but a model whose hold-out error stops improving early grows no further.
 
-    Its first trees are those of the full model. A fitted model can't get further trees, so
-    one that is still improving after the first few rounds is grown whole at once: on large
-    tables most are, and every further stop on the way would repeat all rounds before it.
-    Trees after the round at which it stops are then left out.
+    Its first trees are those of the full model. One that is still improving after the first
+    few rounds goes on from there to all of them, as on large tables most are. Trees after
+    the round at which it stops are then left out.
     """
     def grow(cfg: TreeConfig) -> GBTRegressionModel:
         if cfg.rounds > FIRST_ROUNDS:
@@ -134,12 +133,10 @@ def evaluate_curves(models: dict[int, GBTRegressionModel], tables: dict[str, Dat
 
 
 def learning_curves(spark: SparkSession, curves: dict[int, dict[str, list[float]]]) -> DataFrame:
-    """(model, round, train_rmse, holdout_rmse) rows from per-model curves."""
-    rows = []
-    for model, c in sorted(curves.items()):
-        for r, (tr, ho) in enumerate(zip(c["train"], c["holdout"]), start=1):
-            rows.append((model, r, tr, ho))
-    return spark.createDataFrame(rows, "model int, round int, train_rmse double, holdout_rmse double")
+    """(model, round) rows with one error column for each table of the per-model curves, such as holdout_rmse."""
+    tables = list(next(iter(curves.values())))
+    rows = [(model, r, *errors) for model, c in sorted(curves.items()) for r, errors in enumerate(zip(*[c[t] for t in tables]), start=1)]
+    return spark.createDataFrame(rows, ", ".join(["model int", "round int", *[f"{t}_rmse double" for t in tables]]))
 
 
 def early_stopping(curve: DataFrame, patience: int = PATIENCE) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
@@ -51,16 +52,22 @@ def training_table(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class ValidationRun:
-    """Fitted state of one validation: feature tables, models, curves, stopping."""
+    """Fitted state of one validation: feature tables, models, hold-out errors by round, stopping."""
     train: DataFrame
     holdout: DataFrame
     models: dict[int, GBTRegressionModel]
-    curve: DataFrame
+    errors: dict[int, dict[str, list[float]]]
     stopping: DataFrame
     levels: list[str]
     means: TargetMeans
     best_rounds: dict[int, int] = field(default_factory=dict)
 
+    @cached_property
+    def curve(self) -> DataFrame:
+        """Errors on both parts after every round. Only reports of training errors need the larger part scored."""
+        both = mdl.evaluate_curves(self.models, {"train": self.train})
+        return mdl.learning_curves(self.train.sparkSession, {m: both[m] | self.errors[m] for m in both})
+
 
 _RUNS: dict[tuple, ValidationRun] = {}
 
@@ -105,10 +112,10 @@ def validation_run(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
 
 def _evaluated(spark: SparkSession, train: DataFrame, holdout: DataFrame, models: dict[int, GBTRegressionModel],
                levels: list[str], means: TargetMeans) -> ValidationRun:
-    curve = mdl.learning_curves(spark, mdl.evaluate_curves(models, {"train": train, "holdout": holdout}))
-    stopping = mdl.early_stopping(curve)
+    errors = mdl.evaluate_curves(models, {"holdout": holdout})
+    stopping = mdl.early_stopping(mdl.learning_curves(spark, errors))
     best = {r["model"]: r["best_round"] for r in stopping.collect()}
-    return ValidationRun(train, holdout, models, curve, stopping, levels, means, best)
+    return ValidationRun(train, holdout, models, errors, stopping, levels, means, best)
 
 
 def gbt_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

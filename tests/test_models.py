@@ -63,6 +63,15 @@ def test_a_model_that_keeps_improving_is_grown_whole_at_once(monkeypatch):
     assert grown == [mdl.FIRST_ROUNDS, 35]
 
 
+def test_training_rows_are_scored_only_for_reports_of_their_errors(spark, small_run, monkeypatch):
+    scored, evaluate = [], mdl.evaluate_curves
+    monkeypatch.setattr(mdl, "evaluate_curves", lambda models, tables: scored.extend(tables) or evaluate(models, tables))
+    run = spend_models._evaluated(spark, small_run.train, small_run.holdout, small_run.models, small_run.levels, small_run.means)
+    assert run.best_rounds == small_run.best_rounds and scored == ["holdout"]
+    assert run.curve.columns == ["model", "round", "train_rmse", "holdout_rmse"]
+    assert run.curve.count() == sum(m.getNumTrees for m in run.models.values()) and scored == ["holdout", "train"]
+
+
 def test_ensemble_laws(spark, sf0001, small_run):
     scored = spend_models.ensemble_mean_predictions(spark, sf0001)
     n = spark.read.parquet(f"{sf0001}/purchase_train.parquet").count()
